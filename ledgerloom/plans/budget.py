@@ -170,10 +170,11 @@ def backlog_drilldown(rows: DataFrame, customers: DataFrame) -> DataFrame:
                    F.lit(0).alias("_p_flag"), F.lit(None).cast("double").alias("_p_act")),
     ]
     body = levels[0].unionByName(levels[1]).unionByName(levels[2])
-    body = (body.join(g_sort, ["group_name"], "left")
-            .join(c_sort, (body["group_name"] == c_sort["group_name"])
-                  & body["customer_id"].eqNullSafe(c_sort["customer_id"]) & (body["_c_flag"] == 1), "left")
-            .select(body["*"], "_g_act", "_c_act"))
+    c_keys = c_sort.select(F.col("group_name").alias("_cg"), F.col("customer_id").alias("_cc"), "_c_act")
+    body = body.join(g_sort, ["group_name"], "left")
+    body = (body.join(c_keys, (body["group_name"] == c_keys["_cg"]) & body["customer_id"].eqNullSafe(c_keys["_cc"])
+                      & (body["_c_flag"] == 1), "left")
+            .drop("_cg", "_cc"))
     total = tot.select(F.lit("total").alias("level"), null_s.alias("group_name"), null_s.alias("customer_id"),
                        null_s.alias("product_id"), "actual_cy", "budget_cy", null_s.alias("rep"),
                        F.lit(0).alias("_c_flag"), F.lit(0).alias("_p_flag"),

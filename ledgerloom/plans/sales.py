@@ -509,3 +509,114 @@ select source_database, order_num, line_no, cust_key, product_key, order_date, s
   kg * ppk / nullif(usd_rate, 0) as open_revenue_usd, kg * unit_cost * fp / nullif(usd_rate, 0) as cost_usd
 from k
 """
+
+
+# Base windows of the KPI tables: name -> (start, end) as half-open date ranges,
+# derived from the reporting date.  Comparison windows are differences of two.
+def kpi_windows(as_of: dt.date) -> dict[str, tuple[dt.date, dt.date]]:
+    jan1 = dt.date(as_of.year, 1, 1)
+    m0 = month_start(as_of)
+    return {
+        "cy": (jan1, as_of),
+        "py1": (dt.date(as_of.year - 1, 1, 1), jan1),
+        "py2": (dt.date(as_of.year - 2, 1, 1), dt.date(as_of.year - 1, 1, 1)),
+        "py3": (dt.date(as_of.year - 3, 1, 1), dt.date(as_of.year - 2, 1, 1)),
+        "l12m": (shift_months(as_of, -12), as_of),
+        "l12m_ya": (shift_months(as_of, -24), shift_months(as_of, -12)),
+        "l365": (as_of - dt.timedelta(days=365), as_of),
+        "l365_ya": (as_of - dt.timedelta(days=730), as_of - dt.timedelta(days=365)),
+        "l3m": (shift_months(m0, -3), m0),
+        "mtd": (m0, as_of),
+    }
+
+
+KPI_COMPARISONS = {"l12m_vs_py": ("l12m", "l12m_ya"), "l365_vs_py": ("l365", "l365_ya")}
+
+
+def _kpis(rows: DataFrame, keys: Sequence[str], as_of: dt.date) -> DataFrame:
+    """104 measures: revenue, kg, profit and margin over 13 windows on two date bases.
+
+    ``period`` dates by posting period (invoices) or ship date (orders);
+    ``doc`` dates by invoice or order date.  Base sums come out of one
+    aggregation; comparisons and margins are derived from them afterwards.
+    """
+    wins = kpi_windows(as_of)
+    aggs = []
+    for basis in ("period", "doc"):
+        d = F.col(f"_{basis}_date")
+        for name, (lo, hi) in wins.items():
+            inside = (d >= F.lit(lo)) & (d < F.lit(hi)) & (F.col("doc_kind") == "invoice")
+            for measure, c in (("revenue", "revenue_usd"), ("kg", "qty_kg"), ("cost", "cost_usd")):
+                aggs.append(_window_sum(c, inside).alias(f"_{measure}_{name}_{basis}"))
+        future = (F.col("doc_kind") == "order") & (d >= F.lit(as_of))
+        for measure, c in (("revenue", "revenue_usd"), ("kg", "qty_kg"), ("cost", "cost_usd")):
+            aggs.append(_window_sum(c, future).alias(f"_{measure}_backlog_{basis}"))
+    base = rows.groupBy(*keys).agg(*aggs)
+    out = [F.col(k) for k in keys]
+    for basis in ("period", "doc"):
+        names = list(wins) + ["backlog"]
+        for name in names + list(KPI_COMPARISONS):
+            if name in KPI_COMPARISONS:
+                a, b = KPI_COMPARISONS[name]
+                rev = F.col(f"_revenue_{a}_{basis}") - F.col(f"_revenue_{b}_{basis}")
+                kg = F.col(f"_kg_{a}_{basis}") - F.col(f"_kg_{b}_{basis}")
+                prof = ((F.col(f"_revenue_{a}_{basis}") - F.col(f"_cost_{a}_{basis}"))
+                        - (F.col(f"_revenue_{b}_{basis}") - F.col(f"_cost_{b}_{basis}")))
+                marg = _margin(a, basis) - _margin(b, basis)
+            else:
+                rev = F.col(f"_revenue_{name}_{basis}")
+                kg = F.col(f"_kg_{name}_{basis}")
+                prof = rev - F.col(f"_cost_{name}_{basis}")
+                marg = _margin(name, basis)
+            out += [rev.alias(f"revenue_{name}_{basis}"), kg.alias(f"kg_{name}_{basis}"),
+                    prof.alias(f"profit_{name}_{basis}"), marg.alias(f"margin_{name}_{basis}")]
+    return base.select(*out)
+
+
+def _margin(name: str, basis: str) -> Column:
+    rev = F.col(f"_revenue_{name}_{basis}")
+    return F.when(rev == 0, F.lit(0.0)).otherwise((rev - F.col(f"_cost_{name}_{basis}")) / rev)
+
+
+def _kpi_rows(invoices, orders, products, customers, rates, as_of) -> DataFrame:
+    as_of = as_date(as_of)
+    inv_dates = invoices.select("source_database", F.col("invoice_num").alias("doc_num"), "line_no",
+                                F.col("invoice_date").alias("_doc")).withColumn("doc_kind", F.lit("invoice"))
+    ord_dates = orders.select("source_database", F.col("order_num").alias("doc_num"), "line_no",
+                              F.col("order_date").alias("_doc")).withColumn("doc_kind", F.lit("order"))
+    doc_dates = (inv_dates.unionByName(ord_dates)
+                 .groupBy("doc_kind", "source_database", "doc_num", "line_no").agg(F.min("_doc").alias("_doc_date")))
+    rows = actuals(invoices, orders, products, customers, rates, as_of)
+    rows = rows.join(doc_dates, ["doc_kind", "source_database", "doc_num", "line_no"], "left")
+    dim = customer_dimension(customers).select("cust_key", "group_name", "division", "sales_agent", "cust_name")
+    return (rows.join(dim, ["cust_key"], "left")
+            .withColumn("_period_date", F.col("period_date"))
+            .withColumn("team", F.coalesce(F.col("division"), F.lit("Unassigned")))
+            .withColumn("group_name", F.coalesce(F.col("group_name"), F.lit("Unassigned")))
+            .withColumn("rep", F.coalesce(F.col("sales_agent"), F.lit("Unassigned")))
+            .withColumn("unified_product", F.coalesce(upper_trim("product_code"), F.lit("Unassigned")))
+            .withColumn("product_segment", F.coalesce(F.col("product_segment"), F.lit("Unassigned"))))
+
+
+def group_kpis(invoices, orders, products, customers, rates, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per team (customer division) and customer group: the 104 window measures."""
+    rows = _kpi_rows(invoices, orders, products, customers, rates, as_of)
+    return _kpis(rows, ["team", "group_name"], as_date(as_of))
+
+
+def customer_product_kpis(invoices, orders, products, customers, rates, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The 104 window measures per team, rep, group, customer, unified product and segment."""
+    rows = _kpi_rows(invoices, orders, products, customers, rates, as_of)
+    return _kpis(rows, ["team", "rep", "group_name", "cust_key", "unified_product", "product_segment"],
+                 as_date(as_of))
+
+
+@_job
+def group_kpis_job(t: ErpTables, **kw):
+    return group_kpis(t.invoice_lines, t.order_lines, t.product_packages, t.customer_master, t.rates, **kw)
+
+
+@_job
+def customer_product_kpis_job(t: ErpTables, **kw):
+    return customer_product_kpis(t.invoice_lines, t.order_lines, t.product_packages, t.customer_master, t.rates,
+                                 **kw)
