@@ -62,12 +62,21 @@ def fact_counts_by_file(staged: DataFrame) -> DataFrame:
 def latest_cube_members(members: DataFrame) -> DataFrame:
     """Edges of the latest load only (all dimensions together, ties kept)."""
     latest = members.agg(F.max("ingested_at").alias("ingested_at"))
-    return members.join(F.broadcast(latest), ["ingested_at"], "left_semi")
+    return members.join(F.broadcast(latest), ["ingested_at"], "left_semi").select(*members.columns)
+
+
+def _edges(members: DataFrame, dimension: str) -> DataFrame:
+    return latest_cube_members(members).filter(F.col("dimension_type") == dimension)
+
+
+def _edges_bounded(edges: DataFrame) -> bool:
+    """Whether the edge table is small enough to broadcast it and what derives from it."""
+    return edges.limit(DIMENSION_MAX_ROWS + 1).count() <= DIMENSION_MAX_ROWS
 
 
 def _tree(members: DataFrame, dimension: str, levels: int) -> DataFrame:
-    edges = latest_cube_members(members).filter(F.col("dimension_type") == dimension)
-    return flatten_hierarchy(bounded_broadcast(edges, DIMENSION_MAX_ROWS), levels)
+    edges = _edges(members, dimension)
+    return flatten_hierarchy(F.broadcast(edges) if _edges_bounded(edges) else edges, levels)
 
 
 def account_hierarchy(members: DataFrame) -> DataFrame:
@@ -125,12 +134,22 @@ def closing_facts(usd: DataFrame) -> DataFrame:
 
 
 def _leaf_accounts(members: DataFrame, statement_type: str) -> DataFrame:
-    acc = (account_dimension(members)
+    """Leaf accounts of one statement, once per account.
+
+    There is at most one row per member, so the edge count bounds the
+    table; it is broadcast when the edges are.
+    """
+    edges = _edges(members, "Account")
+    small = _edges_bounded(edges)
+    tree = flatten_hierarchy(F.broadcast(edges) if small else edges, ACCOUNT_LEVELS)
+    acc = (tree.select(F.col("member_id").alias("account_id"), F.col("member_name").alias("account_code"),
+                       F.col("level_2_name").alias("statement_type"), F.col("level_3_name").alias("section"),
+                       "is_leaf", "id_path")
            .filter((F.col("statement_type") == statement_type) & F.col("is_leaf"))
            .groupBy("account_id")
            .agg(F.min_by(F.struct("section", "account_code"), F.col("id_path")).alias("a"))
            .select("account_id", F.col("a.section").alias("section"), F.col("a.account_code").alias("account_code")))
-    return bounded_broadcast(acc, DIMENSION_MAX_ROWS)
+    return F.broadcast(acc) if small else acc
 
 
 def balance_sheet(usd: DataFrame, members: DataFrame) -> DataFrame:

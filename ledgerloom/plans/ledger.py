@@ -102,7 +102,7 @@ l as (
   where posting_date >= date '2025-12-15' and gl_acct is not null and gl_acct not like '%\\%%' escape '\\'
     and (account_type is null or account_type <> 'ST')
 ), x as (
-  select l.*, case when cur = 'USD' then 1.0 else r.rate end as rt
+  select l.*, case when l.cur = 'USD' then 1.0 else r.rate end as rt
   from l left join r on r.rate_set = l.rs and r.cur = l.cur and r.period = l.posting_year * 100 + l.posting_period
 )
 select source_database, journal_number, seq_number, origin,
