@@ -14,7 +14,6 @@ from ledgerloom.operators.ordering import number_rows
 from ledgerloom.plans.sales import new_orders, open_orders, order_audit
 from ledgerloom.sources.tables import ErpTables
 
-_NULL_STR = F.lit(None).cast("string")
 
 
 def _lines_with_totals(lines: DataFrame, ship_desc: bool) -> DataFrame:
@@ -28,7 +27,7 @@ def _lines_with_totals(lines: DataFrame, ship_desc: bool) -> DataFrame:
                           F.lit(None).cast("bigint").alias("doc_num"), F.lit(None).cast("int").alias("line_no"),
                           F.lit(None).cast("date").alias("ship_date"), "kg", "revenue_usd"))
     total = (detail.agg(*sums)
-             .select(F.lit("total").alias("level"), _NULL_STR.alias("source_database"),
+             .select(F.lit("total").alias("level"), F.lit(None).cast("string").alias("source_database"),
                      F.lit(None).cast("bigint").alias("doc_num"), F.lit(None).cast("int").alias("line_no"),
                      F.lit(None).cast("date").alias("ship_date"), "kg", "revenue_usd"))
     rows = detail.unionByName(per_source).unionByName(total)
