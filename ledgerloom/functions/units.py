@@ -21,8 +21,16 @@ UNIT_FACTORS: Mapping[str, float] = {
 }
 
 
+def _factor_case(sql_text: str, factors: Mapping[str, float]) -> str:
+    whens = " ".join(f"WHEN '{k}' THEN CAST({float(v)!r} AS DOUBLE)" for k, v in factors.items())
+    return f"CASE upper(trim({sql_text})) {whens} END"
+
+
 def unit_factor(unit: str | Column, factors: Mapping[str, float] = UNIT_FACTORS) -> Column:
     """Units per kg of a unit column, NULL for an unknown or missing unit."""
+    if isinstance(unit, str):
+        # One parsed CASE expression instead of a chain of column calls.
+        return F.expr(_factor_case(f"`{unit}`", factors))
     u = upper_trim(unit)
     out = None
     for name, value in factors.items():
@@ -44,7 +52,7 @@ def sales_kg(qty, unit, pack_measure, pack_unit, factors=UNIT_FACTORS) -> Column
     u = upper_trim(unit)
     each = u.isNull() | (u == "") | (u == "E")
     return (F.when(each, F.try_divide(_dbl(qty) * _dbl(pack_measure), unit_factor(pack_unit, factors)))
-            .otherwise(F.try_divide(_dbl(qty), unit_factor(u, factors))))
+            .otherwise(F.try_divide(_dbl(qty), unit_factor(unit, factors))))
 
 
 def stock_kg(qty, unit, pack_measure, pack_unit, factors=UNIT_FACTORS) -> Column:
@@ -59,14 +67,14 @@ def stock_kg(qty, unit, pack_measure, pack_unit, factors=UNIT_FACTORS) -> Column
     each_kg = F.when(pack_factor.isNotNull() & pm.isNotNull() & (pm != 0),
                      F.try_divide(_dbl(qty) * pm, pack_factor))
     return (F.when(u == "E", each_kg)
-            .otherwise(F.try_divide(_dbl(qty), F.coalesce(unit_factor(u, factors), F.lit(1.0)))))
+            .otherwise(F.try_divide(_dbl(qty), F.coalesce(unit_factor(unit, factors), F.lit(1.0)))))
 
 
 def price_per_kg(price, price_unit, pack_measure, pack_unit, factors=UNIT_FACTORS) -> Column:
     """Price per kg: per-pack prices spread over the pack's weight."""
     u = upper_trim(price_unit)
     return (F.when(u == "E", F.try_divide(_dbl(price), _dbl(pack_measure)) * unit_factor(pack_unit, factors))
-            .otherwise(_dbl(price) * unit_factor(u, factors)))
+            .otherwise(_dbl(price) * unit_factor(price_unit, factors)))
 
 
 def kg_per_pack(pack_measure, pack_unit, factors=UNIT_FACTORS) -> Column:

@@ -220,12 +220,14 @@ def actuals(invoices, orders, products, customers, rates, as_of=DEFAULT_AS_OF) -
         F.col("invoice_num").alias("doc_num"), "line_no", "cust_key", "product_key", "packaging_code",
         "product_code", "product_segment",
         snap_to_period("invoice_date", "year_period").alias("period_date"),
+        F.col("invoice_date").alias("doc_date"),
         "qty_kg", "revenue_usd", F.col("cogs_usd").alias("cost_usd"))
     ords = order_fact(orders, products, customers, rates, True).select(
         F.lit("order").alias("doc_kind"), "source_database",
         F.col("order_num").alias("doc_num"), "line_no", "cust_key", "product_key", "packaging_code",
         "product_code", "product_segment",
         F.col("ship_date").alias("period_date"),
+        F.col("order_date").alias("doc_date"),
         F.col("open_kg").alias("qty_kg"), F.col("open_revenue_usd").alias("revenue_usd"), "cost_usd")
     both = inv.unionByName(ords)
     return both.filter(F.col("period_date").isNotNull() & (F.year("period_date") >= first_year))
@@ -539,58 +541,50 @@ def _kpis(rows: DataFrame, keys: Sequence[str], as_of: dt.date) -> DataFrame:
     ``period`` dates by posting period (invoices) or ship date (orders);
     ``doc`` dates by invoice or order date.  Base sums come out of one
     aggregation; comparisons and margins are derived from them afterwards.
+    The measures are generated as SQL text, one parsed expression each.
     """
     wins = kpi_windows(as_of)
+    sources = (("revenue", "revenue_usd"), ("kg", "qty_kg"), ("cost", "cost_usd"))
     aggs = []
     for basis in ("period", "doc"):
-        d = F.col(f"_{basis}_date")
+        d = f"_{basis}_date"
         for name, (lo, hi) in wins.items():
-            inside = (d >= F.lit(lo)) & (d < F.lit(hi)) & (F.col("doc_kind") == "invoice")
-            for measure, c in (("revenue", "revenue_usd"), ("kg", "qty_kg"), ("cost", "cost_usd")):
-                aggs.append(_window_sum(c, inside).alias(f"_{measure}_{name}_{basis}"))
-        future = (F.col("doc_kind") == "order") & (d >= F.lit(as_of))
-        for measure, c in (("revenue", "revenue_usd"), ("kg", "qty_kg"), ("cost", "cost_usd")):
-            aggs.append(_window_sum(c, future).alias(f"_{measure}_backlog_{basis}"))
-    base = rows.groupBy(*keys).agg(*aggs)
-    out = [F.col(k) for k in keys]
+            cond = f"{d} >= DATE'{lo}' AND {d} < DATE'{hi}' AND doc_kind = 'invoice'"
+            aggs += [f"coalesce(sum(CASE WHEN {cond} THEN {c} END), 0D) AS _{m}_{name}_{basis}" for m, c in sources]
+        cond = f"doc_kind = 'order' AND {d} >= DATE'{as_of}'"
+        aggs += [f"coalesce(sum(CASE WHEN {cond} THEN {c} END), 0D) AS _{m}_backlog_{basis}" for m, c in sources]
+    base = rows.groupBy(*keys).agg(*[F.expr(a) for a in aggs])
+
+    def margin(name, basis):
+        r, c = f"_revenue_{name}_{basis}", f"_cost_{name}_{basis}"
+        return f"(CASE WHEN {r} = 0 THEN 0D ELSE ({r} - {c}) / {r} END)"
+
+    out = [f"`{k}`" for k in keys]
     for basis in ("period", "doc"):
-        names = list(wins) + ["backlog"]
-        for name in names + list(KPI_COMPARISONS):
+        for name in list(wins) + ["backlog"] + list(KPI_COMPARISONS):
             if name in KPI_COMPARISONS:
                 a, b = KPI_COMPARISONS[name]
-                rev = F.col(f"_revenue_{a}_{basis}") - F.col(f"_revenue_{b}_{basis}")
-                kg = F.col(f"_kg_{a}_{basis}") - F.col(f"_kg_{b}_{basis}")
-                prof = ((F.col(f"_revenue_{a}_{basis}") - F.col(f"_cost_{a}_{basis}"))
-                        - (F.col(f"_revenue_{b}_{basis}") - F.col(f"_cost_{b}_{basis}")))
-                marg = _margin(a, basis) - _margin(b, basis)
+                rev = f"_revenue_{a}_{basis} - _revenue_{b}_{basis}"
+                kg = f"_kg_{a}_{basis} - _kg_{b}_{basis}"
+                prof = (f"(_revenue_{a}_{basis} - _cost_{a}_{basis}) - "
+                        f"(_revenue_{b}_{basis} - _cost_{b}_{basis})")
+                marg = f"{margin(a, basis)} - {margin(b, basis)}"
             else:
-                rev = F.col(f"_revenue_{name}_{basis}")
-                kg = F.col(f"_kg_{name}_{basis}")
-                prof = rev - F.col(f"_cost_{name}_{basis}")
-                marg = _margin(name, basis)
-            out += [rev.alias(f"revenue_{name}_{basis}"), kg.alias(f"kg_{name}_{basis}"),
-                    prof.alias(f"profit_{name}_{basis}"), marg.alias(f"margin_{name}_{basis}")]
-    return base.select(*out)
-
-
-def _margin(name: str, basis: str) -> Column:
-    rev = F.col(f"_revenue_{name}_{basis}")
-    return F.when(rev == 0, F.lit(0.0)).otherwise((rev - F.col(f"_cost_{name}_{basis}")) / rev)
+                rev = f"_revenue_{name}_{basis}"
+                kg = f"_kg_{name}_{basis}"
+                prof = f"_revenue_{name}_{basis} - _cost_{name}_{basis}"
+                marg = margin(name, basis)
+            out += [f"{rev} AS revenue_{name}_{basis}", f"{kg} AS kg_{name}_{basis}",
+                    f"{prof} AS profit_{name}_{basis}", f"{marg} AS margin_{name}_{basis}"]
+    return base.selectExpr(*out)
 
 
 def _kpi_rows(invoices, orders, products, customers, rates, as_of) -> DataFrame:
-    as_of = as_date(as_of)
-    inv_dates = invoices.select("source_database", F.col("invoice_num").alias("doc_num"), "line_no",
-                                F.col("invoice_date").alias("_doc")).withColumn("doc_kind", F.lit("invoice"))
-    ord_dates = orders.select("source_database", F.col("order_num").alias("doc_num"), "line_no",
-                              F.col("order_date").alias("_doc")).withColumn("doc_kind", F.lit("order"))
-    doc_dates = (inv_dates.unionByName(ord_dates)
-                 .groupBy("doc_kind", "source_database", "doc_num", "line_no").agg(F.min("_doc").alias("_doc_date")))
-    rows = actuals(invoices, orders, products, customers, rates, as_of)
-    rows = rows.join(doc_dates, ["doc_kind", "source_database", "doc_num", "line_no"], "left")
-    dim = customer_dimension(customers).select("cust_key", "group_name", "division", "sales_agent", "cust_name")
+    rows = actuals(invoices, orders, products, customers, rates, as_date(as_of))
+    dim = customer_dimension(customers).select("cust_key", "group_name", "division", "sales_agent")
     return (rows.join(dim, ["cust_key"], "left")
             .withColumn("_period_date", F.col("period_date"))
+            .withColumn("_doc_date", F.col("doc_date"))
             .withColumn("team", F.coalesce(F.col("division"), F.lit("Unassigned")))
             .withColumn("group_name", F.coalesce(F.col("group_name"), F.lit("Unassigned")))
             .withColumn("rep", F.coalesce(F.col("sales_agent"), F.lit("Unassigned")))
