@@ -35,10 +35,15 @@ def _products(products: DataFrame) -> DataFrame:
     return product_records(products.select(*PRODUCT_COLUMNS))
 
 
-def _customers(customers: DataFrame) -> DataFrame:
-    rec = customer_records(customers)
-    return rec.select("cust_key", F.col("country").alias("cust_country"),
-                      F.col("cust_code").alias("cust_code_raw"))
+def _customer_keys(customers: DataFrame) -> DataFrame:
+    """Known customer keys; a semi join on them never multiplies lines."""
+    return customers.select("cust_key")
+
+
+def _customer_country(customers: DataFrame) -> DataFrame:
+    """Country of each key's record with the smallest cust_name (then smallest country)."""
+    return (customers.groupBy("cust_key")
+            .agg(F.min_by("country", F.struct("cust_name", "country")).alias("cust_country")))
 
 
 def _invoice_usd(local: Column, policy: Mapping[str, tuple[str, str | None]]) -> Column:
@@ -78,7 +83,7 @@ def invoice_fact(invoices: DataFrame, products: DataFrame, customers: DataFrame,
     """Valid invoice lines valued in kg, local currency and USD (all columns kept)."""
     lines = invoices.filter((F.col("cancelled") == F.lit(False)) & (F.col("year_period") >= "200801"))
     joined = (lines.join(_products(products), ["source_database", "product_key", "packaging_code"])
-              .join(_customers(customers), ["cust_key"]))
+              .join(_customer_keys(customers), ["cust_key"], "left_semi"))
     rate = monthly_rates(rates, "erp_average").select(
         F.col("currency").alias("_rate_ccy"), F.col("period").alias("_rate_period"),
         F.col("rate").alias("_month_rate"))
@@ -153,7 +158,7 @@ def order_fact(orders: DataFrame, products: DataFrame, customers: DataFrame, rat
         cond = cond & upper_trim("order_status").isin("O", "P") & (F.year("order_date") > 2007)
     lines = orders.filter(cond)
     joined = (lines.join(_products(products), ["source_database", "product_key", "packaging_code"])
-              .join(_customers(customers), ["cust_key"]))
+              .join(_customer_country(customers), ["cust_key"]))
     latest = latest_rates(rates, "erp_average").select(
         F.col("currency").alias("_rate_ccy"), F.col("rate").alias("_latest_rate"))
     joined = joined.withColumn("_rate_ccy_key", _order_rate_currency(fx_policy))
