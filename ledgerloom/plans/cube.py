@@ -75,7 +75,14 @@ def _edges_bounded(edges: DataFrame) -> bool:
 
 
 def _tree(members: DataFrame, dimension: str, levels: int) -> DataFrame:
-    edges = _edges(members, dimension)
+    return flatten_hierarchy_of(latest_cube_members(members), dimension, levels)
+
+
+def flatten_hierarchy_of(latest: DataFrame, dimension: str, levels: int | None = None) -> DataFrame:
+    """Paths of one dimension from edges that are already the latest load."""
+    if levels is None:
+        levels = ACCOUNT_LEVELS if dimension == "Account" else ENTITY_LEVELS
+    edges = latest.filter(F.col("dimension_type") == dimension)
     return flatten_hierarchy(F.broadcast(edges) if _edges_bounded(edges) else edges, levels)
 
 
@@ -91,21 +98,33 @@ def entity_hierarchy(members: DataFrame) -> DataFrame:
 
 def account_dimension(members: DataFrame) -> DataFrame:
     """Account paths with statement type (level 2) and section (level 3)."""
-    return account_hierarchy(members).select(
+    return account_dimension_from(account_hierarchy(members))
+
+
+def account_dimension_from(tree: DataFrame) -> DataFrame:
+    return tree.select(
         "id_path", F.col("member_id").alias("account_id"), F.col("member_name").alias("account_code"),
         F.col("level_2_name").alias("statement_type"), F.col("level_3_name").alias("section"), "depth", "is_leaf")
 
 
 def entity_dimension(members: DataFrame) -> DataFrame:
     """Entity paths with consolidation view (level 1) and segment (level 2)."""
-    return entity_hierarchy(members).select(
+    return entity_dimension_from(entity_hierarchy(members))
+
+
+def entity_dimension_from(tree: DataFrame) -> DataFrame:
+    return tree.select(
         "id_path", F.col("member_id").alias("entity_id"), F.col("member_name").alias("entity_name"),
         F.col("level_1_name").alias("view"), F.col("level_2_name").alias("segment"), "depth", "is_leaf")
 
 
 def entity_segments(members: DataFrame, view: str = "Total_Mgmt") -> DataFrame:
     """Segment of each entity within one view; the smallest path wins."""
-    dim = entity_dimension(members).filter(F.col("view") == view)
+    return entity_segments_from(entity_dimension(members), view)
+
+
+def entity_segments_from(dim: DataFrame, view: str = "Total_Mgmt") -> DataFrame:
+    dim = dim.filter(F.col("view") == view)
     return (dim.groupBy("entity_id")
             .agg(F.min_by(F.struct("segment", "entity_name", "depth"), F.col("id_path")).alias("s"))
             .select("entity_id", F.col("s.entity_name").alias("entity_name"), F.col("s.segment").alias("segment"),
@@ -152,9 +171,33 @@ def _leaf_accounts(members: DataFrame, statement_type: str) -> DataFrame:
     return F.broadcast(acc) if small else acc
 
 
+def leaf_accounts_from(dim: DataFrame, statement_type: str) -> DataFrame:
+    """Leaf accounts of one statement from a written account dimension, once per account."""
+    acc = (dim.filter((F.col("statement_type") == statement_type) & F.col("is_leaf"))
+           .groupBy("account_id")
+           .agg(F.min_by(F.struct("section", "account_code"), F.col("id_path")).alias("a"))
+           .select("account_id", F.col("a.section").alias("section"), F.col("a.account_code").alias("account_code")))
+    return bounded_broadcast(acc, DIMENSION_MAX_ROWS)
+
+
+def balance_sheet_from(usd: DataFrame, account_dim: DataFrame) -> DataFrame:
+    return _balances(usd, leaf_accounts_from(account_dim, "BalanceSheet"))
+
+
+def income_statement_from(usd: DataFrame, account_dim: DataFrame) -> DataFrame:
+    return _income(usd, leaf_accounts_from(account_dim, "IncomeStatement"))
+
+
+def income_statement_detail_from(usd: DataFrame, account_dim: DataFrame) -> DataFrame:
+    return _income_detail(usd, leaf_accounts_from(account_dim, "IncomeStatement"))
+
+
 def balance_sheet(usd: DataFrame, members: DataFrame) -> DataFrame:
     """USD closing balance per entity, leaf balance-sheet account, scenario and period."""
-    acc = _leaf_accounts(members, "BalanceSheet")
+    return _balances(usd, _leaf_accounts(members, "BalanceSheet"))
+
+
+def _balances(usd: DataFrame, acc: DataFrame) -> DataFrame:
     return (closing_facts(usd).join(acc, ["account_id"])
             .groupBy("entity_id", "account_id", "scenario_name", "time_period")
             .agg(F.max("section").alias("section"), F.sum("amount_usd").alias("balance_usd")))
@@ -170,7 +213,10 @@ def income_statement(usd: DataFrame, members: DataFrame) -> DataFrame:
     The period amount subtracts the previous loaded period's YTD of the
     same entity, account and scenario; it does not reset in January.
     """
-    acc = _leaf_accounts(members, "IncomeStatement")
+    return _income(usd, _leaf_accounts(members, "IncomeStatement"))
+
+
+def _income(usd: DataFrame, acc: DataFrame) -> DataFrame:
     ytd = (closing_facts(usd).join(acc, ["account_id"])
            .groupBy("entity_id", "account_id", "scenario_name", "time_period", "period_key")
            .agg(F.max("account_code").alias("account_code"), F.sum("amount_usd").alias("_sum"))
@@ -183,7 +229,10 @@ def income_statement(usd: DataFrame, members: DataFrame) -> DataFrame:
 
 def income_statement_detail(usd: DataFrame, members: DataFrame) -> DataFrame:
     """Signed YTD income-statement facts in USD, one row per fact."""
-    acc = _leaf_accounts(members, "IncomeStatement")
+    return _income_detail(usd, _leaf_accounts(members, "IncomeStatement"))
+
+
+def _income_detail(usd: DataFrame, acc: DataFrame) -> DataFrame:
     return (closing_facts(usd).join(acc, ["account_id"])
             .select("entity_id", "scenario_name", "account_id", "account_code", "time_period", "origin", "ic",
                     "district_id", "cost_center_id", "data_type_name",

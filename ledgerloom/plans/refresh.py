@@ -2,8 +2,9 @@
 
 Each step overwrites its output table in full, so a rerun over the same
 input rewrites identical tables, and a run restarted from any step (or
-from the start) ends in the same state.  The result lists each table
-written with its row count.
+from the start) ends in the same state.  Facts are computed once per run:
+report steps read the tables written before them.  The result lists each
+table written with its row count.
 """
 
 from __future__ import annotations
@@ -12,7 +13,6 @@ import hashlib
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerloom.functions.periods import DEFAULT_AS_OF
 from ledgerloom.plans import (budget, cube, dimensions, inventory, ledger, order_reports, production,
@@ -21,7 +21,9 @@ from ledgerloom.session import work_dir
 from ledgerloom.sources.snapshots import write_table
 from ledgerloom.sources.tables import ErpTables
 
-Step = tuple[str, Callable[[SparkSession, str], DataFrame]]
+# A step builds its table from the input root and from tables written by
+# earlier steps of the same run, read through ``written(name)``.
+Step = tuple[str, Callable[[SparkSession, str, Callable[[str], DataFrame]], DataFrame]]
 
 
 def run_steps(spark: SparkSession, root: str, target: str, steps: Sequence[Step],
@@ -31,85 +33,104 @@ def run_steps(spark: SparkSession, root: str, target: str, steps: Sequence[Step]
     if start_at is not None and start_at not in names:
         raise ValueError(f"unknown step {start_at!r}")
     begin = names.index(start_at) if start_at else 0
+
+    def written(name: str) -> DataFrame:
+        return spark.read.parquet(f"{target.rstrip('/')}/{name}")
+
     results = []
     for i, (name, build) in enumerate(steps):
-        path = f"{target.rstrip('/')}/{name}"
         if i < begin:
-            results.append((name, spark.read.parquet(path).count()))
+            results.append((name, written(name).count()))
             continue
-        results.append((name, write_table(build(spark, root), path)))
+        results.append((name, write_table(build(spark, root, written), f"{target.rstrip('/')}/{name}")))
     return spark.createDataFrame(results, "table_name string, rows bigint")
 
 
+def _raw(fn, **kw):
+    """A step computed from the input tables alone."""
+    return lambda spark, root, written: fn(spark, root, **kw)
+
+
 def daily_steps(as_of=DEFAULT_AS_OF) -> list[Step]:
-    def at(fn):
-        return lambda spark, root: fn(spark, root, as_of=as_of)
+    def t(spark, root):
+        return ErpTables(spark, root)
 
     return [
-        ("load_receivable_snapshot", receivables.load_receivable_snapshot_job),
-        ("conform_receivables", receivables.conform_receivables_job),
-        ("receivable_load_audit", receivables.receivable_load_audit_job),
-        ("receivable_schema_drift", receivables.receivable_schema_drift_job),
-        ("customer_dimension", dimensions.customer_dimension_job),
-        ("product_dimension", dimensions.product_dimension_job),
-        ("master_key_conflicts", dimensions.master_key_conflicts_job),
-        ("monthly_budget", budget.monthly_budget_job),
-        ("budget_orphans", budget.budget_orphans_job),
-        ("invoiced_sales", sales.invoiced_sales_job),
-        ("open_orders", sales.open_orders_job),
-        ("sales_and_orders", at(sales.sales_and_orders_job)),
-        ("constant_currency_sales", sales.constant_currency_sales_job),
-        ("invoice_fx_gaps", sales.invoice_fx_gaps_job),
-        ("new_orders_24h", sales.new_orders_24h_job),
-        ("order_audit_7d", sales.order_audit_7d_job),
-        ("rolling_sales_kpis", at(sales.rolling_sales_kpis_job)),
-        ("group_kpis", at(sales.group_kpis_job)),
-        ("customer_product_kpis", at(sales.customer_product_kpis_job)),
-        ("volume_summary", at(sales.volume_summary_job)),
-        ("volume_matrix", at(sales.volume_matrix_job)),
-        ("sales_backlog", at(budget.sales_backlog_job)),
-        ("backlog_summary", at(budget.backlog_summary_job)),
-        ("backlog_drilldown", at(budget.backlog_drilldown_job)),
-        ("regional_backlog", at(budget.regional_backlog_job)),
-        ("new_orders_report", order_reports.new_orders_report_job),
-        ("open_orders_report", order_reports.open_orders_report_job),
-        ("order_audit_report", order_reports.order_audit_report_job),
-        ("open_receivables", at(receivables.open_receivables_job)),
-        ("receivables_aging_summary", at(receivables.receivables_aging_summary_job)),
-        ("receivables_aging_detail", at(receivables.receivables_aging_detail_job)),
-        ("receivable_rates_used", receivables.receivable_rates_used_job),
-        ("general_ledger", at(ledger.general_ledger_job)),
-        ("unbalanced_journals", ledger.unbalanced_journals_job),
-        ("inventory_valuation", at(inventory.inventory_valuation_job)),
-        ("inventory_movement", at(inventory.inventory_movement_job)),
-        ("stock_with_velocity", at(inventory.stock_with_velocity_job)),
-        ("stock_by_category", at(inventory.stock_by_category_job)),
-        ("stock_summary", at(inventory.stock_summary_job)),
-        ("stock_by_entity", at(inventory.stock_by_entity_job)),
-        ("stock_by_warehouse", at(inventory.stock_by_warehouse_job)),
-        ("inventory_implied_fx", at(inventory.inventory_implied_fx_job)),
-        ("movement_report", at(inventory.movement_report_job)),
-        ("production_opex", at(production.production_opex_job)),
-        ("production_volume_cost", at(production.production_volume_cost_job)),
-        ("production_cost_report", at(production.production_cost_report_job)),
-        ("production_volume_report", at(production.production_volume_report_job)),
+        ("load_receivable_snapshot", _raw(receivables.load_receivable_snapshot_job)),
+        ("conform_receivables", lambda s, r, w: receivables.conform_receivables(w("load_receivable_snapshot"))),
+        ("receivable_load_audit", lambda s, r, w: receivables.receivable_load_audit(w("load_receivable_snapshot"))),
+        ("receivable_schema_drift",
+         lambda s, r, w: receivables.receivable_schema_drift(w("load_receivable_snapshot"))),
+        ("customer_dimension", _raw(dimensions.customer_dimension_job)),
+        ("product_dimension", _raw(dimensions.product_dimension_job)),
+        ("master_key_conflicts", _raw(dimensions.master_key_conflicts_job)),
+        ("monthly_budget", _raw(budget.monthly_budget_job)),
+        ("budget_orphans", _raw(budget.budget_orphans_job)),
+        ("invoiced_sales", _raw(sales.invoiced_sales_job)),
+        ("open_orders", _raw(sales.open_orders_job)),
+        ("sales_and_orders", _raw(sales.sales_and_orders_job, as_of=as_of)),
+        ("constant_currency_sales", _raw(sales.constant_currency_sales_job)),
+        ("invoice_fx_gaps", _raw(sales.invoice_fx_gaps_job)),
+        ("new_orders_24h", _raw(sales.new_orders_24h_job)),
+        ("order_audit_7d", _raw(sales.order_audit_7d_job)),
+        ("rolling_sales_kpis", _raw(sales.rolling_sales_kpis_job, as_of=as_of)),
+        ("group_kpis", _raw(sales.group_kpis_job, as_of=as_of)),
+        ("customer_product_kpis", _raw(sales.customer_product_kpis_job, as_of=as_of)),
+        ("volume_summary", _raw(sales.volume_summary_job, as_of=as_of)),
+        ("volume_matrix", _raw(sales.volume_matrix_job, as_of=as_of)),
+        ("sales_backlog", _raw(budget.sales_backlog_job, as_of=as_of)),
+        ("backlog_summary", lambda s, r, w: budget.backlog_summary(w("sales_backlog"))),
+        ("backlog_drilldown", lambda s, r, w: budget.backlog_drilldown(w("sales_backlog"), t(s, r).customer_master)),
+        ("regional_backlog", lambda s, r, w: budget.regional_backlog(w("sales_backlog"))),
+        ("new_orders_report", lambda s, r, w: order_reports.new_orders_report(w("new_orders_24h"))),
+        ("open_orders_report", lambda s, r, w: order_reports.open_orders_report(w("open_orders"))),
+        ("order_audit_report", lambda s, r, w: order_reports.order_audit_report(w("order_audit_7d"))),
+        ("open_receivables", lambda s, r, w: receivables.open_receivables(
+            w("conform_receivables"), t(s, r).invoice_lines, t(s, r).customer_master, t(s, r).rates, as_of)),
+        ("receivables_aging_summary", lambda s, r, w: receivables.receivables_aging_summary(w("open_receivables"))),
+        ("receivables_aging_detail", lambda s, r, w: receivables.receivables_aging_detail(w("open_receivables"))),
+        ("receivable_rates_used", _raw(receivables.receivable_rates_used_job)),
+        ("general_ledger", _raw(ledger.general_ledger_job, as_of=as_of)),
+        ("unbalanced_journals", _raw(ledger.unbalanced_journals_job)),
+        ("inventory_valuation", _raw(inventory.inventory_valuation_job, as_of=as_of)),
+        ("inventory_movement", _raw(inventory.inventory_movement_job, as_of=as_of)),
+        ("stock_with_velocity", _raw(inventory.stock_with_velocity_job, as_of=as_of)),
+        ("stock_by_category", lambda s, r, w: inventory.stock_by_category_report(w("inventory_valuation"))),
+        ("stock_summary", _raw(inventory.stock_summary_job, as_of=as_of)),
+        ("stock_by_entity", _raw(inventory.stock_by_entity_job, as_of=as_of)),
+        ("stock_by_warehouse", lambda s, r, w: inventory.stock_by_warehouse(w("inventory_valuation"))),
+        ("inventory_implied_fx", lambda s, r, w: inventory.inventory_implied_fx(w("inventory_valuation"))),
+        ("movement_report", lambda s, r, w: inventory.movement_report(w("inventory_movement"),
+                                                                      t(s, r).product_packages)),
+        ("production_opex", lambda s, r, w: production.production_opex(w("general_ledger"), as_of)),
+        ("production_volume_cost", _raw(production.production_volume_cost_job, as_of=as_of)),
+        ("production_cost_report", lambda s, r, w: production.production_cost_report(w("production_opex"))),
+        ("production_volume_report",
+         lambda s, r, w: production.production_volume_report(w("production_volume_cost"), as_of)),
     ]
 
 
+def _rates(spark: SparkSession, root: str) -> DataFrame:
+    return ErpTables(spark, root).rates
+
+
 CUBE_STEPS: list[Step] = [
-    ("load_cube_facts", cube.load_cube_facts_job),
-    ("latest_cube_members", cube.latest_cube_members_job),
-    ("account_hierarchy", cube.account_hierarchy_job),
-    ("entity_hierarchy", cube.entity_hierarchy_job),
-    ("account_dimension", cube.account_dimension_job),
-    ("entity_dimension", cube.entity_dimension_job),
-    ("entity_segments", cube.entity_segments_job),
-    ("facts_usd", cube.facts_usd_job),
-    ("balance_sheet", cube.balance_sheet_job),
-    ("income_statement", cube.income_statement_job),
-    ("income_statement_detail", cube.income_statement_detail_job),
-    ("cube_missing_rates", cube.cube_missing_rates_job),
-    ("balance_sheet_check", cube.balance_sheet_check_job),
+    ("load_cube_facts", _raw(cube.load_cube_facts_job)),
+    ("latest_cube_members", _raw(cube.latest_cube_members_job)),
+    ("account_hierarchy", lambda s, r, w: cube.flatten_hierarchy_of(w("latest_cube_members"), "Account")),
+    ("entity_hierarchy", lambda s, r, w: cube.flatten_hierarchy_of(w("latest_cube_members"), "Entity")),
+    ("account_dimension", lambda s, r, w: cube.account_dimension_from(w("account_hierarchy"))),
+    ("entity_dimension", lambda s, r, w: cube.entity_dimension_from(w("entity_hierarchy"))),
+    ("entity_segments", lambda s, r, w: cube.entity_segments_from(w("entity_dimension"))),
+    ("facts_usd", lambda s, r, w: cube.facts_usd(w("load_cube_facts"), _rates(s, r)).select(*cube.FACTS_USD_COLUMNS,
+                                                                                             "account_name",
+                                                                                             "source_file")),
+    ("balance_sheet", lambda s, r, w: cube.balance_sheet_from(w("facts_usd"), w("account_dimension"))),
+    ("income_statement", lambda s, r, w: cube.income_statement_from(w("facts_usd"), w("account_dimension"))),
+    ("income_statement_detail",
+     lambda s, r, w: cube.income_statement_detail_from(w("facts_usd"), w("account_dimension"))),
+    ("cube_missing_rates", lambda s, r, w: cube.cube_missing_rates(w("facts_usd"))),
+    ("balance_sheet_check", lambda s, r, w: cube.balance_sheet_check(w("balance_sheet"))),
 ]
 
 

@@ -77,3 +77,14 @@ def test_stream_load_restart_neither_drops_nor_repeats(spark, sf_dir):
     batch = cube.load_cube_facts(ErpTables(spark, sf_dir).cube_facts)
     assert first.count() == again.count() == batch.count()
     assert again.exceptAll(batch).count() == 0 and batch.exceptAll(again).count() == 0
+
+
+def test_cube_refresh_matches_the_queries_and_reruns_identically(spark, sf_dir):
+    from ledgerloom.plans import refresh
+    target = tempfile.mkdtemp(prefix="cube-refresh-")
+    first = {r["table_name"]: r["rows"] for r in refresh.monthly_cube_refresh(spark, sf_dir, target).collect()}
+    assert first["income_statement"] == cube.income_statement_job(spark, sf_dir).count()
+    assert first["balance_sheet"] == cube.balance_sheet_job(spark, sf_dir).count()
+    again = {r["table_name"]: r["rows"]
+             for r in refresh.monthly_cube_refresh(spark, sf_dir, target, start_at="facts_usd").collect()}
+    assert again == first
