@@ -2,7 +2,7 @@
 
 Invoice and order lines are valued in kg, local currency and USD.  Lines
 are inner-joined to their product package and customer (lines without
-either drop out, as in the warehouse this replaces).  The per-source FX
+either drop out).  The per-source FX
 rules are arguments with the house policy as default.
 """
 
