@@ -289,3 +289,75 @@ def movement_report_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
     t = ErpTables(spark, root)
     return movement_report(inventory_movement(t.stock_moves, t.product_packages, as_of), t.product_packages,
                            product_class)
+
+
+def _factor_sql(expr: str) -> str:
+    """DuckDB CASE over the unit factor table, used by the reference SQL below."""
+    whens = " ".join(f"when '{k}' then {float(v)}" for k, v in UNIT_FACTORS.items())
+    return f"(case upper(trim({expr})) {whens} end)"
+
+
+INVENTORY_VALUATION_SQL = f"""
+with p as (select * from (select *, row_number() over (partition by source_database, product_key, packaging_code
+                                                        order by product_name) as rn from product_packages)
+           where rn = 1),
+r as (select source_currency as cur, max(rate) as rate from rates where rate_set = 'erp_average' and period = 202612
+      group by all),
+b as (
+  select l.*, p.product_class, p.dry_pct::double as dry, p.pack_measure::double as pm, p.average_cost,
+         {_factor_sql('p.pack_unit')} as fpu, {_factor_sql('l.unit_of_meas')} as fu,
+         case l.source_database when 'NORTHMILL' then 'USD' when 'WESTFORD' then 'USD' when 'SOUTHPORT' then 'EUR'
+              when 'EASTGATE' then 'RMB' when 'HIGHCLIFF' then 'CLP' end as cur
+  from stock_lots l join p using (source_database, product_key, packaging_code)
+  where l.active = true and l.facility <> 'ZZZ'
+), k as (
+  select b.*,
+    case when upper(trim(unit_of_meas)) = 'E' then
+           case when fpu is null or pm is null or pm = 0 then null else inv_amount::double * pm / fpu end
+         else inv_amount::double / coalesce(fu, 1.0) end as kg,
+    case when cur = 'USD' then 1.0 else (select rate from r where r.cur = b.cur) end as usd_rate,
+    date '2026-12-15' - created_date as age
+  from b
+)
+select source_database, lot_code, facility, product_key, packaging_code, upper(trim(product_class)) as category,
+  kg, case when dry = 0 then kg else kg * dry / 100 end as dkg, age::int as age_days,
+  case when age <= 30 then '0-30' when age <= 90 then '31-90' when age <= 180 then '91-180' else '>180' end
+    as age_bucket,
+  created_date, expiration_date,
+  inv_amount::double * lot_average_cost::double as value_lot, inv_amount::double * whs_average_cost::double as value_pool,
+  inv_amount::double * average_cost::double as value_pkg,
+  inv_amount::double * lot_average_cost::double / nullif(usd_rate, 0) as value_lot_usd,
+  inv_amount::double * whs_average_cost::double / nullif(usd_rate, 0) as value_pool_usd,
+  inv_amount::double * average_cost::double / nullif(usd_rate, 0) as value_pkg_usd
+from k
+"""
+
+INVENTORY_MOVEMENT_SQL = f"""
+with p as (select * from (select *, row_number() over (partition by source_database, product_key, packaging_code
+                                                        order by product_name) as rn from product_packages)
+           where rn = 1),
+b as (
+  select m.*, p.dry_pct::double as dry, p.pack_measure::double as pm, {_factor_sql('p.pack_unit')} as fpu,
+         {_factor_sql('m.unit_of_meas')} as fu, (m.amount * m.inv_mult)::double as q,
+         case upper(trim(m.module_id)) when 'M/G' then 'production' when 'P/O' then 'purchase'
+              when 'O/E' then 'sales' when 'I/C' then 'transfer' else 'other' end as kind
+  from stock_moves m left join p using (source_database, product_key, packaging_code)
+  where m.posting_year = 2026 and m.inv_mult <> 0
+), k as (
+  select b.*, case when upper(trim(unit_of_meas)) = 'E' then
+           case when fpu is null or pm is null or pm = 0 then null else q * pm / fpu end
+         else q / coalesce(fu, 1.0) end as kg
+  from b
+), a as (
+  select source_database, product_key, packaging_code,
+    coalesce(sum(kg) filter (where kind = 'production'), 0) as production_kg,
+    coalesce(sum(case when dry is null or dry = 0 then kg else kg * dry / 100 end)
+             filter (where kind = 'production'), 0) as production_dkg,
+    coalesce(sum(kg) filter (where kind = 'purchase'), 0) as purchase_kg,
+    coalesce(sum(kg) filter (where kind = 'sales'), 0) as sales_kg,
+    coalesce(sum(kg) filter (where kind = 'transfer'), 0) as transfer_kg,
+    coalesce(sum(kg) filter (where kind = 'other'), 0) as other_kg
+  from k group by all
+)
+select *, production_kg + purchase_kg + sales_kg + transfer_kg + other_kg as net_kg from a
+"""
