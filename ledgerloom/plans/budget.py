@@ -265,3 +265,54 @@ with b as (
 select src as source_database, kind, count(*) as lines, sum(rev)::decimal(38,2) as revenue_usd
 from o group by all
 """
+
+
+def _backlog_sql() -> str:
+    from ledgerloom.plans.sales import INVOICED_SALES_SQL, OPEN_ORDERS_SQL
+    return f"""
+with inv as ({INVOICED_SALES_SQL}), ord as ({OPEN_ORDERS_SQL}),
+pp as (select source_database, product_key, min(product_code) as product_code from product_packages group by all),
+cc as (select cust_key, cust_code, source_database as cust_source from (select *, row_number() over (partition by cust_key order by cust_name,
+         source_database, system_id, cust_code, group_id, cust_division, customer_class, industry_code, country,
+         sales_agent, default_terms) as rn from customer_master) where rn = 1),
+lines as (
+  select source_database, cust_key, product_key, revenue_usd,
+    case when substr(year_period, 5, 2)::int > month(invoice_date)
+           then make_date(substr(year_period, 1, 4)::int, substr(year_period, 5, 2)::int, 1)
+         when substr(year_period, 5, 2)::int < month(invoice_date)
+           then last_day(make_date(substr(year_period, 1, 4)::int, substr(year_period, 5, 2)::int, 1))
+         else invoice_date end as period_date
+  from inv
+  union all
+  select source_database, cust_key, product_key, open_revenue_usd, ship_date from ord
+),
+act as (
+  select l.source_database, l.source_database || '-' || nullif(upper(trim(cc.cust_code)), '') as customer_id,
+         l.source_database || '-' || nullif(upper(trim(pp.product_code)), '') as product_id,
+         year(period_date) as yr, true as is_act, revenue_usd as rev
+  from lines l left join cc using (cust_key) left join pp using (source_database, product_key)
+  where period_date is not null and year(period_date) in (2025, 2026)
+),
+bud as (
+  select source_database, customer_id, product_id, year(month_date) as yr, false as is_act, revenue_usd::double as rev
+  from ({MONTHLY_BUDGET_SQL}) where year(month_date) in (2025, 2026)
+),
+a as (
+  select source_database, customer_id, product_id,
+    coalesce(sum(rev) filter (where is_act and yr = 2026), 0) as actual_cy,
+    coalesce(sum(rev) filter (where is_act and yr = 2025), 0) as actual_py,
+    coalesce(sum(rev) filter (where not is_act and yr = 2026), 0) as budget_cy,
+    not bool_or(is_act) as budget_only
+  from (select * from act union all select * from bud) group by all
+),
+cid as (select distinct cust_source || '-' || nullif(upper(trim(cust_code)), '') as id from cc),
+pid as (select distinct source_database || '-' || nullif(upper(trim(product_code)), '') as id from product_packages)
+select source_database, customer_id, product_id, actual_cy, actual_py, budget_cy,
+  case when budget_cy <> 0 then (budget_cy - actual_cy) / budget_cy end as budget_remaining, budget_only,
+  customer_id in (select id from cid where id is not null) is true as has_customer,
+  product_id in (select id from pid where id is not null) is true as has_product
+from a
+"""
+
+
+SALES_BACKLOG_SQL = _backlog_sql()
