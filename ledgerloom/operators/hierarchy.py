@@ -11,20 +11,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Each step extends a path by a one-edge or a two-edge segment; only paths
+# that ended with a two-edge segment are extended again.  Every depth is
+# still reached exactly once per path, in half as many iterations.
 _WALK = """
-with recursive walk(member_id, member_name, ids, names, sorts, depth) as (
-  select child_id, child_name, array(child_id), array(child_name), array(sibling_sort_order), 1
+with recursive walk(member_id, member_name, ids, names, sorts, depth, ext) as (
+  select child_id, child_name, array(child_id), array(child_name), array(sibling_sort_order), 1, true
   from {edges} where parent_id = {root}
   union all
-  select e.child_id, e.child_name, array_append(w.ids, e.child_id), array_append(w.names, e.child_name),
-         array_append(w.sorts, e.sibling_sort_order), w.depth + 1
-  from walk w join {edges} e on e.parent_id = w.member_id
-  where not array_contains(w.ids, e.child_id)
+  select h.last_id, h.last_name, concat(w.ids, h.seg_ids), concat(w.names, h.seg_names),
+         concat(w.sorts, h.seg_sorts), w.depth + h.len, h.len = 2
+  from walk w join {hops} h on h.start_id = w.member_id
+  where w.ext and not arrays_overlap(w.ids, h.seg_ids)
 )
-select * from walk
+select member_id, member_name, ids, names, sorts, depth from walk
 """
 
 
+def _segments(e: DataFrame) -> DataFrame:
+    """One- and two-edge segments of the edge table (bounded by the edges' fan-out)."""
+    one = e.select(F.col("parent_id").alias("start_id"), F.col("child_id").alias("last_id"),
+                   F.col("child_name").alias("last_name"), F.array("child_id").alias("seg_ids"),
+                   F.array("child_name").alias("seg_names"), F.array("sibling_sort_order").alias("seg_sorts"),
+                   F.lit(1).alias("len"))
+    a = e.alias("a")
+    b = e.alias("b")
+    two = (a.join(b, (F.col("b.parent_id") == F.col("a.child_id")) & (F.col("b.child_id") != F.col("a.child_id")))
+           .select(F.col("a.parent_id").alias("start_id"), F.col("b.child_id").alias("last_id"),
+                   F.col("b.child_name").alias("last_name"),
+                   F.array(F.col("a.child_id"), F.col("b.child_id")).alias("seg_ids"),
+                   F.array(F.col("a.child_name"), F.col("b.child_name")).alias("seg_names"),
+                   F.array(F.col("a.sibling_sort_order"), F.col("b.sibling_sort_order")).alias("seg_sorts"),
+                   F.lit(2).alias("len")))
+    return one.unionByName(two)
+
+
 def flatten_hierarchy(edges: DataFrame, levels: int, root: int = -2) -> DataFrame:
     """One row per root-to-member path with ``levels`` level columns.
 
@@ -35,7 +56,8 @@ def flatten_hierarchy(edges: DataFrame, levels: int, root: int = -2) -> DataFram
     # Each recursion step re-reads the edges: keep the (small) edge table in
     # memory so a step does not rescan and re-filter the member table.
     e = edges.select("parent_id", "child_id", "child_name", "sibling_sort_order").cache()
-    paths = spark.sql(_WALK.replace("{root}", str(int(root))), edges=e)
+    hops = F.broadcast(_segments(e).cache())
+    paths = spark.sql(_WALK.replace("{root}", str(int(root))), edges=e, hops=hops)
     parents = e.select(F.col("parent_id").alias("_parent")).distinct()
     out = paths.join(F.broadcast(parents), paths["member_id"] == parents["_parent"], "left")
     cols = [
