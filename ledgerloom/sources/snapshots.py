@@ -24,7 +24,8 @@ class LoadRefused(RuntimeError):
 def newest_export(export: DataFrame, source: str = "source_database", path: str = "source_file") -> DataFrame:
     """Rows of each source's newest export (greatest path in string order)."""
     newest = export.groupBy(source).agg(F.max(path).alias(path))
-    return export.join(bounded_broadcast(newest, MAX_SOURCES), [source, path], "left_semi")
+    return (export.join(bounded_broadcast(newest, MAX_SOURCES), [source, path], "left_semi")
+            .select(*export.columns))
 
 
 def guard_load(df: DataFrame, min_sources: int, source: str = "source_database") -> None:
