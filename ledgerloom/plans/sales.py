@@ -434,90 +434,6 @@ def volume_matrix_job(t: ErpTables, **kw):
     return volume_matrix(t.invoice_lines, t.order_lines, t.product_packages, t.customer_master, t.rates, **kw)
 
 
-def _factor_sql(expr: str) -> str:
-    """DuckDB CASE for the unit factor table, used by the reference SQL below."""
-    whens = " ".join(f"when '{k}' then {float(v)}" for k, v in UNIT_FACTORS.items())
-    return f"(case upper(trim({expr})) {whens} end)"
-
-
-_PRODUCTS_SQL = """
-p as (select * from (select *, row_number() over (partition by source_database, product_key, packaging_code
-                                          order by product_name) as rn from product_packages) where rn = 1),
-c as (select cust_key, country from (select *, row_number() over (partition by cust_key order by cust_name)
-                                     as rn from customer_master) where rn = 1)"""
-
-INVOICED_SALES_SQL = f"""
-with {_PRODUCTS_SQL},
-r as (select source_currency as cur, period, max(rate) as rate from rates where rate_set = 'erp_average'
-      group by all),
-b as (
-  select i.*, p.pack_measure::double as pm, {_factor_sql('p.pack_unit')} as fpu,
-         {_factor_sql('i.qty_um')} as fq, {_factor_sql('i.price_um')} as fp,
-         upper(trim(i.invoice_currency)) as cur
-  from invoice_lines i join p using (source_database, product_key, packaging_code) join c using (cust_key)
-  where i.cancelled = false and i.year_period >= '200801'
-),
-k as (
-  select b.*,
-    case when qty_um is null or upper(trim(qty_um)) in ('', 'E') then quantity_shipped::double * pm / fpu
-         else quantity_shipped::double / fq end as kg,
-    case when upper(trim(price_um)) = 'E' then gross_price::double / nullif(pm, 0) * fpu
-         else gross_price::double * fp end as ppk,
-    (select rate from r where r.cur = 'EUR' and r.period = try_cast(b.year_period as int)) as eur,
-    (select rate from r where r.cur = 'RMB' and r.period = try_cast(b.year_period as int)) as rmb
-  from b
-),
-v as (select k.*, kg * ppk as rev, cogs::double as cg from k)
-select source_database, invoice_num, line_no, cust_key, product_key, ref_type, invoice_date, year_period,
-  shipto_country as country,
-  case when upper(trim(cm_dm_type)) = 'P' then 0.0 else kg end as qty_kg,
-  ppk as price_per_kg, rev as revenue_local, cg as cogs_local,
-  case source_database when 'NORTHMILL' then rev * invoice_rate::double
-       when 'WESTFORD' then rev / nullif(invoice_rate::double, 0)
-       when 'SOUTHPORT' then case when cur = 'USD' then rev else rev / nullif(eur, 0) end
-       when 'EASTGATE' then case when cur = 'RMB' then rev / nullif(rmb, 0) else rev end
-       else rev end as revenue_usd,
-  case source_database when 'NORTHMILL' then cg * invoice_rate::double
-       when 'WESTFORD' then cg / nullif(invoice_rate::double, 0)
-       when 'SOUTHPORT' then case when cur = 'USD' then cg else cg / nullif(eur, 0) end
-       when 'EASTGATE' then case when cur = 'RMB' then cg / nullif(rmb, 0) else cg end
-       else cg end as cogs_usd
-from v
-"""
-
-OPEN_ORDERS_SQL = f"""
-with {_PRODUCTS_SQL},
-r as (select source_currency as cur, arg_max(rate, period * 1e9 + rate) as rate
-      from rates where rate_set = 'erp_average' group by all),
-b as (
-  select o.*, c.country, p.pack_measure::double as pm, {_factor_sql('p.pack_unit')} as fpu,
-         {_factor_sql('o.price_um')} as fp, upper(trim(o.order_currency)) as cur,
-         case when o.source_database in ('NORTHMILL', 'SOUTHPORT') then p.standard_cost
-              else p.average_cost end::double as unit_cost
-  from order_lines o join p using (source_database, product_key, packaging_code) join c using (cust_key)
-  where upper(trim(o.order_status)) in ('O', 'P') and o.cancelled = false and o.closed = false
-    and year(o.order_date) > 2007
-),
-k as (
-  select b.*,
-    case when price_um is null or upper(trim(price_um)) in ('', 'E') then quantity_open::double * pm / fpu
-         else quantity_open::double / fp end as kg,
-    case when upper(trim(price_um)) = 'E' then gross_price::double / nullif(pm, 0) * fpu
-         else gross_price::double * fp end as ppk,
-    case source_database when 'WESTFORD' then 1.0 when 'HIGHCLIFF' then null
-         else case when cur = 'USD' then 1.0
-                   when source_database = 'SOUTHPORT' then (select rate from r where r.cur = 'EUR')
-                   when source_database = 'EASTGATE' then (select rate from r where r.cur = 'RMB')
-                   else null end end as usd_rate
-  from b
-)
-select source_database, order_num, line_no, cust_key, product_key, order_date, ship_date, country,
-  kg as open_kg, ppk as price_per_kg, kg * ppk as open_revenue_local, kg * unit_cost * fp as cost_local,
-  kg * ppk / nullif(usd_rate, 0) as open_revenue_usd, kg * unit_cost * fp / nullif(usd_rate, 0) as cost_usd
-from k
-"""
-
-
 # Base windows of the KPI tables: name -> (start, end) as half-open date ranges,
 # derived from the reporting date.  Comparison windows are differences of two.
 def kpi_windows(as_of: dt.date) -> dict[str, tuple[dt.date, dt.date]]:
@@ -619,3 +535,223 @@ def group_kpis_job(t: ErpTables, **kw):
 def customer_product_kpis_job(t: ErpTables, **kw):
     return customer_product_kpis(t.invoice_lines, t.order_lines, t.product_packages, t.customer_master, t.rates,
                                  **kw)
+
+
+# Reference SQL (DuckDB) for the tests: an independent statement of each table.
+
+def _factor_sql(expr: str) -> str:
+    """DuckDB CASE for the unit factor table."""
+    whens = " ".join(f"when '{k}' then {float(v)}" for k, v in UNIT_FACTORS.items())
+    return f"(case upper(trim({expr})) {whens} end)"
+
+
+_PRODUCTS_SQL = """
+p as (select * from (select *, row_number() over (partition by source_database, product_key, packaging_code
+                                          order by product_name) as rn from product_packages) where rn = 1),
+c as (select cust_key, country from (select *, row_number() over (partition by cust_key order by cust_name)
+                                     as rn from customer_master) where rn = 1)"""
+
+# Valid invoice lines with every value the invoice tables need.
+INVOICE_VALUED_SQL = f"""
+with {_PRODUCTS_SQL},
+r as (select source_currency as cur, period, max(rate) as rate from rates where rate_set = 'erp_average'
+      group by all),
+b as (
+  select i.*, p.pack_measure::double as pm, {_factor_sql('p.pack_unit')} as fpu, p.product_code,
+         p.product_segment, {_factor_sql('i.qty_um')} as fq, {_factor_sql('i.price_um')} as fp,
+         upper(trim(i.invoice_currency)) as cur
+  from invoice_lines i join p using (source_database, product_key, packaging_code) join c using (cust_key)
+  where i.cancelled = false and i.year_period >= '200801'
+),
+k as (
+  select b.*,
+    case when qty_um is null or upper(trim(qty_um)) in ('', 'E') then quantity_shipped::double * pm / fpu
+         else quantity_shipped::double / fq end as kg,
+    case when upper(trim(price_um)) = 'E' then gross_price::double / nullif(pm, 0) * fpu
+         else gross_price::double * fp end as ppk,
+    (select rate from r where r.cur = 'EUR' and r.period = try_cast(b.year_period as int)) as eur,
+    (select rate from r where r.cur = 'RMB' and r.period = try_cast(b.year_period as int)) as rmb
+  from b
+),
+v as (select k.*, kg * ppk as rev, cogs::double as cg from k)
+select v.*,
+  case when upper(trim(cm_dm_type)) = 'P' then 0.0 else kg end as qty_kg,
+  case source_database when 'NORTHMILL' then rev * invoice_rate::double
+       when 'WESTFORD' then rev / nullif(invoice_rate::double, 0)
+       when 'SOUTHPORT' then case when cur = 'USD' then rev else rev / nullif(eur, 0) end
+       when 'EASTGATE' then case when cur = 'RMB' then rev / nullif(rmb, 0) else rev end
+       else rev end as revenue_usd,
+  case source_database when 'NORTHMILL' then cg * invoice_rate::double
+       when 'WESTFORD' then cg / nullif(invoice_rate::double, 0)
+       when 'SOUTHPORT' then case when cur = 'USD' then cg else cg / nullif(eur, 0) end
+       when 'EASTGATE' then case when cur = 'RMB' then cg / nullif(rmb, 0) else cg end
+       else cg end as cogs_usd
+from v
+"""
+
+INVOICED_SALES_SQL = f"""
+select source_database, invoice_num, line_no, cust_key, product_key, ref_type, invoice_date, year_period,
+  shipto_country as country, qty_kg, ppk as price_per_kg, rev as revenue_local, cg as cogs_local, revenue_usd,
+  cogs_usd
+from ({INVOICE_VALUED_SQL})
+"""
+
+
+def _order_valued_sql(open_only: bool) -> str:
+    status = ("and upper(trim(o.order_status)) in ('O', 'P') and year(o.order_date) > 2007" if open_only else "")
+    return f"""
+with {_PRODUCTS_SQL},
+r as (select source_currency as cur, arg_max(rate, period * 1e9 + rate) as rate
+      from rates where rate_set = 'erp_average' group by all),
+b as (
+  select o.*, c.country, p.pack_measure::double as pm, {_factor_sql('p.pack_unit')} as fpu, p.product_code,
+         p.product_segment, {_factor_sql('o.price_um')} as fp, upper(trim(o.order_currency)) as cur,
+         case when o.source_database in ('NORTHMILL', 'SOUTHPORT') then p.standard_cost
+              else p.average_cost end::double as unit_cost
+  from order_lines o join p using (source_database, product_key, packaging_code) join c using (cust_key)
+  where o.cancelled = false and o.closed = false {status}
+),
+k as (
+  select b.*,
+    case when price_um is null or upper(trim(price_um)) in ('', 'E') then quantity_open::double * pm / fpu
+         else quantity_open::double / fp end as kg,
+    case when upper(trim(price_um)) = 'E' then gross_price::double / nullif(pm, 0) * fpu
+         else gross_price::double * fp end as ppk,
+    case source_database when 'WESTFORD' then 1.0 when 'HIGHCLIFF' then null
+         else case when cur = 'USD' then 1.0
+                   when source_database = 'SOUTHPORT' then (select rate from r where r.cur = 'EUR')
+                   when source_database = 'EASTGATE' then (select rate from r where r.cur = 'RMB')
+                   else null end end as usd_rate
+  from b
+)
+select k.*, kg as open_kg, ppk as price_per_kg, kg * ppk as open_revenue_local, kg * unit_cost * fp as cost_local,
+  kg * ppk / nullif(usd_rate, 0) as open_revenue_usd, kg * unit_cost * fp / nullif(usd_rate, 0) as cost_usd,
+  try_strptime(trim(created_date_time), '%Y%m%d%H:%M:%S') as created_at
+from k
+"""
+
+
+ORDER_VALUED_SQL = _order_valued_sql(True)
+
+OPEN_ORDERS_SQL = f"""
+select source_database, order_num, line_no, cust_key, product_key, order_date, ship_date, country, open_kg,
+  price_per_kg, open_revenue_local, cost_local, open_revenue_usd, cost_usd
+from ({ORDER_VALUED_SQL})
+"""
+
+NEW_ORDERS_24H_SQL = f"""
+select source_database, order_num, line_no, cust_key, product_key, created_by, created_at, ship_date, open_kg,
+  open_revenue_usd
+from ({ORDER_VALUED_SQL}) where created_at >= timestamp '2026-12-14 12:00:00'
+"""
+
+ORDER_AUDIT_7D_SQL = f"""
+select source_database, order_num, line_no, upper(trim(order_status)) as order_status, created_by, created_at,
+  open_kg, open_revenue_local, open_revenue_usd
+from ({_order_valued_sql(False)}) where created_at >= timestamp '2026-12-08 12:00:00'
+"""
+
+ACTUALS_SQL = f"""
+select * from (
+  select 'invoice' as doc_kind, source_database, invoice_num as doc_num, line_no, cust_key, product_key,
+    packaging_code, product_code, product_segment,
+    case when substr(year_period, 5, 2)::int > month(invoice_date)
+           then make_date(substr(year_period, 1, 4)::int, substr(year_period, 5, 2)::int, 1)
+         when substr(year_period, 5, 2)::int < month(invoice_date)
+           then last_day(make_date(substr(year_period, 1, 4)::int, substr(year_period, 5, 2)::int, 1))
+         else invoice_date end as period_date,
+    qty_kg, revenue_usd, cogs_usd as cost_usd
+  from ({INVOICE_VALUED_SQL})
+  union all
+  select 'order', source_database, order_num, line_no, cust_key, product_key, packaging_code, product_code,
+    product_segment, ship_date, open_kg, open_revenue_usd, cost_usd
+  from ({ORDER_VALUED_SQL})
+) where period_date is not null and year(period_date) >= 2021
+"""
+
+SALES_AND_ORDERS_SQL = f"""
+select doc_kind, source_database, doc_num, line_no, cust_key, product_key, product_segment, period_date, qty_kg,
+  revenue_usd, cost_usd
+from ({ACTUALS_SQL})
+"""
+
+CONSTANT_CURRENCY_SALES_SQL = f"""
+with v as ({INVOICE_VALUED_SQL}),
+r as (select source_currency as cur, period, max(rate) as rate from rates where rate_set = 'erp_average'
+      group by all),
+x as (
+  select v.*, nullif((select rate from r where r.cur = v.cur and r.period = try_cast(v.year_period as int) - 100), 0)
+         as pyr, (select rate from (values ('EUR', 0.92), ('RMB', 7.1), ('CLP', 900.0)) t(k, rate) where k = v.cur)
+         as br
+  from v
+)
+select source_database, invoice_num, line_no, cur as invoice_currency, revenue_usd,
+  case when br is not null then rev / pyr else revenue_usd end as revenue_py_rate,
+  case when br is not null then rev / br else revenue_usd end as revenue_budget_rate,
+  case when br is not null then cg / pyr else cogs_usd end as cost_py_rate,
+  case when br is not null then cg / br else cogs_usd end as cost_budget_rate,
+  case when br is not null then pyr end as py_rate, br as budget_rate
+from x
+"""
+
+INVOICE_FX_GAPS_SQL = f"""
+select source_database, cur as invoice_currency, year_period, count(*) as lines, sum(rev) as revenue_local
+from ({INVOICE_VALUED_SQL}) where revenue_usd is null and rev is not null group by all
+"""
+
+ROLLING_SALES_KPIS_SQL = f"""
+with a as (select * from ({ACTUALS_SQL}) where doc_kind = 'invoice'),
+g as (select cust_key, coalesce(nullif(trim(group_id), ''), cust_name) as group_name
+      from (select *, row_number() over (partition by cust_key order by cust_name) as rn from customer_master)
+      where rn = 1),
+x as (select coalesce(g.group_name, 'Unassigned') as group_name, a.* from a left join g using (cust_key)),
+w as (
+  select group_name,
+    coalesce(sum(revenue_usd) filter (where period_date >= date '2026-01-01' and period_date < date '2026-12-15'), 0)
+      as revenue_cy_ytd,
+    coalesce(sum(revenue_usd) filter (where period_date >= date '2025-01-01' and period_date < date '2025-12-15'), 0)
+      as revenue_py_ytd,
+    coalesce(sum(revenue_usd) filter (where period_date >= date '2025-12-15' and period_date < date '2026-12-15'), 0)
+      as revenue_l12m,
+    coalesce(sum(revenue_usd) filter (where period_date >= date '2024-12-15' and period_date < date '2025-12-15'), 0)
+      as revenue_l12m_py,
+    coalesce(sum(revenue_usd) filter (where period_date >= date '2026-12-01' and period_date < date '2026-12-15'), 0)
+      as revenue_mtd,
+    coalesce(sum(cost_usd) filter (where period_date >= date '2025-12-15' and period_date < date '2026-12-15'), 0)
+      as cost_l12m
+  from x where period_date >= date '2024-12-15' and period_date < date '2026-12-15'
+  group by group_name
+)
+select group_name, revenue_cy_ytd, revenue_py_ytd, revenue_l12m, revenue_l12m_py, revenue_mtd,
+  case when revenue_l12m = 0 then 0.0 else (revenue_l12m - cost_l12m) / revenue_l12m end as margin_l12m
+from w
+"""
+
+VOLUME_SUMMARY_SQL = f"""
+with a as ({ACTUALS_SQL}),
+s as (
+  select source_database, product_key, packaging_code,
+    coalesce(sum(qty_kg) filter (where doc_kind = 'invoice' and period_date between date '2026-01-01'
+                                 and date '2026-12-31'), 0) as actual_kg,
+    coalesce(sum(qty_kg) filter (where doc_kind = 'order' and period_date >= date '2025-12-01'), 0) as open_kg
+  from a
+  where (doc_kind = 'invoice' and period_date between date '2026-01-01' and date '2026-12-31')
+     or (doc_kind = 'order' and period_date >= date '2025-12-01')
+  group by all
+)
+select source_database, product_key, packaging_code, actual_kg, actual_kg / 12 as avg_month_kg, open_kg,
+  actual_kg + open_kg as total_kg
+from s
+"""
+
+VOLUME_MATRIX_SQL = f"""
+with a as (select * from ({ACTUALS_SQL}) where doc_kind = 'invoice'
+           and period_date between date '2026-01-01' and date '2026-12-31'),
+m as (
+  select source_database, product_key,
+  {", ".join(f"coalesce(sum(qty_kg) filter (where month(period_date) = {i}), 0) as month_{i:02d}"
+             for i in range(1, 13))}
+  from a group by all
+)
+select *, {" + ".join(f"month_{i:02d}" for i in range(1, 13))} as total_kg from m
+"""
