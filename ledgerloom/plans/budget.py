@@ -316,3 +316,63 @@ from a
 
 
 SALES_BACKLOG_SQL = _backlog_sql()
+
+
+def _summary_sql(where: str = "") -> str:
+    return f"""
+with b as (select * from ({SALES_BACKLOG_SQL}) {where}),
+g as (
+  select 'source' as level, source_database, sum(actual_cy) as actual_cy, sum(actual_py) as actual_py,
+         sum(budget_cy) as budget_cy from b group by source_database
+  union all
+  select 'total', null, sum(actual_cy), sum(actual_py), sum(budget_cy) from b
+)
+select level, source_database, actual_cy, actual_py, budget_cy, actual_cy - budget_cy as var_budget,
+  actual_cy - actual_py as var_py,
+  case when budget_cy <> 0 then (budget_cy - actual_cy) / budget_cy end as budget_remaining,
+  (row_number() over (order by level = 'total', source_database))::int as row_order
+from g
+"""
+
+
+BACKLOG_SUMMARY_SQL = _summary_sql()
+
+REGIONAL_BACKLOG_SQL = _summary_sql("where source_database in ('EASTGATE')")
+
+
+def _drilldown_sql() -> str:
+    from ledgerloom.plans.dimensions import CUSTOMER_DIMENSION_SQL
+    return f"""
+with b as ({SALES_BACKLOG_SQL}),
+cd as ({CUSTOMER_DIMENSION_SQL}),
+d as (select customer_id, arg_min({{'g': group_name, 'a': sales_agent}}, cust_key) as s from cd
+      where customer_id is not null group by customer_id),
+x as (select b.*, coalesce(d.s.g, 'Unassigned') as group_name, d.s.a as sales_agent
+      from b left join d using (customer_id)),
+prod as (select group_name, customer_id, product_id, sum(actual_cy) as a, sum(budget_cy) as bu,
+                max(sales_agent) as ag from x group by all),
+cust as (select group_name, customer_id, sum(a) as a, sum(bu) as bu, max(ag) as ag from prod group by all),
+grp as (select group_name, sum(a) as a, sum(bu) as bu, first(ag order by a desc, customer_id) as rep
+        from cust group by all),
+rows as (
+  select 'product' as level, p.group_name, p.customer_id, p.product_id, p.a, p.bu, null as rep,
+         g.a as ga, 1 as cf, c.a as ca, 1 as pf, p.a as pa
+  from prod p join grp g using (group_name)
+  join cust c on c.group_name = p.group_name and c.customer_id is not distinct from p.customer_id
+  union all
+  select 'customer', c.group_name, c.customer_id, null, c.a, c.bu, null, g.a, 1, c.a, 0, null
+  from cust c join grp g using (group_name)
+  union all
+  select 'group', group_name, null, null, a, bu, rep, a, 0, null, 0, null from grp
+  union all
+  select 'total', null, null, null, sum(a), sum(bu), null, null, 0, null, 0, null from grp
+)
+select level, group_name, customer_id, product_id, a as actual_cy, bu as budget_cy, rep,
+  (row_number() over (order by level = 'total', group_name = 'Unassigned', ga desc nulls last,
+     group_name nulls last, cf, ca desc nulls last, customer_id nulls last, pf, pa desc nulls last,
+     product_id nulls last))::int as row_order
+from rows
+"""
+
+
+BACKLOG_DRILLDOWN_SQL = _drilldown_sql()

@@ -73,3 +73,42 @@ def open_orders_report_job(spark: SparkSession, root: str) -> DataFrame:
 def order_audit_report_job(spark: SparkSession, root: str, as_of_ts=DEFAULT_AS_OF_TS) -> DataFrame:
     t = ErpTables(spark, root)
     return order_audit_report(order_audit(t.order_lines, t.product_packages, t.customer_master, t.rates, as_of_ts))
+
+
+def _report_sql(lines_sql: str, ship_order: str) -> str:
+    return f"""
+with l as ({lines_sql}),
+r as (
+  select 'line' as level, source_database, order_num as doc_num, line_no, ship_date, open_kg as kg,
+         open_revenue_usd as revenue_usd from l
+  union all
+  select 'source', source_database, null, null, null, sum(open_kg), sum(open_revenue_usd) from l
+  group by source_database
+  union all
+  select 'total', null, null, null, null, sum(open_kg), sum(open_revenue_usd) from l
+)
+select *, (row_number() over (order by level = 'total', source_database nulls last, level = 'source',
+                               ship_date {ship_order} nulls last, doc_num nulls last, line_no nulls last))::int
+          as row_order
+from r
+"""
+
+
+def _audit_sql() -> str:
+    from ledgerloom.plans.sales import ORDER_AUDIT_7D_SQL
+    return f"""
+with l as ({ORDER_AUDIT_7D_SQL})
+select 'source' as level, source_database, count(*) as orders, coalesce(sum(open_revenue_usd), 0) as revenue_usd,
+  coalesce(sum(open_kg), 0) as kg from l group by source_database
+union all
+select 'total', null, count(*), coalesce(sum(open_revenue_usd), 0), coalesce(sum(open_kg), 0) from l
+"""
+
+
+def _reports():
+    from ledgerloom.plans.sales import NEW_ORDERS_24H_SQL, OPEN_ORDERS_SQL
+    return _report_sql(NEW_ORDERS_24H_SQL, "desc"), _report_sql(OPEN_ORDERS_SQL, "asc")
+
+
+NEW_ORDERS_REPORT_SQL, OPEN_ORDERS_REPORT_SQL = _reports()
+ORDER_AUDIT_REPORT_SQL = _audit_sql()
