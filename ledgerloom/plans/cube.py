@@ -325,7 +325,9 @@ LATEST_CUBE_MEMBERS_SQL = """
 select * from cube_members where ingested_at = (select max(ingested_at) from cube_members)
 """
 
-FACTS_USD_SQL = """
+# Reference SQL (DuckDB) for the tests.
+
+_FACTS_BASE_SQL = """
 with r as (select source_currency as cur, time_period, max(rate) as rate from rates
            where rate_set = 'cube_average_fcst' group by all)
 select f.entity_id, f.scenario_name, f.account_id, f.time_period,
@@ -334,6 +336,122 @@ select f.entity_id, f.scenario_name, f.account_id, f.time_period,
   case when trim(f.ic) in ('', 'None') then null else trim(f.ic) end as ic,
   f.district_id, f.cost_center_id, f.currency, f.amount,
   case when f.currency = 'USD' then f.amount else f.amount * r.rate end as amount_usd,
-  (f.currency <> 'USD' and r.rate is null) as fx_conversion_missing
+  (f.currency <> 'USD' and r.rate is null) as fx_conversion_missing,
+  f.source_file
 from cube_facts f left join r on r.cur = f.currency and r.time_period = f.time_period
 """
+
+FACTS_USD_SQL = f"""
+select {", ".join(FACTS_USD_COLUMNS)} from ({_FACTS_BASE_SQL})
+"""
+
+LOAD_CUBE_FACTS_SQL = """
+select entity_id, entity_name, scenario_id, scenario_name, time_period,
+  (split_part(time_period, 'M', 1)::int * 100 + split_part(time_period, 'M', 2)::int)::int as period_key,
+  account_id, account_name, flow_name, data_type_name, origin,
+  case when trim(ic) in ('', 'None') then null else trim(ic) end as ic, district_id, cost_center_id, currency,
+  amount, strptime(update_time, '%m/%d/%Y %I:%M:%S %p') as update_time, source_file
+from cube_facts
+"""
+
+
+def _hierarchy_sql(dimension: str, levels: int) -> str:
+    cols = ", ".join(f"ids[{i}] as level_{i}_id, names[{i}] as level_{i}_name" for i in range(1, levels + 1))
+    return f"""
+with recursive e as (
+  select * from cube_members
+  where ingested_at = (select max(ingested_at) from cube_members) and dimension_type = '{dimension}'
+),
+walk(member_id, member_name, ids, names, sorts, depth) as (
+  select child_id, child_name, [child_id], [child_name], [sibling_sort_order], 1 from e where parent_id = -2
+  union all
+  select e.child_id, e.child_name, list_append(w.ids, e.child_id), list_append(w.names, e.child_name),
+         list_append(w.sorts, e.sibling_sort_order), w.depth + 1
+  from walk w join e on e.parent_id = w.member_id
+  where not list_contains(w.ids, e.child_id)
+)
+select member_id, member_name, depth::int as depth, array_to_string(ids::varchar[], '>') as id_path,
+  array_to_string(names, ' > ') as name_path,
+  array_to_string(list_transform(sorts, lambda x: lpad(x::varchar, 20, '0')), '~') as sort_path,
+  member_id not in (select parent_id from e) as is_leaf, {cols}
+from walk
+"""
+
+
+ACCOUNT_HIERARCHY_SQL = _hierarchy_sql("Account", ACCOUNT_LEVELS)
+ENTITY_HIERARCHY_SQL = _hierarchy_sql("Entity", ENTITY_LEVELS)
+
+ACCOUNT_DIMENSION_SQL = f"""
+select id_path, member_id as account_id, member_name as account_code, level_2_name as statement_type,
+  level_3_name as section, depth, is_leaf
+from ({ACCOUNT_HIERARCHY_SQL})
+"""
+
+ENTITY_DIMENSION_SQL = f"""
+select id_path, member_id as entity_id, member_name as entity_name, level_1_name as view, level_2_name as segment,
+  depth, is_leaf
+from ({ENTITY_HIERARCHY_SQL})
+"""
+
+ENTITY_SEGMENTS_SQL = f"""
+select entity_id, s.n as entity_name, s.s as segment, s.d as depth from (
+  select entity_id, arg_min({{'s': segment, 'n': entity_name, 'd': depth}}, id_path) as s
+  from ({ENTITY_DIMENSION_SQL}) where view = 'Total_Mgmt' group by entity_id)
+"""
+
+
+def _statement_accounts_sql(statement_type: str) -> str:
+    return f"""
+select account_id, a.s as section, a.c as account_code from (
+  select account_id, arg_min({{'s': section, 'c': account_code}}, id_path) as a
+  from ({ACCOUNT_DIMENSION_SQL}) where statement_type = '{statement_type}' and is_leaf group by account_id)
+"""
+
+
+_CLOSING_SQL = f"""
+select * from ({_FACTS_BASE_SQL})
+where flow_name = 'EndBalLoad' and data_type_name <> 'CFStmt_Calc' and amount_usd is not null
+"""
+
+BALANCE_SHEET_SQL = f"""
+select f.entity_id, f.account_id, f.scenario_name, f.time_period, max(a.section) as section,
+  sum(f.amount_usd) as balance_usd
+from ({_CLOSING_SQL}) f join ({_statement_accounts_sql('BalanceSheet')}) a using (account_id)
+group by f.entity_id, f.account_id, f.scenario_name, f.time_period
+"""
+
+INCOME_STATEMENT_SQL = f"""
+with y as (
+  select f.entity_id, f.account_id, f.scenario_name, f.time_period, f.period_key,
+    case when max(a.account_code) like '4%' then 1.0 else -1.0 end * sum(f.amount_usd) as ytd_usd
+  from ({_CLOSING_SQL}) f join ({_statement_accounts_sql('IncomeStatement')}) a using (account_id)
+  group by all
+)
+select *, ytd_usd - coalesce(lag(ytd_usd) over (partition by entity_id, account_id, scenario_name
+                                               order by period_key), 0) as period_usd
+from y
+"""
+
+INCOME_STATEMENT_DETAIL_SQL = f"""
+select f.entity_id, f.scenario_name, f.account_id, a.account_code, f.time_period, f.origin, f.ic, f.district_id,
+  f.cost_center_id, f.data_type_name,
+  case when a.account_code like '4%' then 1.0 else -1.0 end * f.amount_usd as ytd_usd, f.source_file
+from ({_CLOSING_SQL}) f join ({_statement_accounts_sql('IncomeStatement')}) a using (account_id)
+"""
+
+CUBE_MISSING_RATES_SQL = f"""
+select currency, time_period, count(*) as facts, count(distinct entity_id) as entities
+from ({_FACTS_BASE_SQL}) where fx_conversion_missing group by all
+"""
+
+BALANCE_SHEET_CHECK_SQL = f"""
+with b as ({BALANCE_SHEET_SQL}),
+s as (
+  select entity_id, scenario_name, time_period,
+    coalesce(sum(balance_usd) filter (where section = 'Assets'), 0) as assets,
+    coalesce(sum(balance_usd) filter (where section = 'Liabilities'), 0) as liabilities,
+    coalesce(sum(balance_usd) filter (where section = 'Equity'), 0) as equity
+  from b group by all
+)
+select *, assets + liabilities + equity as imbalance, abs(assets + liabilities + equity) < 0.01 as balanced from s
+"""
