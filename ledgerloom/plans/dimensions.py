@@ -143,3 +143,14 @@ select 'product', coalesce(product_key, '') || '|' || coalesce(packaging_code, '
        count(*)
 from (select distinct * from product_packages) group by product_key, packaging_code having count(*) >= 2
 """
+
+PRODUCT_DIMENSION_SQL = """
+select product_key, packaging_code, source_database, upper(trim(product_code)) as product_code, product_class,
+  product_segment, nullif(upper(trim(pack_unit)), '') as pack_unit, pack_measure,
+  pack_measure::double / (case upper(trim(pack_unit)) when 'K' then 1.0 when 'KG' then 1.0 when 'LB' then 2.2046
+    when 'G' then 1000.0 when 'MT' then 0.001 when 'MTON' then 0.001 when 'GAL' then 0.477085 when 'E' then 1.0 end)
+    as kg_per_pack,
+  dry_pct::double / 100 as dry_share
+from (select *, row_number() over (partition by product_key, packaging_code order by product_name) as rn
+      from product_packages) where rn = 1
+"""

@@ -361,3 +361,106 @@ b as (
 )
 select *, production_kg + purchase_kg + sales_kg + transfer_kg + other_kg as net_kg from a
 """
+
+
+def _velocity_sql() -> str:
+    from ledgerloom.plans.sales import ACTUALS_SQL
+    return f"""
+with v as (select * from ({INVENTORY_VALUATION_SQL}) where kg > 0),
+s as (select source_database, product_key, packaging_code, sum(qty_kg) as s12 from ({ACTUALS_SQL})
+      where period_date >= date '2025-12-15' and period_date < date '2026-12-15' group by all),
+p as (select source_database, product_key, packaging_code, sum(kg) as pool from v group by all),
+x as (
+  select v.*, case when s.s12 > 0 then s.s12 * v.kg / p.pool else 0.0 end as lot_sales_12m
+  from v join p using (source_database, product_key, packaging_code)
+  left join s using (source_database, product_key, packaging_code)
+)
+select *, case when lot_sales_12m > 0 then kg / (lot_sales_12m / 12) end as months_on_hand from x
+"""
+
+
+VELOCITY_SQL = _velocity_sql()
+
+STOCK_WITH_VELOCITY_SQL = f"""
+select source_database, lot_code, facility, product_key, packaging_code, kg, lot_sales_12m, months_on_hand
+from ({VELOCITY_SQL})
+"""
+
+_LEVELS_SQL = """
+case grouping(packaging_code, facility, lot_code) when 7 then 'category' when 3 then 'package'
+     when 1 then 'facility' else 'lot' end"""
+
+
+def _by_category_sql(rows: str, extra: str = "") -> str:
+    return f"""
+with r as ({rows}),
+d as (select * from r union all select * replace ('All' as source_database) from r)
+select {_LEVELS_SQL} as level, source_database, category, packaging_code, facility, lot_code, sum(kg) as kg,
+  case grouping(packaging_code, facility, lot_code) when 7 then sum(value_pkg_usd) when 3 then sum(value_pkg_usd)
+       when 1 then sum(value_pool_usd) else sum(value_lot_usd) end as value_usd {extra}
+from d
+group by grouping sets ((source_database, category), (source_database, category, packaging_code),
+  (source_database, category, packaging_code, facility), (source_database, category, packaging_code, facility,
+  lot_code))
+"""
+
+
+STOCK_BY_CATEGORY_SQL = _by_category_sql(f"select * from ({INVENTORY_VALUATION_SQL})")
+
+STOCK_BY_ENTITY_SQL = f"""
+select level, source_database, category, packaging_code, facility, lot_code, kg, value_usd,
+  case when level = 'lot' then cd end as created_date, case when level = 'lot' then ed end as expiration_date,
+  case when level = 'lot' and ls > 0 then kg / (ls / 12) end as months_on_hand
+from ({_by_category_sql(
+    f"select {', '.join(INVENTORY_COLUMNS)}, lot_sales_12m from ({VELOCITY_SQL}) union all "
+    f"select {', '.join(INVENTORY_COLUMNS)}, null::double from ({INVENTORY_VALUATION_SQL}) "
+    f"where not coalesce(kg > 0, false)",
+    ", min(created_date) as cd, min(expiration_date) as ed, sum(lot_sales_12m) as ls")})
+where source_database <> 'All'
+"""
+
+STOCK_SUMMARY_SQL = f"""
+with d as (select * from ({VELOCITY_SQL}) union all select * replace ('All' as source_database) from ({VELOCITY_SQL})),
+g as (
+  select case when grouping(packaging_code) = 0 then 'package' else 'category' end as level, source_database,
+    category, packaging_code, sum(kg) as kg, sum(dkg) as dkg, sum(value_pkg_usd) as value_usd,
+    sum(lot_sales_12m) as sales_12m
+  from d group by grouping sets ((source_database, category), (source_database, category, packaging_code))
+)
+select *, case when level = 'package' and dkg > 0 then value_usd / dkg end as cost_per_dkg,
+  case when level = 'package' and sales_12m > 0 then kg / (sales_12m / 12) end as months_on_hand
+from g
+"""
+
+STOCK_BY_WAREHOUSE_SQL = f"""
+select case grouping(facility, packaging_code, lot_code) when 7 then 'total' when 3 then 'facility'
+            when 1 then 'package' else 'lot' end as level, facility, packaging_code, lot_code, sum(kg) as kg,
+  case when grouping(facility, packaging_code, lot_code) = 0 then sum(value_lot_usd) else sum(value_pool_usd) end
+    as value_usd
+from ({INVENTORY_VALUATION_SQL})
+group by grouping sets ((), (facility), (facility, packaging_code), (facility, packaging_code, lot_code))
+"""
+
+INVENTORY_IMPLIED_FX_SQL = f"""
+select source_database,
+  sum(value_pkg) filter (where value_pkg is not null and value_pkg_usd is not null) as value_local,
+  sum(value_pkg_usd) filter (where value_pkg is not null and value_pkg_usd is not null) as value_usd,
+  case when sum(value_pkg_usd) filter (where value_pkg is not null and value_pkg_usd is not null) <> 0 then
+    sum(value_pkg) filter (where value_pkg is not null and value_pkg_usd is not null)
+    / sum(value_pkg_usd) filter (where value_pkg is not null and value_pkg_usd is not null) end as implied_rate
+from ({INVENTORY_VALUATION_SQL}) group by source_database
+"""
+
+MOVEMENT_REPORT_SQL = f"""
+with m as ({INVENTORY_MOVEMENT_SQL}),
+c as (select distinct source_database, product_key, packaging_code, upper(trim(product_class)) as category
+      from product_packages),
+x as (select m.*, c.category from m left join c using (source_database, product_key, packaging_code))
+select case grouping(source_database, category, packaging_code) when 0 then 'package' when 1 then 'category'
+            when 3 then 'source' else 'total' end as level, source_database, category, packaging_code,
+  sum(production_kg) as production_kg, sum(production_dkg) as production_dkg, sum(purchase_kg) as purchase_kg,
+  sum(sales_kg) as sales_kg, sum(transfer_kg) as transfer_kg, sum(other_kg) as other_kg, sum(net_kg) as net_kg
+from x
+group by grouping sets ((source_database, category, packaging_code), (source_database, category),
+  (source_database), ())
+"""

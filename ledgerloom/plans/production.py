@@ -169,3 +169,112 @@ def production_cost_report_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_
 
 def production_volume_report_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return production_volume_report(_volume(ErpTables(spark, root), as_of), as_of)
+
+
+def _opex_sql() -> str:
+    from ledgerloom.plans.ledger import GENERAL_LEDGER_SQL
+    periods = ", ".join(f"sum(amount_usd) filter (where posting_year = 2026 and posting_period = {i}) as m{i:02d}_usd"
+                        for i in range(1, 13))
+    return f"""
+with g as (
+  select *, split_part(account, '-', 3) as seg from ({GENERAL_LEDGER_SQL})
+),
+x as (
+  select g.*, 'Batch' as process,
+    case when seg like '5%' then 'Direct material' when seg like '6%' then 'Overhead'
+         when seg like '7%' then 'Overhead' end as category,
+    case when seg like '5%' then 'Variable' when seg like '6%' then 'Variable'
+         when seg like '7%' then 'Fixed' end as type
+  from g where seg like '5%' or seg like '6%' or seg like '7%'
+),
+a as (
+  select source_database, process, category, type, account,
+    sum(amount_usd) filter (where posting_year = 2026 and posting_period = 12) as month_cy,
+    sum(amount_usd) filter (where posting_year = 2025 and posting_period = 12) as month_py,
+    sum(amount_usd) filter (where posting_year = 2026 and posting_period between 10 and 12) as qtd_cy,
+    sum(amount_usd) filter (where posting_year = 2025 and posting_period between 10 and 12) as qtd_py,
+    sum(amount_usd) filter (where posting_year = 2026 and posting_period between 1 and 12) as ytd_cy,
+    sum(amount_usd) filter (where posting_year = 2025 and posting_period between 1 and 12) as ytd_py,
+    {periods}
+  from x group by all
+)
+select source_database, process, category, type, account, month_cy, month_py, month_cy - month_py as var_month,
+  qtd_cy, qtd_py, qtd_cy - qtd_py as var_qtd, ytd_cy, ytd_py, ytd_cy - ytd_py as var_ytd,
+  {", ".join(f"m{i:02d}_usd" for i in range(1, 13))}
+from a
+"""
+
+
+PRODUCTION_OPEX_SQL = _opex_sql()
+
+
+def _volume_cost_sql() -> str:
+    from ledgerloom.plans.inventory import _factor_sql
+    return f"""
+with p as (select * from (select *, row_number() over (partition by source_database, product_key, packaging_code
+                                                        order by product_name) as rn from product_packages)
+           where rn = 1),
+j as (select source_database, journal_number,
+        sum(case upper(trim(credit_debit)) when 'DR' then amount when 'CR' then -amount end)::double as v
+      from journal_lines group by all),
+r as (
+  select m.*, coalesce(j.v, 0) as var, p.dry_pct::double as dry, p.pack_measure::double as pm,
+         {_factor_sql('p.pack_unit')} as fpu, {_factor_sql('m.unit_of_meas')} as fu
+  from stock_moves m left join p using (source_database, product_key, packaging_code)
+  left join j using (source_database, journal_number)
+  where trim(m.module_id) = 'M/G' and m.year_period between '202507' and '202612'
+),
+k as (
+  select r.*, case when upper(trim(unit_of_meas)) = 'E' then
+                case when fpu is null or pm is null or pm = 0 then null else amount::double * pm / fpu end
+              else amount::double / coalesce(fu, 1.0) end as kg
+  from r
+),
+d as (select k.*, case when dry = 0 then kg else kg * dry / 100 end as dkg from k),
+a as (
+  select source_database, product_key, packaging_code, year_period, sum(kg) as kg, sum(dkg) as dkg,
+    sum(var) as variance,
+    sum(average_cost::double * kg) filter (where average_cost is not null and kg is not null) as an,
+    sum(kg) filter (where average_cost is not null and kg is not null) as ad,
+    sum(standard_cost::double * kg) filter (where standard_cost is not null and kg is not null) as sn,
+    sum(kg) filter (where standard_cost is not null and kg is not null) as sd
+  from d group by all
+)
+select source_database, product_key, packaging_code, year_period, kg, dkg, variance,
+  an / nullif(ad, 0) as avg_cost, sn / nullif(sd, 0) as std_cost, variance / nullif(kg, 0) as variance_per_kg,
+  variance / nullif(dkg, 0) as variance_per_dkg
+from a
+"""
+
+
+PRODUCTION_VOLUME_COST_SQL = _volume_cost_sql()
+
+PRODUCTION_COST_REPORT_SQL = f"""
+with o as ({PRODUCTION_OPEX_SQL}),
+g as (
+  select case grouping(category, type, account) when 0 then 'account' when 1 then 'type' when 3 then 'category'
+              else 'total' end as level, category, type, account, sum(month_cy) as month_cy,
+    sum(month_py) as month_py, sum(ytd_cy) as ytd_cy, sum(ytd_py) as ytd_py
+  from o group by grouping sets ((category, type, account), (category, type), (category), ())
+),
+t as (select category, type, ytd_cy as type_ytd from g where level = 'type')
+select g.level, g.category, g.type, g.account, g.month_cy, g.month_py, g.ytd_cy, g.ytd_py,
+  (row_number() over (order by g.level = 'total', g.category nulls last, g.level = 'category',
+     t.type_ytd desc nulls last, g.type nulls last, g.level = 'account', g.ytd_cy desc nulls last,
+     g.account nulls last))::int as row_order
+from g left join t on g.level in ('type', 'account') and t.category is not distinct from g.category
+  and t.type is not distinct from g.type
+"""
+
+PRODUCTION_VOLUME_REPORT_SQL = f"""
+with v as ({PRODUCTION_VOLUME_COST_SQL}),
+d as (select *, substr(year_period, 1, 4)::int as y, substr(year_period, 5, 2)::int as m from v),
+e as (select * from d union all select * replace ('All' as source_database) from d)
+select source_database,
+  coalesce(sum(kg) filter (where y = 2026 and m <= 12), 0) as kg_cy,
+  coalesce(sum(kg) filter (where y = 2025 and m <= 12), 0) as kg_py,
+  coalesce(sum(dkg) filter (where y = 2026 and m <= 12), 0) as dkg_cy,
+  coalesce(sum(dkg) filter (where y = 2025 and m <= 12), 0) as dkg_py,
+  {", ".join(f"coalesce(sum(kg) filter (where y = 2026 and m = {i}), 0) as kg_m{i:02d}" for i in range(1, 13))}
+from e group by source_database
+"""

@@ -18,7 +18,7 @@ from ledgerloom.session import work_dir
 
 
 def cube_facts_stream_load(spark: SparkSession, source: str, target: str, checkpoint: str,
-                           files_per_batch: int = 1, base_path: str | None = None) -> DataFrame:
+                           files_per_batch: int = 100, base_path: str | None = None) -> DataFrame:
     """Append every not yet loaded fact file below ``source`` to ``target``.
 
     ``source`` is a folder of fact files, a glob, or one file; for the latter
