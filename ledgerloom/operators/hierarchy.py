@@ -53,10 +53,12 @@ def flatten_hierarchy(edges: DataFrame, levels: int, root: int = -2) -> DataFram
     Paths deeper than ``levels`` still appear, with full path strings.
     """
     spark = edges.sparkSession
-    # Each recursion step re-reads the edges: keep the (small) edge table in
-    # memory so a step does not rescan and re-filter the member table.
-    e = edges.select("parent_id", "child_id", "child_name", "sibling_sort_order").cache()
-    hops = F.broadcast(_segments(e).cache())
+    # Each recursion step re-plans and re-reads its inputs: materialise the
+    # (small) edge and segment tables once, in the session's checkpoint
+    # folder, so a step scans them instead of re-running the member-table
+    # scan and its latest-load filter.
+    e = edges.select("parent_id", "child_id", "child_name", "sibling_sort_order").checkpoint(eager=True)
+    hops = F.broadcast(_segments(e).checkpoint(eager=True))
     paths = spark.sql(_WALK.replace("{root}", str(int(root))), edges=e, hops=hops)
     parents = e.select(F.col("parent_id").alias("_parent")).distinct()
     out = paths.join(F.broadcast(parents), paths["member_id"] == parents["_parent"], "left")
