@@ -5,7 +5,10 @@ outputs whose size grows with the data, the numbering is distributed: the
 rows are range-partitioned on the full sort key and sorted inside each
 partition, the partitions are materialised with a reliable checkpoint, and
 each row's number is its partition's offset plus its position.  No single
-task ever sees all rows.
+task ever sees all rows.  A seeded random salt ends the sort key: it only
+reorders rows that are equal on every key (in report tables, identical
+copies), and it lets the range partitioner split a group of copies that
+holds a large share of the rows.
 """
 
 from __future__ import annotations
@@ -22,8 +25,11 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "row_order")
     """Add ``name`` = position of each row in ``order`` (1-based, consecutive)."""
     spark = df.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    ranged = (df.repartitionByRange(parts, *order)
-              .sortWithinPartitions(*order)
+    keys = list(order) + [F.col("_salt")]
+    ranged = (df.withColumn("_salt", F.rand(seed=20261215))
+              .repartitionByRange(parts, *keys)
+              .sortWithinPartitions(*keys)
+              .drop("_salt")
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_local", F.monotonically_increasing_id()
                           - F.shiftleft(F.spark_partition_id().cast("long"), _LOCAL_BITS)))

@@ -50,3 +50,15 @@ def test_newest_export_and_guard(spark):
         guard_load(newest_export(df), 3)
     with pytest.raises(LoadRefused):
         guard_load(df.filter("false"), 1)
+
+
+def test_number_rows_splits_a_large_group_of_copies(spark):
+    # Nine in ten rows are identical copies; they must not sit in one partition.
+    copies = spark.range(0, 9000).select(F.lit(1).alias("k"), F.lit("same").alias("v"))
+    others = spark.range(0, 1000).select((F.col("id") + 2).alias("k"), F.lit("other").alias("v"))
+    out = number_rows(copies.unionByName(others), [F.col("k"), F.col("v")])
+    per_part = out.groupBy(F.spark_partition_id().alias("p")).count().collect()
+    assert max(r["count"] for r in per_part) < 9000
+    rows = out.collect()
+    assert sorted(r["row_order"] for r in rows) == list(range(1, 10001))
+    assert all(r["k"] == 1 for r in rows if r["row_order"] <= 9000)
