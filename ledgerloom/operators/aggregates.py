@@ -1,0 +1,40 @@
+"""Aggregations shared by the report tables: trends, scopes and group totals."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerloom.functions.periods import as_date
+
+
+def year_trend(df: DataFrame, keys: Sequence[str], measure: str, date_col: str, as_of,
+               years: int = 5, prefix: str = "y") -> DataFrame:
+    """Totals of ``measure`` for each of the last ``years`` calendar years; zero becomes NULL."""
+    cy = as_date(as_of).year
+    first = cy - years + 1
+    rows = df.filter((F.year(date_col) >= first) & (F.year(date_col) <= cy))
+    aggs = [F.sum(F.when(F.year(date_col) == y, F.col(measure))).alias(f"_{y}") for y in range(first, cy + 1)]
+    out = rows.groupBy(*keys).agg(*aggs)
+    return out.select(*keys, *[F.when(F.col(f"_{y}") != 0, F.col(f"_{y}")).alias(f"{prefix}{y}")
+                               for y in range(first, cy + 1)])
+
+
+def in_scope(df: DataFrame, allow: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Keep rows whose columns are in their allow-lists, compared case-insensitively."""
+    cond = F.lit(True)
+    for column, values in allow.items():
+        cond = cond & F.upper(F.col(column)).isin(*[v.upper() for v in values])
+    return df.filter(cond)
+
+
+def group_total(df: DataFrame, keys: Sequence[str], measure: str, name: str) -> DataFrame:
+    """Attach the total of ``measure`` over ``keys`` to every row.
+
+    Aggregated (map-side partials) and joined back, rather than a window,
+    so a large group is never sorted inside one task.
+    """
+    totals = df.groupBy(*keys).agg(F.sum(measure).alias(name))
+    return df.join(totals, list(keys), "left")

@@ -129,3 +129,40 @@ select source_database, journal_number,
 from journal_lines group by all
 having debit <> credit or unknown_lines > 0
 """
+
+
+# Raw headers of the period-balance export: brought-forward debit and credit,
+# then debits and credits of periods 1 to 13, and the ledger year.
+FORWARD_DEBIT, FORWARD_CREDIT = "Debit-Fwd", "Credit-Fwd"
+PERIOD_DEBIT, PERIOD_CREDIT = "Debits@{}", "Credits@{}"
+LEDGER_YEAR = "GL-Year"
+
+
+def net_period_balances(raw: DataFrame, first_year: int = 2022) -> DataFrame:
+    """Net (debit minus credit, missing as 0) opening and period 1-13 balances per account."""
+    def net(debit, credit):
+        return (F.coalesce(F.col(f"`{debit}`").try_cast("decimal(18,2)"), F.lit(0))
+                - F.coalesce(F.col(f"`{credit}`").try_cast("decimal(18,2)"), F.lit(0)))
+    year = F.col(f"`{LEDGER_YEAR}`").try_cast("int")
+    return (raw.filter(year >= first_year)
+            .select("source_database", F.col("`System-ID`").alias("system_id"),
+                    F.col("`GL-Acct-Ptr`").alias("gl_acct_ptr"), year.alias("fiscal_year"),
+                    net(FORWARD_DEBIT, FORWARD_CREDIT).alias("per_0"),
+                    *[net(PERIOD_DEBIT.format(i), PERIOD_CREDIT.format(i)).alias(f"per_{i}") for i in range(1, 14)]))
+
+
+def map_accounts(lines: DataFrame, account_map: DataFrame, cost_centres: DataFrame,
+                 prefix_len: int = 2) -> DataFrame:
+    """Local account to group account and cost centre.
+
+    ``account_map`` holds (source_database, account, group_account) and
+    ``cost_centres`` (source_database, account, cost_center).  A line whose
+    account has no cost centre falls back on its group account's prefix.
+    Both maps are de-duplicated per key first, so a lookup never multiplies
+    ledger lines.
+    """
+    acc = account_map.groupBy("source_database", "account").agg(F.min("group_account").alias("group_account"))
+    cc = cost_centres.groupBy("source_database", "account").agg(F.min("cost_center").alias("_cc"))
+    out = lines.join(acc, ["source_database", "account"], "left").join(cc, ["source_database", "account"], "left")
+    return (out.withColumn("cost_center", F.coalesce(F.col("_cc"), F.substring("group_account", 1, prefix_len)))
+            .drop("_cc"))
