@@ -19,8 +19,9 @@ from ledgerloom.functions.text import (clean_text, parse_bool_lenient, parse_boo
 
 @dataclass(frozen=True)
 class Field:
-    """One staging column: ``kind`` is keep, text, text_none, decimal, date, timestamp,
-    timestamp_strict, bool or bool_words; ``arg`` is the precision and scale or the format."""
+    """One staging column: ``kind`` is keep, text, text_none, decimal, date, day (date of a
+    timestamp text), timestamp, timestamp_strict, bool or bool_words; ``arg`` is the
+    precision and scale or the format."""
     name: str
     source: str | None = None
     kind: str = "text"
@@ -28,7 +29,7 @@ class Field:
 
 
 def _typed(f: Field) -> Column:
-    src = f.source or f.name
+    src = f"`{f.source or f.name}`"
     if f.kind == "keep":
         return F.col(src)
     if f.kind == "text":
@@ -42,6 +43,8 @@ def _typed(f: Field) -> Column:
         return F.try_to_date(F.trim(F.col(src)), f.arg)
     if f.kind == "timestamp":
         return parse_time_lenient(src, f.arg)
+    if f.kind == "day":
+        return parse_time_lenient(src, f.arg).cast("date")
     if f.kind == "timestamp_strict":
         return parse_time_strict(src, f.arg)
     if f.kind == "bool":

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.conform import Field
 from ledgerloom.functions.fx import SOURCE_CURRENCY, latest_rates, map_values
 from ledgerloom.functions.periods import DEFAULT_AS_OF, as_date
 
@@ -13,6 +14,26 @@ from ledgerloom.functions.periods import DEFAULT_AS_OF, as_date
 AP_BUCKETS = ((31, "Due > 30 D"), (0, "Due 0 to 30 D"), (-30, "PD 1 to 30 D"), (-60, "PD 31 to 60 D"),
               (-90, "PD 61 to 90 D"), (None, "PD > 90 D"))
 DEBIT_TYPES = ("DM",)
+
+# Timestamps in the ERP exports carry a seven-digit fraction.
+ERP_TIMESTAMP = "yyyy-MM-dd HH:mm:ss.SSSSSSS"
+
+# Staging spec of the supplier voucher export (raw headers on the right).
+VOUCHER_SPEC = (
+    Field("source_database", kind="keep"),
+    Field("voucher_type", "Voucher-Type"),
+    Field("supplier_key", "Supplier-Key", "decimal", (18, 0)),
+    Field("due_date", "Due-Date", "day", ERP_TIMESTAMP),
+    Field("amount", "Amount", "decimal", (38, 2)),
+    Field("open_amount", "Open-Amount", "decimal", (38, 2)),
+    Field("ap_gl_acct_ptr", "AP-GL-Acct-Ptr"),
+    Field("entered_currency", "Entered-Currency"),
+    Field("ent_currency_conversion_rate", "Ent-Currency-Conversion-Rate", "decimal", (18, 8)),
+    Field("posting_year", "Posting-Year", "decimal", (18, 0)),
+    Field("inv_status", "Inv-Status"),
+    Field("closed", "Closed", "bool"),
+    Field("year_period", "Year-Period"),
+)
 VOID_STATUSES = ("V",)
 
 

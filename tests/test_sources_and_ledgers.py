@@ -133,3 +133,27 @@ def test_price_book_and_team_focus(spark):
     teams = spark.createDataFrame([(' "Acme"\t', "East ", "Core"), ("acme", "east", "core"), ("acme", "west", "x")],
                                   "customer_group string, team string, focus string")
     assert pricing.team_focus(teams).count() == 2
+
+
+def test_voucher_export_reaches_the_payables_table(spark, tmp_path):
+    from ledgerloom.functions.conform import conform
+    root = str(tmp_path)
+    header = ["Voucher-Type", "Supplier-Key", "Due-Date", "Amount", "Open-Amount", "AP-GL-Acct-Ptr",
+              "Entered-Currency", "Ent-Currency-Conversion-Rate", "Posting-Year", "Inv-Status", "Closed",
+              "Year-Period"]
+    # Made-up voucher lines; the second source's export lacks two columns.
+    _write(f"{root}/north/APINVHDR/2026/12/31/06/APINVHDR_20261231_060000.csv",
+           [header, ["IN", "7", "2027-01-20 00:00:00.0000000", "100.00", "80.00", "1", "USD", "1.00000000", "2026",
+                     "O", "FALSE", "202612"]], SEP)
+    _write(f"{root}/south/APINVHDR/2026/12/31/06/APINVHDR_20261231_060000.csv",
+           [[h for h in header if h not in ("Inv-Status", "Year-Period")],
+            ["DM", "8", "2026-12-10 00:00:00.0000000", "10.00", "10.00", "1", "EUR", "1.00000000", "2026",
+             "false"]], SEP)
+    raw = csv_exports.latest_snapshot(spark, root, ["north", "south"], "APINVHDR")
+    staged = conform(raw, payables.VOUCHER_SPEC)
+    assert staged.filter("source_database = 'SOUTH'").first()["inv_status"] is None
+    rates = spark.createDataFrame([], "rate_set string, source_currency string, destination_currency string,"
+                                      " period int, time_period string, rate double")
+    items = {r["source_database"]: r for r in payables.open_payables(staged, rates).collect()}
+    assert items["NORTH"]["open_group"] == "Due > 30 D" and float(items["NORTH"]["open_local"]) == 80.0
+    assert float(items["SOUTH"]["open_local"]) == -10.0 and items["SOUTH"]["open_group"] == "PD 1 to 30 D"
