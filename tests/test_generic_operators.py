@@ -93,3 +93,15 @@ def test_schema_drift_and_lookup(spark, tmp_path):
     units = read_lookup(spark, str(path), T.StructType([T.StructField("weight", T.StringType()),
                                                         T.StructField("conversion", T.DoubleType())]))
     assert sorted(tuple(r) for r in units.collect()) == [("K", 1.0), ("lb", 2.2046)]
+
+
+def test_fiscal_period_by_source(spark):
+    from ledgerloom.functions.periods import fiscal_period
+    cal = spark.createDataFrame([(dt.date(2026, 1, 27), dt.date(2026, 2, 23), 2),
+                                 (dt.date(2026, 2, 24), dt.date(2026, 3, 31), 3)],
+                                "period_begin_date date, period_end_date date, month_number int")
+    df = spark.createDataFrame([("NORTHMILL", dt.date(2026, 2, 25)), ("EASTGATE", dt.date(2026, 2, 25)),
+                                ("NORTHMILL", dt.date(2026, 6, 1))], "source_database string, d date")
+    got = sorted((r["source_database"], r["d"].month, r["year_period"])
+                 for r in fiscal_period(df, "d", cal, ["NORTHMILL"]).collect())
+    assert got == [("EASTGATE", 2, "202602"), ("NORTHMILL", 2, "202603"), ("NORTHMILL", 6, "202606")]
