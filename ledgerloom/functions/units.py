@@ -43,12 +43,23 @@ def _dbl(c: str | Column) -> Column:
     return col(c).cast("double")
 
 
+def _names(*args) -> bool:
+    return all(isinstance(a, str) for a in args)
+
+
 def sales_kg(qty, unit, pack_measure, pack_unit, factors=UNIT_FACTORS) -> Column:
     """Kg of a sales or order quantity.
 
     Each-units (E, blank or NULL) weigh ``pack_measure`` in ``pack_unit`` per
     pack; other units divide by their own factor.  An unknown unit gives NULL.
     """
+    if _names(qty, unit, pack_measure, pack_unit):
+        u = f"upper(trim(`{unit}`))"
+        return F.expr(
+            f"CASE WHEN {u} IS NULL OR {u} IN ('', 'E') "
+            f"THEN try_divide(CAST(`{qty}` AS DOUBLE) * CAST(`{pack_measure}` AS DOUBLE), "
+            f"{_factor_case(f'`{pack_unit}`', factors)}) "
+            f"ELSE try_divide(CAST(`{qty}` AS DOUBLE), {_factor_case(f'`{unit}`', factors)}) END")
     u = upper_trim(unit)
     each = u.isNull() | (u == "") | (u == "E")
     return (F.when(each, F.try_divide(_dbl(qty) * _dbl(pack_measure), unit_factor(pack_unit, factors)))
@@ -72,6 +83,12 @@ def stock_kg(qty, unit, pack_measure, pack_unit, factors=UNIT_FACTORS) -> Column
 
 def price_per_kg(price, price_unit, pack_measure, pack_unit, factors=UNIT_FACTORS) -> Column:
     """Price per kg: per-pack prices spread over the pack's weight."""
+    if _names(price, price_unit, pack_measure, pack_unit):
+        return F.expr(
+            f"CASE WHEN upper(trim(`{price_unit}`)) = 'E' "
+            f"THEN try_divide(CAST(`{price}` AS DOUBLE), CAST(`{pack_measure}` AS DOUBLE)) * "
+            f"{_factor_case(f'`{pack_unit}`', factors)} "
+            f"ELSE CAST(`{price}` AS DOUBLE) * {_factor_case(f'`{price_unit}`', factors)} END")
     u = upper_trim(price_unit)
     return (F.when(u == "E", F.try_divide(_dbl(price), _dbl(pack_measure)) * unit_factor(pack_unit, factors))
             .otherwise(_dbl(price) * unit_factor(price_unit, factors)))

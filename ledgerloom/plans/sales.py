@@ -46,27 +46,26 @@ def _customer_country(customers: DataFrame) -> DataFrame:
             .agg(F.min_by("country", F.struct("cust_name", "country")).alias("cust_country")))
 
 
-def _invoice_usd(local: Column, policy: Mapping[str, tuple[str, str | None]]) -> Column:
-    src = F.col("source_database")
-    cur = upper_trim("invoice_currency")
-    own = F.col("invoice_rate").cast("double")
-    monthly = F.col("_month_rate")
-    out = None
+def _invoice_usd(local: str, policy: Mapping[str, tuple[str, str | None]]) -> Column:
+    """USD amount of the local amount column ``local`` under the per-source invoice policy."""
+    cur = "upper(trim(invoice_currency))"
+    own = "CAST(invoice_rate AS DOUBLE)"
+    cases = []
     for source, (rule, ccy) in policy.items():
         if rule == "own_multiply":
-            val = local * own
+            val = f"{local} * {own}"
         elif rule == "own_divide":
-            val = F.try_divide(local, own)
+            val = f"try_divide({local}, {own})"
         elif rule == "monthly_unless_usd":
-            val = F.when(F.coalesce(cur == "USD", F.lit(False)), local).otherwise(F.try_divide(local, monthly))
+            val = f"CASE WHEN coalesce({cur} = 'USD', false) THEN {local} ELSE try_divide({local}, _month_rate) END"
         elif rule == "monthly_if_local":
-            val = F.when(F.coalesce(cur == ccy, F.lit(False)), F.try_divide(local, monthly)).otherwise(local)
+            val = f"CASE WHEN coalesce({cur} = '{ccy}', false) THEN try_divide({local}, _month_rate) ELSE {local} END"
         elif rule == "one":
             val = local
         else:
             raise ValueError(f"unknown invoice FX rule {rule!r}")
-        out = F.when(src == source, val) if out is None else out.when(src == source, val)
-    return out.otherwise(local)
+        cases.append(f"WHEN source_database = '{source}' THEN {val}")
+    return F.expr(f"CASE {' '.join(cases)} ELSE {local} END")
 
 
 def _invoice_rate_currency(policy) -> Column:
@@ -101,8 +100,8 @@ def invoice_fact(invoices: DataFrame, products: DataFrame, customers: DataFrame,
               .withColumn("revenue_local", F.col("_kg") * F.col("price_per_kg"))
               .withColumn("cogs_local", F.col("cogs").cast("double")))
     return (valued
-            .withColumn("revenue_usd", _invoice_usd(F.col("revenue_local"), fx_policy))
-            .withColumn("cogs_usd", _invoice_usd(F.col("cogs_local"), fx_policy))
+            .withColumn("revenue_usd", _invoice_usd("revenue_local", fx_policy))
+            .withColumn("cogs_usd", _invoice_usd("cogs_local", fx_policy))
             .withColumn("country", F.col("shipto_country")))
 
 
