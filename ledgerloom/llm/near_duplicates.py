@@ -14,11 +14,13 @@ Large groups of variants would yield a quadratic number of candidate pairs, so
 pairs are made only where they can change the outcome:
 
 1. Documents with equal sets become one class before any table key is made.
-2. A class whose shingles are to a large part found in no other candidate cannot
-   reach the threshold with any of them and leaves.
-3. Each table bucket compares its members with one hub.
+2. Shingles that at most three candidates hold are rare.  Classes that share rare
+   ones are compared if those and their common shingles could reach the threshold.
+   What is left are pairs that share common shingles only.
+3. Of the classes with enough common shingles for that, each table bucket
+   compares its members with one hub.
 4. Members that this left in other components than the rest of their bucket
-   are compared with the bucket's remaining members, all of them.
+   are compared with all of the bucket's members that their common shingles allow.
 
 Every comparison is made on the full sets.
 """
@@ -93,7 +95,7 @@ def _links(classes: DataFrame, docs: DataFrame, words: int, percent: int, collec
     """Links (u, v) between classes that connect every component of similar classes."""
     tables = [F.xxhash64(F.lit(t), F.col("keys")[i], F.col("keys")[j])
               for t, (i, j) in enumerate(combinations(range(collections), 2))]
-    keyed = classes.select("node", F.explode(F.array(*tables)).alias("bucket"))
+    keyed = classes.select("node", F.posexplode(F.array(*tables)).alias("table", "bucket"))
     shared = keyed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("bucket")
     members = splittable_join(keyed, shared, "bucket", "left_semi").checkpoint()
 
@@ -104,33 +106,47 @@ def _links(classes: DataFrame, docs: DataFrame, words: int, percent: int, collec
             .join(active.select("node", "set_a", "set_b"), "node")
             .filter("set_a = found_a and set_b = found_b").select("node", "shingles").checkpoint())
 
-    alone = (sets.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
-             .agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("node")).filter("n = 1")
-             .groupBy("node").agg(F.count(F.lit(1)).alias("alone")))
-    sizes = (sets.select("node", F.size("shingles").alias("size")).join(alone, "node", "left")
-             .withColumn("common", F.col("size") - F.coalesce("alone", F.lit(0)))
-             .filter(F.lit(100) * F.col("common") >= F.lit(percent) * F.col("size"))
-             .select("node", "size", "common").distinct())
+    # Up to three holders of a shingle follow from the least, the greatest and the sum.
+    least, most = F.min("node"), F.max("node")
+    holders = F.when(F.count(F.lit(1)) == 3, F.array(least, F.sum("node") - least - most, most)).otherwise(F.array(least, most))
+    rare = (sets.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
+            .agg(F.count(F.lit(1)).alias("n"), F.array_distinct(holders).alias("holders")).filter("n <= 3"))
+    together = (rare.select(F.explode("holders").alias("u"), "holders").select("u", F.explode("holders").alias("v"))
+                .filter("u >= v").groupBy("u", "v").agg(F.count(F.lit(1)).alias("rare")).checkpoint())
+    sizes = (sets.select("node", F.size("shingles").alias("size")).distinct()
+             .join(together.filter("u = v").select(F.col("u").alias("node"), "rare"), "node", "left")
+             .select("node", "size", (F.col("size") - F.coalesce("rare", F.lit(0))).alias("common")).checkpoint())
+    ends = [sizes.select(*[F.col(c).alias(f"{c}_{end}") for c in ("node", "size", "common")]) for end in "uv"]
+    few = (together.filter("u > v").join(ends[0], F.col("u") == F.col("node_u")).join(ends[1], F.col("v") == F.col("node_v"))
+           .filter(_reaches(F.col("rare") + F.least("common_u", "common_v"), F.col("size_u"), F.col("size_v"), percent))
+           .select("u", "v"))
+
+    sizes = sizes.filter(F.lit(100) * F.col("common") >= F.lit(percent) * F.col("size"))
     members = splittable_join(members, sizes, "node").checkpoint()
 
     hubs = members.groupBy("bucket").agg(F.min_by("node", F.struct(-F.col("common") / F.col("size"), "node")).alias("hub"))
     spokes = (splittable_join(members, hubs, "bucket").filter("node != hub")
               .select(F.greatest("node", "hub").alias("u"), F.least("node", "hub").alias("v")).distinct())
-    links = _verified(spokes, sets, percent).checkpoint()
+    links = _verified(spokes.unionByName(few).distinct(), sets, percent).checkpoint()
 
     placed = _labelled(members, connected_components(links)).checkpoint()
     by_component = placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
     largest = (by_component.groupBy("bucket")
                .agg(F.count(F.lit(1)).alias("components"), F.max_by("component", F.struct("n", "component")).alias("main"))
                .filter("components > 1").select("bucket", "main"))
-    split = splittable_join(placed, largest, "bucket").checkpoint()
+    split = (splittable_join(splittable_join(placed, largest, "bucket"), classes.select("node", "keys"), "node")
+             .checkpoint())
     a = split.filter("component != main").select(
-        "bucket", *[F.col(c).alias(c + "_a") for c in ("node", "component", "size", "common")])
+        "bucket", *[F.col(c).alias(c + "_a") for c in ("node", "component", "size", "common", "keys")])
     most = F.least("common", "common_a")
+    # Two classes may share many buckets.  Only the table of their first two equal keys gives the pair.
+    second = F.element_at(F.array(*[F.lit(j) for _, j in combinations(range(collections), 2)]), F.col("table") + 1)
+    equal = F.filter(F.arrays_zip(F.slice("keys", F.lit(1), second).alias("one"), F.slice("keys_a", F.lit(1), second)
+                                  .alias("other")), lambda k: k["one"] == k["other"])
     rest = (a.join(split, "bucket")
             .filter((F.col("component") != F.col("component_a"))
                     & ((F.col("component") == F.col("main")) | (F.col("node") < F.col("node_a")))
-                    & _reaches(most, F.col("size"), F.col("size_a"), percent))
+                    & _reaches(most, F.col("size"), F.col("size_a"), percent) & (F.size(equal) == 1))
             .select(F.greatest("node", "node_a").alias("u"), F.least("node", "node_a").alias("v")).distinct())
     return links.unionByName(_verified(rest, sets, percent))
 
