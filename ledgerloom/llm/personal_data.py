@@ -108,16 +108,21 @@ def disclosing_terms(found: DataFrame, min_contexts: int = MIN_CONTEXTS,
              .groupBy("entity", "term").agg(F.count(F.lit(1)).alias("contexts"))
              .filter(F.col("contexts") >= min_contexts).select("entity", "term").checkpoint())
     held = near.select("doc_id", "entity").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("entity_docs"))
-    both = (near.select("doc_id", "entity", F.explode("terms").alias("term")).distinct()
-            .join(pairs, ["entity", "term"]).groupBy("entity", "term").agg(F.count(F.lit(1)).alias("both_docs")))
-    wanted = bounded_broadcast(pairs.select("term").distinct(), BROADCAST_TERMS)
+    words = near.select("doc_id", "entity", F.explode("terms").alias("term"))
+    both = (words.distinct().join(pairs, ["entity", "term"]).groupBy("entity", "term")
+            .agg(F.count(F.lit(1)).alias("both_docs")).join(held, "entity"))
+    documents = float(max(found.count(), 2))
+
+    def disclosure(term_docs: str) -> Column:
+        return 1 - F.log(F.col("both_docs") / F.col(term_docs)) / F.log(F.col("entity_docs") / documents * F.lit(1 - 1e-9))
+
+    # A term is in no fewer documents than it is near entities, so most drop out before the corpus is searched for them.
+    beside = words.select("doc_id", "term").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("near_docs"))
+    likely = both.join(beside, "term").filter(disclosure("near_docs") >= min_disclosure).checkpoint()
+    wanted = bounded_broadcast(likely.select("term").distinct(), BROADCAST_TERMS)
     spread = (found.select(F.explode(_terms(F.col("text"))).alias("term")).join(wanted, "term")
               .groupBy("term").agg(F.count(F.lit(1)).alias("term_docs")))
-    documents = max(found.count(), 2)
-    disclosure = 1 - F.log(F.col("both_docs") / F.col("term_docs")) / F.log(
-        F.col("entity_docs") / F.lit(float(documents)) * F.lit(1 - 1e-9))
-    strong = (both.join(held, "entity").join(spread, "term").filter(disclosure >= min_disclosure)
-              .select("entity", "term"))
+    strong = likely.join(spread, "term").filter(disclosure("term_docs") >= min_disclosure).select("entity", "term")
     return (near.select("doc_id", "entity").distinct().join(strong, "entity").groupBy("doc_id")
             .agg(F.sort_array(F.collect_set("term")).alias("terms")).checkpoint())
 
