@@ -20,16 +20,17 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return df
 
 
-def splittable_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Equi-join on ``key`` whose hot keys adaptive execution can split.
+def splittable_join(left: DataFrame, right: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` whose hot keys adaptive execution can split.
 
     Spark splits a skewed join only when both sides come straight from a
     shuffle made for it.  A side grouped or de-duplicated on the join key
-    keeps its own partitioning and so blocks the split.  A second key,
-    derived from the first, makes Spark shuffle that side for the join.
+    keeps its own partitioning and so blocks the split.  One more key,
+    derived from the others, makes Spark shuffle that side for the join.
     """
-    spread = "_spread_" + key
-    return (left.withColumn(spread, F.hash(key)).join(right.withColumn(spread, F.hash(key)), [key, spread], how)
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    spread = "_spread_" + keys[0]
+    return (left.withColumn(spread, F.hash(*keys)).join(right.withColumn(spread, F.hash(*keys)), [*keys, spread], how)
             .drop(spread))
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.periods import DEFAULT_AS_OF, as_date
 from ledgerloom.functions.text import norm_code
 from ledgerloom.operators.ordering import number_rows, number_small
+from ledgerloom.operators.joins import splittable_join
 from ledgerloom.plans.dimensions import customer_dimension, customer_records, product_records
 from ledgerloom.plans.sales import actuals
 from ledgerloom.sources.tables import ErpTables
@@ -73,7 +74,7 @@ def backlog(invoices, orders, products, customers, rates, budget, as_of=DEFAULT_
     cust = customer_records(customers).select("cust_key", F.col("cust_code").alias("_cust_code"))
     act = (actuals(invoices, orders, products, customers, rates, as_of)
            .filter(F.year("period_date").isin(cy, py))
-           .join(cust, ["cust_key"], "left")
+           .transform(lambda rows: splittable_join(rows, cust, "cust_key", "left"))
            .select("source_database",
                    F.concat(F.col("source_database"), F.lit("-"), norm_code("_cust_code")).alias("customer_id"),
                    F.concat(F.col("source_database"), F.lit("-"), norm_code("product_code")).alias("product_id"),

@@ -16,6 +16,7 @@ from ledgerloom.functions.periods import cube_period_key
 from ledgerloom.functions.text import clean_text, parse_time_strict
 from ledgerloom.operators.hierarchy import flatten_hierarchy
 from ledgerloom.operators.joins import bounded_broadcast
+from ledgerloom.session import new_folder
 from ledgerloom.sources.tables import ErpTables
 
 ACCOUNT_LEVELS = 14
@@ -45,13 +46,19 @@ def conform_cube_facts(facts: DataFrame) -> DataFrame:
 
 
 def load_cube_facts(facts: DataFrame, target: str | None = None) -> DataFrame:
-    """Stage the accumulated fact files; fails, writing nothing, on empty input."""
+    """Stage the accumulated fact files; fails, writing nothing, on empty input.
+
+    With a new folder ``target``, the table is written to ``target/facts`` and its
+    row counts by source file to ``target/counts``.
+    """
     if facts.isEmpty():
         raise EmptyLoad("no cube fact file arrived")
     staged = conform_cube_facts(facts)
     if target:
-        staged.write.mode("overwrite").parquet(target)
-        return staged.sparkSession.read.parquet(target)
+        staged.write.parquet(f"{target}/facts")
+        written = staged.sparkSession.read.parquet(f"{target}/facts")
+        fact_counts_by_file(written).write.parquet(f"{target}/counts")
+        return written
     return staged
 
 
@@ -266,7 +273,8 @@ def _usd(t: ErpTables) -> DataFrame:
 
 
 def load_cube_facts_job(spark: SparkSession, root: str) -> DataFrame:
-    return load_cube_facts(ErpTables(spark, root).cube_facts)
+    """Write the staged fact table to a new folder below the work folder and return it."""
+    return load_cube_facts(ErpTables(spark, root).cube_facts, new_folder(spark, "load_cube_facts"))
 
 
 def latest_cube_members_job(spark: SparkSession, root: str) -> DataFrame:

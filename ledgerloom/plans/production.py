@@ -11,7 +11,8 @@ from ledgerloom.functions.periods import DEFAULT_AS_OF, as_date, shift_months, y
 from ledgerloom.functions.rules import signed_ledger_amount
 from ledgerloom.functions.text import upper_trim
 from ledgerloom.functions.units import UNIT_FACTORS, dry_kg, stock_kg
-from ledgerloom.operators.ordering import number_small
+from ledgerloom.operators.joins import splittable_join
+from ledgerloom.operators.ordering import number_rows
 from ledgerloom.plans.dimensions import product_records
 from ledgerloom.plans.ledger import general_ledger
 from ledgerloom.sources.tables import ErpTables
@@ -39,7 +40,7 @@ def production_opex(ledger: DataFrame, as_of=DEFAULT_AS_OF, process_accounts=PRO
     y, m = as_of.year, as_of.month
     q = (m - 1) // 3 + 1
     q_months = [3 * (q - 1) + i for i in (1, 2, 3)]
-    seg = F.split(F.col("account"), "-").getItem(2)
+    seg = F.get(F.split(F.col("account"), "-"), F.lit(2))
     rows = (ledger.withColumn("_seg", seg)
             .withColumn("process", _match(F.col("_seg"), process_accounts, 1))
             .withColumn("category", _match(F.col("_seg"), process_accounts, 2))
@@ -80,7 +81,7 @@ def production_volume_cost(moves: DataFrame, lines: DataFrame, products: DataFra
                        & (F.col("year_period") <= hi))
     prods = product_records(products.select("source_database", "product_key", "packaging_code", "dry_pct",
                                             "pack_measure", "pack_unit"))
-    rec = rec.join(prods, ["source_database", "product_key", "packaging_code"], "left")
+    rec = splittable_join(rec, prods, ["source_database", "product_key", "packaging_code"], "left")
     keys = rec.select("source_database", "journal_number").distinct()
     var = journal_variances(lines.join(keys, ["source_database", "journal_number"], "left_semi"))
     rec = (rec.join(var, ["source_database", "journal_number"], "left")
@@ -121,8 +122,7 @@ def production_cost_report(opex: DataFrame, process: str | None = None) -> DataF
              (F.col("level") == "category").cast("int"), F.col("_type_ytd").desc_nulls_last(),
              F.col("type").asc_nulls_last(), (F.col("level") == "account").cast("int"),
              F.col("ytd_cy").desc_nulls_last(), F.col("account").asc_nulls_last()]
-    # Bounded by the production accounts of the chart of accounts.
-    out = number_small(out, order)
+    out = number_rows(out, order)
     return out.select("level", "category", "type", "account", *measures, "row_order")
 
 

@@ -2,19 +2,20 @@
 
 Each step overwrites its output table in full, so a rerun over the same
 input rewrites identical tables, and a run restarted from any step (or
-from the start) ends in the same state.  Facts are computed once per run:
-report steps read the tables written before them.  The result lists each
+from the start) ends in the same state.  Most report steps read the tables written
+before them; the sales tables value the order and invoice lines anew.  The result lists each
 table written with its row count.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.functions.periods import DEFAULT_AS_OF
+from ledgerloom.functions.periods import DEFAULT_AS_OF, DEFAULT_AS_OF_TS, as_date
 from ledgerloom.plans import (budget, cube, dimensions, inventory, ledger, order_reports, production,
                               receivables, sales)
 from ledgerloom.session import work_dir
@@ -52,11 +53,13 @@ def _raw(fn, **kw):
 
 
 def daily_steps(as_of=DEFAULT_AS_OF) -> list[Step]:
+    noon = dt.datetime.combine(as_date(as_of), DEFAULT_AS_OF_TS.time())
+
     def t(spark, root):
         return ErpTables(spark, root)
 
     return [
-        ("load_receivable_snapshot", _raw(receivables.load_receivable_snapshot_job)),
+        ("load_receivable_snapshot", lambda s, r, w: receivables.load_receivable_snapshot(t(s, r).receivable_export)),
         ("conform_receivables", lambda s, r, w: receivables.conform_receivables(w("load_receivable_snapshot"))),
         ("receivable_load_audit", lambda s, r, w: receivables.receivable_load_audit(w("load_receivable_snapshot"))),
         ("receivable_schema_drift",
@@ -71,8 +74,8 @@ def daily_steps(as_of=DEFAULT_AS_OF) -> list[Step]:
         ("sales_and_orders", _raw(sales.sales_and_orders_job, as_of=as_of)),
         ("constant_currency_sales", _raw(sales.constant_currency_sales_job)),
         ("invoice_fx_gaps", _raw(sales.invoice_fx_gaps_job)),
-        ("new_orders_24h", _raw(sales.new_orders_24h_job)),
-        ("order_audit_7d", _raw(sales.order_audit_7d_job)),
+        ("new_orders_24h", _raw(sales.new_orders_24h_job, as_of_ts=noon)),
+        ("order_audit_7d", _raw(sales.order_audit_7d_job, as_of_ts=noon)),
         ("rolling_sales_kpis", _raw(sales.rolling_sales_kpis_job, as_of=as_of)),
         ("group_kpis", _raw(sales.group_kpis_job, as_of=as_of)),
         ("customer_product_kpis", _raw(sales.customer_product_kpis_job, as_of=as_of)),
@@ -115,7 +118,7 @@ def _rates(spark: SparkSession, root: str) -> DataFrame:
 
 
 CUBE_STEPS: list[Step] = [
-    ("load_cube_facts", _raw(cube.load_cube_facts_job)),
+    ("load_cube_facts", lambda s, r, w: cube.load_cube_facts(ErpTables(s, r).cube_facts)),
     ("latest_cube_members", _raw(cube.latest_cube_members_job)),
     ("account_hierarchy", lambda s, r, w: cube.flatten_hierarchy_of(w("latest_cube_members"), "Account")),
     ("entity_hierarchy", lambda s, r, w: cube.flatten_hierarchy_of(w("latest_cube_members"), "Entity")),

@@ -20,6 +20,7 @@ from ledgerloom.functions.periods import (DEFAULT_AS_OF, DEFAULT_AS_OF_TS, as_da
                                           snap_to_period)
 from ledgerloom.functions.text import parse_packed_time, upper_trim
 from ledgerloom.functions.units import UNIT_FACTORS, price_per_kg, sales_kg, unit_factor
+from ledgerloom.operators.joins import splittable_join
 from ledgerloom.plans.dimensions import customer_dimension, customer_records, product_records
 from ledgerloom.sources.tables import ErpTables
 
@@ -81,7 +82,7 @@ def invoice_fact(invoices: DataFrame, products: DataFrame, customers: DataFrame,
                  fx_policy=INVOICE_FX, factors=UNIT_FACTORS) -> DataFrame:
     """Valid invoice lines valued in kg, local currency and USD (all columns kept)."""
     lines = invoices.filter((F.col("cancelled") == F.lit(False)) & (F.col("year_period") >= "200801"))
-    joined = (lines.join(_products(products), ["source_database", "product_key", "packaging_code"])
+    joined = (splittable_join(lines, _products(products), ["source_database", "product_key", "packaging_code"])
               .join(_customer_keys(customers), ["cust_key"], "left_semi"))
     rate = monthly_rates(rates, "erp_average").select(
         F.col("currency").alias("_rate_ccy"), F.col("period").alias("_rate_period"),
@@ -156,8 +157,8 @@ def order_fact(orders: DataFrame, products: DataFrame, customers: DataFrame, rat
     if open_only:
         cond = cond & upper_trim("order_status").isin("O", "P") & (F.year("order_date") > 2007)
     lines = orders.filter(cond)
-    joined = (lines.join(_products(products), ["source_database", "product_key", "packaging_code"])
-              .join(_customer_country(customers), ["cust_key"]))
+    joined = splittable_join(lines, _products(products), ["source_database", "product_key", "packaging_code"])
+    joined = splittable_join(joined, _customer_country(customers), "cust_key")
     latest = latest_rates(rates, "erp_average").select(
         F.col("currency").alias("_rate_ccy"), F.col("rate").alias("_latest_rate"))
     joined = joined.withColumn("_rate_ccy_key", _order_rate_currency(fx_policy))
@@ -452,7 +453,8 @@ def kpi_windows(as_of: dt.date) -> dict[str, tuple[dt.date, dt.date]]:
     }
 
 
-KPI_COMPARISONS = {"l12m_vs_py": ("l12m", "l12m_ya"), "l365_vs_py": ("l365", "l365_ya")}
+# The rolling windows are compared with the whole previous calendar year.
+KPI_COMPARISONS = {"l12m_vs_py": ("l12m", "py1"), "l365_vs_py": ("l365", "py1")}
 
 
 def _kpis(rows: DataFrame, keys: Sequence[str], as_of: dt.date) -> DataFrame:
@@ -502,7 +504,7 @@ def _kpis(rows: DataFrame, keys: Sequence[str], as_of: dt.date) -> DataFrame:
 def _kpi_rows(invoices, orders, products, customers, rates, as_of) -> DataFrame:
     rows = actuals(invoices, orders, products, customers, rates, as_date(as_of))
     dim = customer_dimension(customers).select("cust_key", "group_name", "division", "sales_agent")
-    return (rows.join(dim, ["cust_key"], "left")
+    return (splittable_join(rows, dim, "cust_key", "left")
             .withColumn("_period_date", F.col("period_date"))
             .withColumn("_doc_date", F.col("doc_date"))
             .withColumn("team", F.coalesce(F.col("division"), F.lit("Unassigned")))

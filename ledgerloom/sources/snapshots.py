@@ -48,18 +48,3 @@ def load_audit(df: DataFrame, by: str, distinct_of: str) -> DataFrame:
     v = F.trim(F.col(distinct_of))
     return df.groupBy(by).agg(F.count(F.lit(1)).alias("row_count"),
                               F.countDistinct(F.when(v != "", v)).alias("distinct_values"))
-
-
-def schema_drift(frames: dict[str, DataFrame]) -> DataFrame:
-    """Per source, the columns not common to all sources and the ones it lacks.
-
-    Compares the frames' schemas only (no data is read); the result has one
-    row per source and drifting column, so it is built on the driver.
-    """
-    spark = next(iter(frames.values())).sparkSession
-    cols = {src: set(df.columns) for src, df in frames.items()}
-    common = set.intersection(*cols.values())
-    union = set.union(*cols.values())
-    rows = [(src, c, "extra") for src, have in cols.items() for c in sorted(have - common)]
-    rows += [(src, c, "missing") for src, have in cols.items() for c in sorted(union - have)]
-    return spark.createDataFrame(rows, "source_database string, column_name string, kind string")

@@ -28,7 +28,9 @@ def cube_facts_stream_load(spark: SparkSession, source: str, target: str, checkp
     staged table.  Call it again when new files land.
     """
     schema = spark.read.parquet(source).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    # By default Spark skips files that are a week older than the newest one it has seen.
+    reader = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+              .option("maxFileAge", "36500d"))
     if base_path:
         reader = reader.option("basePath", base_path)
     stream = reader.parquet(source)

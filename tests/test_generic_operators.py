@@ -14,7 +14,6 @@ from ledgerloom.operators.aggregates import group_total, in_scope, year_trend
 from ledgerloom.operators.lookups import custom_field, range_lookup
 from ledgerloom.plans.ledger import map_accounts, net_period_balances
 from ledgerloom.sources.csv_exports import read_lookup
-from ledgerloom.sources.snapshots import schema_drift
 
 
 def test_conform_spec(spark):
@@ -83,11 +82,7 @@ def test_net_balances_and_account_map(spark):
     assert got == {"A1": "CC9", "A2": "52"}
 
 
-def test_schema_drift_and_lookup(spark, tmp_path):
-    a = spark.createDataFrame([(1, 2)], "x int, y int")
-    b = spark.createDataFrame([(1, 2)], "x int, z int")
-    got = sorted(tuple(r) for r in schema_drift({"A": a, "B": b}).collect())
-    assert got == [("A", "y", "extra"), ("A", "z", "missing"), ("B", "y", "missing"), ("B", "z", "extra")]
+def test_lookup(spark, tmp_path):
     path = tmp_path / "units.csv"
     path.write_text("﻿WEIGHT,CONVERSION\nK,1.0\nlb,2.2046\n", encoding="utf-8")
     units = read_lookup(spark, str(path), T.StructType([T.StructField("weight", T.StringType()),
