@@ -8,13 +8,14 @@ before any shuffle, and a hot customer never lands whole in one task.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.periods import DEFAULT_AS_OF, as_date
-from ledgerloom.functions.text import norm_code
+from ledgerloom.functions.periods import DEFAULT_AS_OF, as_date, month_start, shift_months
+from ledgerloom.functions.text import clean_text, norm_code
 from ledgerloom.operators.ordering import number_rows, number_small
 from ledgerloom.operators.joins import splittable_join
 from ledgerloom.plans.dimensions import customer_dimension, customer_records, product_records
@@ -63,27 +64,35 @@ def budget_orphans(budget: DataFrame, customers: DataFrame, products: DataFrame)
             .agg(F.count(F.lit(1)).alias("lines"), F.sum("_line_rev").cast("decimal(38,2)").alias("revenue_usd")))
 
 
-def backlog(invoices, orders, products, customers, rates, budget, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Actual sales plus open orders against budget and prior year.
-
-    One row per (source, customer_id, product_id) with actuals or budget in
-    the current or prior year; budget keys without sales are flagged.
-    """
-    as_of = as_date(as_of)
-    cy, py = as_of.year, as_of.year - 1
+def _dated_revenue(invoices, orders, products, customers, rates, budget, as_of: dt.date,
+                   actual_years: range, budget_years: range) -> DataFrame:
+    """Actual and budgeted revenue by date, under the backlog's customer and product ids."""
     cust = customer_records(customers).select("cust_key", F.col("cust_code").alias("_cust_code"))
     act = (actuals(invoices, orders, products, customers, rates, as_of)
-           .filter(F.year("period_date").isin(cy, py))
+           .filter(F.year("period_date").isin(*actual_years))
            .transform(lambda rows: splittable_join(rows, cust, "cust_key", "left"))
            .select("source_database",
                    F.concat(F.col("source_database"), F.lit("-"), norm_code("_cust_code")).alias("customer_id"),
                    F.concat(F.col("source_database"), F.lit("-"), norm_code("product_code")).alias("product_id"),
-                   F.year("period_date").alias("_year"), F.lit(True).alias("_actual"),
+                   F.col("period_date").alias("_date"), F.lit(True).alias("_actual"),
                    F.col("revenue_usd").alias("_rev")))
-    bud = (monthly_budget(budget).filter(F.year("month_date").isin(cy, py))
-           .select("source_database", "customer_id", "product_id", F.year("month_date").alias("_year"),
+    bud = (monthly_budget(budget).filter(F.year("month_date").isin(*budget_years))
+           .select("source_database", "customer_id", "product_id", F.col("month_date").alias("_date"),
                    F.lit(False).alias("_actual"), F.col("revenue_usd").cast("double").alias("_rev")))
-    both = act.unionByName(bud)
+    return act.unionByName(bud)
+
+
+def backlog(invoices, orders, products, customers, rates, budget, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Actual sales plus open orders against budget and prior year.
+
+    One row per (source, customer_id, product_id) with actuals or budget in
+    the current or prior year; budget keys without sales are flagged.
+    """
+    as_of = as_date(as_of)
+    cy, py = as_of.year, as_of.year - 1
+    years = range(py, cy + 1)
+    both = _dated_revenue(invoices, orders, products, customers, rates, budget, as_of, years, years) \
+        .withColumn("_year", F.year("_date"))
 
     def total(is_actual, year):
         return F.coalesce(F.sum(F.when((F.col("_actual") == F.lit(is_actual)) & (F.col("_year") == year),
@@ -108,6 +117,71 @@ def backlog(invoices, orders, products, customers, rates, budget, as_of=DEFAULT_
                       "budget_remaining", "budget_only", "has_customer", "has_product")
 
 
+PERIODS = ("month", "ytd", "qtr", "next_month", "year")
+TREND_COLUMNS = tuple(f"trend_{n}" for n in range(4, -1, -1))
+PERIOD_COLUMNS = tuple(f"{kind}_{name}" for kind in ("cy", "py", "bgt") for name in PERIODS)
+UNASSIGNED_LABEL = "NEW BUSINESS"
+
+
+def backlog_periods(invoices, orders, products, customers, rates, budget, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Actual, prior-year and budget sales per key for five periods, with a five-year trend.
+
+    The periods are ``as_of``'s month, its year to date in whole months, its
+    quarter, the month after it and its whole year.
+    """
+    as_of = as_date(as_of)
+    cy, m = as_of.year, as_of.month
+    following = shift_months(month_start(as_of), 1)
+    quarter = m - (m - 1) % 3
+    # First and last month of each period, as months since year 0.
+    spans = {"month": (cy * 12 + m, cy * 12 + m), "ytd": (cy * 12 + 1, cy * 12 + m),
+             "qtr": (cy * 12 + quarter, cy * 12 + quarter + 2),
+             "next_month": (following.year * 12 + following.month,) * 2, "year": (cy * 12 + 1, cy * 12 + 12)}
+    rows = _dated_revenue(invoices, orders, products, customers, rates, budget, as_of,
+                          range(cy - 4, following.year + 1), range(cy, following.year + 1)) \
+        .withColumn("_month", F.year("_date") * 12 + F.month("_date"))
+
+    def total(actual: bool, first: int, last: int):
+        chosen = (F.col("_actual") == F.lit(actual)) & F.col("_month").between(first, last)
+        return F.coalesce(F.sum(F.when(chosen, F.col("_rev"))), F.lit(0.0))
+
+    sums = [total(kind != "bgt", *(month - 12 * (kind == "py") for month in spans[name])).alias(f"{kind}_{name}")
+            for kind in ("cy", "py", "bgt") for name in PERIODS]
+    trend = [F.nullif(total(True, (cy - n) * 12 + 1, (cy - n) * 12 + 12), F.lit(0.0)).alias(f"trend_{n}")
+             for n in range(4, -1, -1)]
+    return rows.groupBy("source_database", "customer_id", "product_id").agg(*sums, *trend)
+
+
+def backlog_by_rep_and_division(periods: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Backlog periods by sales rep and by product division, furthest under budget first.
+
+    Keys without a rep or division count as new business, which follows the
+    named labels; each dimension ends with its total.
+    """
+    reps = (customer_dimension(customers).filter(F.col("customer_id").isNotNull()).groupBy("customer_id")
+            .agg(F.min_by("sales_agent", F.struct(F.isnull("cust_name"), "cust_name", "cust_key")).alias("_rep")))
+    code = F.concat(F.col("source_database"), F.lit("-"), norm_code("product_code"))
+    divisions = (products.withColumn("product_id", code).filter(F.col("product_id").isNotNull()).groupBy("product_id")
+                 .agg(F.min_by("product_division", F.struct(F.isnull("product_name"), "product_name", "product_key",
+                                                            "product_division")).alias("_division")))
+    rows = splittable_join(splittable_join(periods, reps, "customer_id", "left"), divisions, "product_id", "left")
+    labels = [F.struct(F.lit(name).alias("dimension"), F.coalesce(label, F.lit(UNASSIGNED_LABEL)).alias("label"))
+              for name, label in (("sales_rep", clean_text("_rep")), ("product_division", norm_code("_division")))]
+    measures = (*PERIOD_COLUMNS, *TREND_COLUMNS)
+    per_label = (rows.select(F.inline(F.array(*labels)), *measures).groupBy("dimension", "label")
+                 .agg(*[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in measures]))
+    out = (per_label.groupingSets([["dimension", "label"], ["dimension"]], "dimension", "label")
+           .agg(F.when(F.grouping("label") == 1, F.lit("total")).otherwise(F.lit("value")).alias("level"),
+                *[F.sum(c).alias(c) for c in PERIOD_COLUMNS],
+                *[F.nullif(F.sum(c), F.lit(0.0)).alias(c) for c in TREND_COLUMNS])
+           .withColumn("var_budget", F.col("cy_year") - F.col("bgt_year")))
+    # A few hundred reps and divisions at most.
+    place = Window.partitionBy("dimension").orderBy(F.col("level") == "total", F.col("label") == UNASSIGNED_LABEL,
+                                                    "var_budget", "label")
+    return out.select("dimension", "level", "label", *measures, "var_budget",
+                      F.row_number().over(place).cast("int").alias("row_order"))
+
+
 def backlog_summary(rows: DataFrame, order: str = "name") -> DataFrame:
     """Actual, budget and prior year with variances per source and a grand total."""
     sums = [F.sum("actual_cy").alias("actual_cy"), F.sum("actual_py").alias("actual_py"),
@@ -213,6 +287,17 @@ def budget_orphans_job(spark: SparkSession, root: str) -> DataFrame:
     return budget_orphans(t.budget_lines, t.customer_master, t.product_packages)
 
 
+def backlog_periods_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = ErpTables(spark, root)
+    return backlog_periods(t.invoice_lines, t.order_lines, t.product_packages, t.customer_master, t.rates,
+                           t.budget_lines, as_of)
+
+
+def backlog_by_rep_and_division_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = ErpTables(spark, root)
+    return backlog_by_rep_and_division(backlog_periods_job(spark, root, as_of), t.customer_master, t.product_packages)
+
+
 def sales_backlog_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return _backlog_rows(ErpTables(spark, root), as_of)
 

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.conform import Field
 from ledgerloom.functions.periods import DEFAULT_AS_OF, as_date, shift_months, year_period_key
 from ledgerloom.functions.text import clean_text
+from ledgerloom.operators.joins import splittable_join
 from ledgerloom.operators.ordering import number_rows
 from ledgerloom.plans.dimensions import customer_records
-
+from ledgerloom.sources.tables import ErpTables
 
 # Staging spec of the cash receipt export (raw headers on the right).
 RECEIPT_SPEC = (
@@ -28,8 +29,7 @@ RECEIPT_SPEC = (
 def discounts_taken(receipts: DataFrame, customers: DataFrame) -> DataFrame:
     """Receipts with a non-zero discount, the customer's default terms and the period."""
     cust = customer_records(customers).select("cust_key", "cust_name", clean_text("default_terms").alias("terms"))
-    return (receipts.filter(F.col("discount_amt") != 0)
-            .join(cust, ["cust_key"], "left")
+    return (splittable_join(receipts.filter(F.col("discount_amt") != 0), cust, "cust_key", "left")
             .select("source_database", "cust_key", "cust_name", "terms", "ref_num", "payment_date", "year_period",
                     "discount_amt"))
 
@@ -65,3 +65,16 @@ def discount_detail(discounts: DataFrame) -> DataFrame:
              F.col("year_period").desc_nulls_last(), F.col("cust_key").asc_nulls_last(),
              F.col("ref_num").asc_nulls_last()]
     return number_rows(rows, order)
+
+
+def discounts_taken_job(spark: SparkSession, root: str) -> DataFrame:
+    t = ErpTables(spark, root)
+    return discounts_taken(t.table("cash_receipts"), t.customer_master)
+
+
+def discount_matrix_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return discount_matrix(discounts_taken_job(spark, root), as_of)
+
+
+def discount_detail_job(spark: SparkSession, root: str) -> DataFrame:
+    return discount_detail(discounts_taken_job(spark, root))

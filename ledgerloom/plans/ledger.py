@@ -66,6 +66,31 @@ def general_ledger(lines: DataFrame, rates: DataFrame, as_of=DEFAULT_AS_OF, mont
     )
 
 
+def trial_balance(lines: DataFrame, fiscal_year: int = 2026, layout=ACCOUNT_LAYOUT) -> DataFrame:
+    """Opening balance, thirteen periods and closing balance per source and account.
+
+    The opening balance (``per_0``) carries balance-sheet lines of all earlier
+    years forward; income and expense start each year at zero.  An account
+    without lines in ``fiscal_year`` still has its row.
+    """
+    side = upper_trim("credit_debit")
+    zero = F.lit(0).cast("decimal(38,2)")
+    rows = (lines.filter((F.col("posting_year") <= fiscal_year) & F.col("posting_period").between(1, 13)
+                         & F.col("gl_acct").isNotNull() & ~F.col("gl_acct").contains("%"))
+            .withColumn("account", split_account("gl_acct", "source_database", layout))
+            .withColumn("_value", F.when(side == "DR", F.col("amount")).when(side == "CR", -F.col("amount"))))
+    this_year = F.col("posting_year") == fiscal_year
+    carried = ~this_year & F.col("account_type").isin(*SPOT_ACCOUNT_TYPES)
+
+    def total(rule: Column) -> Column:
+        return F.coalesce(F.sum(F.when(rule, F.col("_value"))), zero).cast("decimal(38,2)")
+
+    return rows.groupBy("source_database", "account").agg(
+        total(carried).alias("per_0"),
+        *[total(this_year & (F.col("posting_period") == p)).alias(f"per_{p}") for p in range(1, 14)],
+        total(carried | this_year).alias("closing"))
+
+
 def unbalanced_journals(lines: DataFrame) -> DataFrame:
     """Journals whose debits and credits differ, or with unreadable sides."""
     side = upper_trim("credit_debit")
@@ -85,6 +110,10 @@ def general_ledger_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> D
     return general_ledger(t.journal_lines, t.rates, as_of)
 
 
+def trial_balance_job(spark: SparkSession, root: str, fiscal_year: int = 2026) -> DataFrame:
+    return trial_balance(ErpTables(spark, root).journal_lines, fiscal_year)
+
+
 def unbalanced_journals_job(spark: SparkSession, root: str) -> DataFrame:
     return unbalanced_journals(ErpTables(spark, root).journal_lines)
 

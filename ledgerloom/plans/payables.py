@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.conform import Field
 from ledgerloom.functions.fx import SOURCE_CURRENCY, latest_rates, map_values
 from ledgerloom.functions.periods import DEFAULT_AS_OF, as_date
+from ledgerloom.sources.tables import ErpTables
 
 # Days to due (due date minus reporting date): (lower bound inclusive, label);
 # the first matching bucket wins.  Negative days are late.
@@ -34,7 +35,7 @@ VOUCHER_SPEC = (
     Field("closed", "Closed", "bool"),
     Field("year_period", "Year-Period"),
 )
-VOID_STATUSES = ("V",)
+VOID_STATUSES = ("V", "VOIDED")
 
 
 def _ap_bucket(days) -> F.Column:
@@ -51,8 +52,14 @@ def open_payables(vouchers: DataFrame, rates: DataFrame, as_of=DEFAULT_AS_OF,
     as_of = as_date(as_of)
     rows = vouchers.filter((F.col("open_amount") != 0) & (F.col("closed") == F.lit(False))
                            & ~F.coalesce(F.upper(F.trim("inv_status")).isin(*VOID_STATUSES), F.lit(False)))
-    sign = F.when(F.upper(F.trim("voucher_type")).isin(*DEBIT_TYPES), F.lit(-1)).otherwise(F.lit(1))
+    is_debit = F.upper(F.trim("voucher_type")).isin(*DEBIT_TYPES)
     rate = F.coalesce(F.col("ent_currency_conversion_rate"), F.lit(1))
+
+    def local(amount: str) -> Column:
+        # The sign comes last: one more factor would cost the product decimals.
+        value = F.col(amount) * rate
+        return F.when(is_debit, -value).otherwise(value)
+
     spot = latest_rates(rates, "erp_spot").select(F.col("currency").alias("_ccy"), F.col("rate").alias("_spot"))
     rows = rows.withColumn("_ccy_key", map_values(F.col("source_database"), currencies))
     rows = rows.join(spot, rows["_ccy_key"] == spot["_ccy"], "left")
@@ -60,23 +67,37 @@ def open_payables(vouchers: DataFrame, rates: DataFrame, as_of=DEFAULT_AS_OF,
     days = F.datediff(F.col("due_date"), F.lit(as_of))
     return rows.select(
         "source_database", "supplier_key", "voucher_type", "due_date",
-        (sign * F.col("amount") * rate).cast("decimal(38,2)").alias("amount_local"),
-        (sign * F.col("open_amount") * rate).cast("decimal(38,2)").alias("open_local"),
-        F.try_divide((sign * F.col("open_amount") * rate).cast("double"), usd_rate).alias("open_usd"),
+        local("amount").cast("decimal(38,2)").alias("amount_local"),
+        local("open_amount").cast("decimal(38,2)").alias("open_local"),
+        F.try_divide(local("open_amount").cast("double"), usd_rate).alias("open_usd"),
         days.alias("days_to_due"), _ap_bucket(days).alias("open_group"))
 
 
 def payables_aging_summary(items: DataFrame) -> DataFrame:
-    """USD payables per source by days-to-due bucket, with totals and share late."""
-    rows = items.filter(F.col("open_group").isNotNull() & F.col("open_usd").isNotNull())
+    """USD payables per source by days-to-due bucket, with totals and share late.
+
+    Items without a due date have a column of their own and count as not late.
+    """
     names = [("due_over_30", AP_BUCKETS[0][1]), ("due_0_30", AP_BUCKETS[1][1]), ("pd_1_30", AP_BUCKETS[2][1]),
-             ("pd_31_60", AP_BUCKETS[3][1]), ("pd_61_90", AP_BUCKETS[4][1]), ("pd_over_90", AP_BUCKETS[5][1])]
-    sums = [F.coalesce(F.sum(F.when(F.col("open_group") == label, F.col("open_usd"))), F.lit(0.0)).alias(n)
-            for n, label in names]
-    per_source = rows.groupBy("source_database").agg(*sums).withColumn("level", F.lit("source"))
-    total = rows.agg(*sums).withColumn("level", F.lit("total")).withColumn("source_database", F.lit(None).cast("string"))
+             ("pd_31_60", AP_BUCKETS[3][1]), ("pd_61_90", AP_BUCKETS[4][1]), ("pd_over_90", AP_BUCKETS[5][1]),
+             ("no_due_date", None)]
+    sums = [F.coalesce(F.sum(F.when(F.col("open_group").eqNullSafe(F.lit(label)), F.col("open_usd"))), F.lit(0.0))
+            .alias(n) for n, label in names]
+    per_source = items.groupBy("source_database").agg(*sums).withColumn("level", F.lit("source"))
+    total = per_source.agg(*[F.coalesce(F.sum(n), F.lit(0.0)).alias(n) for n, _ in names]) \
+        .withColumn("level", F.lit("total")).withColumn("source_database", F.lit(None).cast("string"))
     out = per_source.unionByName(total)
     out = out.withColumn("total_usd", sum((F.col(n) for n, _ in names), F.lit(0.0)))
     late = F.col("pd_1_30") + F.col("pd_31_60") + F.col("pd_61_90") + F.col("pd_over_90")
     return out.withColumn("late_share", F.when(F.col("total_usd") != 0, late / F.col("total_usd"))).select(
         "level", "source_database", *[n for n, _ in names], "total_usd", "late_share")
+
+
+def open_payables_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = ErpTables(spark, root)
+    vouchers = t.table("payable_vouchers").withColumnRenamed("rate", "ent_currency_conversion_rate")
+    return open_payables(vouchers, t.rates, as_of)
+
+
+def payables_aging_summary_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return payables_aging_summary(open_payables_job(spark, root, as_of))

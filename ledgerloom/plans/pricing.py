@@ -4,35 +4,42 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.fx import map_values
 from ledgerloom.functions.periods import DEFAULT_AS_OF, as_date
+from ledgerloom.functions.text import norm_code, upper_trim
 from ledgerloom.functions.units import UNIT_FACTORS, price_per_kg
-from ledgerloom.plans.dimensions import product_records
+from ledgerloom.operators.joins import splittable_join
 from ledgerloom.plans.sales import BUDGET_RATES
+from ledgerloom.sources.tables import ErpTables, landed_feed
 
 
-def price_book(prices: DataFrame, products: DataFrame, as_of=DEFAULT_AS_OF,
+def price_book(prices: DataFrame, customers: DataFrame, products: DataFrame, as_of=DEFAULT_AS_OF,
                fixed_rates: Mapping[str, float] = BUDGET_RATES, factors=UNIT_FACTORS) -> DataFrame:
     """Unexpired first-break contract prices per kg and in USD at fixed rates.
 
     A price is unexpired when its end date is missing or not before
-    ``as_of``; the start date is not checked.  Currencies without a fixed
-    rate count as USD.
+    ``as_of``; the start date is not checked.  A price per pack is spread over
+    the pack size of the price itself, in kg.  Currencies without a fixed rate
+    count as USD.  Repeated prices appear once; unknown customers and products
+    keep their codes without a name.
     """
-    as_of = as_date(as_of)
-    rows = prices.filter(F.col("to_date").isNull() | (F.col("to_date") >= F.lit(as_of)))
-    prods = product_records(products.select("source_database", "product_key", "packaging_code", "product_code",
-                                            "pack_measure", "pack_unit"))
-    prods = prods.dropDuplicates(["source_database", "product_code", "packaging_code"])
-    rows = rows.join(prods, ["source_database", "product_code", "packaging_code"], "left")
-    ppk = price_per_kg("breaks_price_1", "sale_um", "pack_measure", "pack_unit", factors)
-    cur = F.upper(F.trim("currency"))
-    rate = F.coalesce(*[F.when(cur == k, F.lit(float(v))) for k, v in fixed_rates.items()], F.lit(1.0))
-    return rows.select("source_database", "cust_id", "product_code", "packaging_code", "currency", "from_date",
-                       "to_date", F.col("breaks_price_1").alias("price"), ppk.alias("price_per_kg"),
-                       F.try_divide(ppk, rate).alias("price_per_kg_usd"))
+    rows = (prices.filter(F.col("to_date").isNull() | (F.col("to_date") >= F.lit(as_date(as_of))))
+            .withColumn("cust_id", norm_code("cust_id")).withColumn("product_code", norm_code("product_code"))
+            .withColumn("_pack_unit", F.lit("KG")))
+    cust = (customers.groupBy("source_database", norm_code("cust_code").alias("cust_id"))
+            .agg(F.min("cust_name").alias("cust_name")))
+    prod = (products.groupBy("source_database", norm_code("product_code").alias("product_code"))
+            .agg(F.min("product_name").alias("product_name")))
+    rows = splittable_join(rows, cust, ["source_database", "cust_id"], "left")
+    rows = splittable_join(rows, prod, ["source_database", "product_code"], "left")
+    ppk = price_per_kg("breaks_price_1", "sale_um", "sale_measure", "_pack_unit", factors)
+    rate = F.coalesce(map_values(upper_trim("currency"), fixed_rates).cast("double"), F.lit(1.0))
+    return rows.select("source_database", "cust_id", "cust_name", "product_code", "product_name", "currency",
+                       "from_date", "to_date", "sale_measure", "sale_um", F.col("breaks_price_1").alias("price"),
+                       ppk.alias("price_per_kg"), F.try_divide(ppk, rate).alias("price_per_kg_usd")).distinct()
 
 
 def _norm_label(c: str) -> F.Column:
@@ -44,3 +51,13 @@ def team_focus(assignments: DataFrame) -> DataFrame:
     """Distinct normalised (customer group, team, focus); a group can still repeat."""
     return assignments.select(_norm_label("customer_group").alias("customer_group"), _norm_label("team").alias("team"),
                               _norm_label("focus").alias("focus")).distinct()
+
+
+def price_book_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = ErpTables(spark, root)
+    return price_book(t.table("contract_prices"), t.customer_master, t.product_packages, as_of)
+
+
+def team_focus_job(spark: SparkSession, root: str) -> DataFrame:
+    rows = landed_feed(spark, root, "team_assignments")
+    return team_focus(rows.withColumnRenamed("cust_group", "customer_group"))

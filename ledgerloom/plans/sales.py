@@ -21,6 +21,7 @@ from ledgerloom.functions.periods import (DEFAULT_AS_OF, DEFAULT_AS_OF_TS, as_da
 from ledgerloom.functions.text import parse_packed_time, upper_trim
 from ledgerloom.functions.units import UNIT_FACTORS, price_per_kg, sales_kg, unit_factor
 from ledgerloom.operators.joins import splittable_join
+from ledgerloom.operators.ordering import number_rows
 from ledgerloom.plans.dimensions import customer_dimension, customer_records, product_records
 from ledgerloom.sources.tables import ErpTables
 
@@ -116,6 +117,27 @@ def invoiced_sales(invoices, products, customers, rates, fx_policy=INVOICE_FX) -
     return invoice_fact(invoices, products, customers, rates, fx_policy).select(*INVOICED_SALES_COLUMNS)
 
 
+def line_profit(invoices, products, customers, rates, fx_policy=INVOICE_FX) -> DataFrame:
+    """Cost, price and profit per kg and per invoice line, in local currency and USD.
+
+    A credit memo's profit per kg is negative; its line profit needs no sign of
+    its own, since its weight is negative.  Cost per kg is 0 without a cost or
+    a weight.
+    """
+    memo_sign = F.when(F.upper("ref_type") == "CM", F.lit(-1.0)).otherwise(F.lit(1.0))
+    fact = (invoice_fact(invoices, products, customers, rates, fx_policy)
+            .withColumn("price_kg_local", F.col("price_per_kg"))
+            .withColumn("cost_kg_local", F.coalesce(F.try_divide("cogs_local", "_kg"), F.lit(0.0)))
+            .withColumn("price_kg_usd", _invoice_usd("price_kg_local", fx_policy))
+            .withColumn("cost_kg_usd", _invoice_usd("cost_kg_local", fx_policy)))
+    profits = []
+    for unit in ("local", "usd"):
+        margin = F.col(f"price_kg_{unit}") - F.col(f"cost_kg_{unit}")
+        profits += [f"price_kg_{unit}", f"cost_kg_{unit}", (margin * memo_sign).alias(f"profit_kg_{unit}"),
+                    (margin * F.col("_kg")).alias(f"profit_{unit}")]
+    return fact.select("source_database", "invoice_num", "line_no", "ref_type", *profits)
+
+
 def _order_rate(policy, latest: str) -> Column:
     src = F.col("source_database")
     cur = upper_trim("order_currency")
@@ -353,9 +375,11 @@ def volume_summary(invoices, orders, products, customers, rates, as_of=DEFAULT_A
                       (F.col("actual_kg") + F.col("open_kg")).alias("total_kg"))
 
 
-def volume_matrix(invoices, orders, products, customers, rates, as_of=DEFAULT_AS_OF,
-                  kind: str = "actual") -> DataFrame:
-    """Kg by product and month over the last twelve months, with a row total."""
+MONTH_COLUMNS = tuple(f"month_{i:02d}" for i in range(1, 13))
+
+
+def _monthly_kg(invoices, orders, products, customers, rates, as_of, kind: str, keys: Sequence[str]) -> DataFrame:
+    """Kg per key for each of the last twelve months, and their total."""
     as_of = as_date(as_of)
     doc_kind = {"actual": "invoice", "open": "order"}[kind]
     months = [shift_months(month_start(as_of), -11 + i) for i in range(12)]
@@ -367,9 +391,28 @@ def volume_matrix(invoices, orders, products, customers, rates, as_of=DEFAULT_AS
     rows = rows.withColumn("_month", F.trunc(pd_, "month"))
     aggs = [_window_sum("qty_kg", month_key == F.lit(mo)).alias(f"month_{i + 1:02d}")
             for i, mo in enumerate(months)]
-    out = rows.groupBy("source_database", "product_key").agg(*aggs)
-    total = sum((F.col(f"month_{i + 1:02d}") for i in range(12)), F.lit(0.0))
-    return out.withColumn("total_kg", total)
+    return rows.groupBy(*keys).agg(*aggs).withColumn("total_kg", sum(map(F.col, MONTH_COLUMNS), F.lit(0.0)))
+
+
+def volume_matrix(invoices, orders, products, customers, rates, as_of=DEFAULT_AS_OF,
+                  kind: str = "actual") -> DataFrame:
+    """Kg by product and month over the last twelve months, with a row total."""
+    return _monthly_kg(invoices, orders, products, customers, rates, as_of, kind, ["source_database", "product_key"])
+
+
+def volume_by_customer(invoices, orders, products, customers, rates, as_of=DEFAULT_AS_OF,
+                       kind: str = "actual") -> DataFrame:
+    """Monthly kg by product, then customer, with product subtotals and a total per source."""
+    keys = ["source_database", "product_key", "packaging_code", "cust_key"]
+    volumes = _monthly_kg(invoices, orders, products, customers, rates, as_of, kind, keys)
+    sums = [F.sum(c).alias(c) for c in (*MONTH_COLUMNS, "total_kg")]
+    level = (F.when(F.grouping("product_key") == 1, F.lit("source"))
+             .when(F.grouping("cust_key") == 1, F.lit("product")).otherwise(F.lit("customer")))
+    rows = volumes.groupingSets([keys, keys[:3], keys[:1]], *keys).agg(level.alias("level"), *sums)
+    order = [F.col("source_database").asc_nulls_last(), F.col("level") == "source",
+             F.col("packaging_code").asc_nulls_last(), F.col("product_key"), F.col("level") == "customer",
+             F.col("total_kg").desc(), F.col("cust_key")]
+    return number_rows(rows, order).select("level", *keys, *MONTH_COLUMNS, "total_kg", "row_order")
 
 
 def _job(fn):
@@ -429,6 +472,16 @@ def volume_summary_job(t: ErpTables, **kw):
     return volume_summary(t.invoice_lines, t.order_lines, t.product_packages, t.customer_master, t.rates, **kw)
 
 
+@_job
+def line_profit_job(t: ErpTables, **kw):
+    return line_profit(t.invoice_lines, t.product_packages, t.customer_master, t.rates, **kw)
+
+
+@_job
+def volume_by_customer_job(t: ErpTables, **kw):
+    return volume_by_customer(t.invoice_lines, t.order_lines, t.product_packages, t.customer_master, t.rates, **kw)
+
+
 @_job
 def volume_matrix_job(t: ErpTables, **kw):
     return volume_matrix(t.invoice_lines, t.order_lines, t.product_packages, t.customer_master, t.rates, **kw)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 ERP_TABLES = (
     "customer_master", "product_packages", "invoice_lines", "order_lines",
@@ -22,6 +23,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def landed_feed(spark: SparkSession, root: str, feed: str) -> DataFrame:
+    """One of the small feeds that land together, its fields as columns."""
+    return read_table(spark, root, "landed_records").filter(F.col(feed).isNotNull()).select(f"{feed}.*")
+
+
 class ErpTables:
     """Lazy accessors for every input table below one root folder."""
 

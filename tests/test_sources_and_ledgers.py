@@ -61,11 +61,12 @@ def test_hr_export_refuses_empty_and_types_rows(spark, tmp_path):
     staged = hr.load_hr_export(spark, path)
     assert staged.columns[0] == "Employee_Id"
     domestic = spark.createDataFrame(
-        [(1, "A", dt.date(2020, 1, 1), None, "REG", "j1", "l1", "o1", "o2", "o3", "o4", "s", False),
-         (1, "L", dt.date(2024, 1, 1), None, "REG", "j2", "l1", "o1", "o2", "o3", "o4", "s", False),
-         (2, "A", dt.date(2021, 1, 1), None, "RET", "j3", "l2", "o1", "o2", "o3", "o4", "s", False),
-         (3, "T", dt.date(2019, 1, 1), dt.date(2022, 1, 1), "REG", "j4", "l3", "o1", "o2", "o3", "o4", "s", True)],
-        "employee_id int, employee_status_code string, date_in_job date, date_of_termination date, pay_group string,"
+        [(1, "P", "A", dt.date(2020, 1, 1), None, "REG", "j1", "l1", "o1", "o2", "o3", "o4", "s", False),
+         (1, "P", "L", dt.date(2024, 1, 1), None, "REG", "j2", "l1", "o1", "o2", "o3", "o4", "s", False),
+         (2, "Q", "A", dt.date(2021, 1, 1), None, "RET", "j3", "l2", "o1", "o2", "o3", "o4", "s", False),
+         (3, "R", "T", dt.date(2019, 1, 1), dt.date(2022, 1, 1), "REG", "j4", "l3", "o1", "o2", "o3", "o4", "s",
+          True)],
+        "employee_id int, employee_name string, employee_status_code string, date_in_job date, date_of_termination date, pay_group string,"
         " job string, location string, org_level_1 string, org_level_2 string, org_level_3 string,"
         " org_level_4 string, supervisor string, deleted boolean")
     out = {(r["system"], r["employee_id"]): r for r in hr.employees(domestic, staged).collect()}
@@ -119,17 +120,21 @@ def test_discounts_matrix_and_detail(spark):
 
 def test_price_book_and_team_focus(spark):
     prices = spark.createDataFrame(
-        [("NORTHMILL", "K1", "P1", "PK", "EUR", dt.date(2026, 1, 1), None, 10.0, "E", 9.2),
-         ("NORTHMILL", "K1", "P1", "PK", "XYZ", dt.date(2026, 1, 1), dt.date(2027, 1, 1), 1.0, "KG", 3.0),
-         ("NORTHMILL", "K1", "P1", "PK", "USD", dt.date(2026, 1, 1), dt.date(2026, 1, 31), 1.0, "KG", 3.0)],
-        "source_database string, cust_id string, product_code string, packaging_code string, currency string,"
+        [("NORTHMILL", "k1 ", "P1", "EUR", dt.date(2026, 1, 1), None, 10.0, "E", 9.2),
+         ("NORTHMILL", "K1", "P1", "XYZ", dt.date(2026, 1, 1), dt.date(2027, 1, 1), 1.0, "KG", 3.0),
+         ("NORTHMILL", "K1", "P1", "XYZ", dt.date(2026, 1, 1), dt.date(2027, 1, 1), 1.0, "KG", 3.0),
+         ("NORTHMILL", None, "P9", "USD", dt.date(2026, 1, 1), dt.date(2026, 12, 15), 0.0, "E", 3.0),
+         ("NORTHMILL", "K1", "P1", "USD", dt.date(2026, 1, 1), dt.date(2026, 1, 31), 1.0, "KG", 3.0)],
+        "source_database string, cust_id string, product_code string, currency string,"
         " from_date date, to_date date, sale_measure double, sale_um string, breaks_price_1 double")
-    products = spark.createDataFrame([("PK1", "NORTHMILL", "P1", "PK", 25.0, "KG")],
-                                     "product_key string, source_database string, product_code string,"
-                                     " packaging_code string, pack_measure double, pack_unit string")
-    book = sorted((r["currency"], r["price_per_kg"], r["price_per_kg_usd"])
-                  for r in pricing.price_book(prices, products).collect())
-    assert book == [("EUR", pytest.approx(9.2 / 25), pytest.approx(9.2 / 25 / 0.92)), ("XYZ", 3.0, 3.0)]
+    customers = spark.createDataFrame([("NORTHMILL", "K1", "One")],
+                                      "source_database string, cust_code string, cust_name string")
+    products = spark.createDataFrame([("NORTHMILL", " p1", "Root"), ("NORTHMILL", "P1", "Root, milled")],
+                                     "source_database string, product_code string, product_name string")
+    book = sorted((r["currency"], r["cust_name"], r["product_name"], r["price_per_kg"], r["price_per_kg_usd"])
+                  for r in pricing.price_book(prices, customers, products).collect())
+    assert book == [("EUR", "One", "Root", pytest.approx(0.92), pytest.approx(1.0)), ("USD", None, None, None, None),
+                    ("XYZ", "One", "Root", 3.0, 3.0)]
     teams = spark.createDataFrame([(' "Acme"\t', "East ", "Core"), ("acme", "east", "core"), ("acme", "west", "x")],
                                   "customer_group string, team string, focus string")
     assert pricing.team_focus(teams).count() == 2
