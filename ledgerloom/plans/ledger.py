@@ -7,10 +7,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.fx import SOURCE_CURRENCY, map_values, monthly_rates
+from ledgerloom.functions.fx import RATE_TABLE_MAX_ROWS, SOURCE_CURRENCY, map_values, monthly_rates
 from ledgerloom.functions.periods import DEFAULT_AS_OF, as_date, shift_months
 from ledgerloom.functions.rules import counterparty, signed_ledger_amount
 from ledgerloom.functions.text import upper_trim
+from ledgerloom.operators.joins import bounded_broadcast
 from ledgerloom.sources.tables import ErpTables
 
 # Width of the third account segment per source; segments are 2-2-n-4 digits.
@@ -47,8 +48,9 @@ def general_ledger(lines: DataFrame, rates: DataFrame, as_of=DEFAULT_AS_OF, mont
     rate_set = F.when(F.col("account_type").isin(*SPOT_ACCOUNT_TYPES), F.lit("erp_spot")).otherwise(F.lit("erp_average"))
     spot = monthly_rates(rates, "erp_spot").withColumn("_set", F.lit("erp_spot"))
     avg = monthly_rates(rates, "erp_average").withColumn("_set", F.lit("erp_average"))
-    fx = F.broadcast(spot.unionByName(avg).select(F.col("_set"), F.col("currency").alias("_ccy"),
-                                                  F.col("period").alias("_period"), F.col("rate").alias("_rate")))
+    fx = bounded_broadcast(spot.unionByName(avg).select(F.col("_set"), F.col("currency").alias("_ccy"),
+                                                        F.col("period").alias("_period"), F.col("rate").alias("_rate")),
+                           RATE_TABLE_MAX_ROWS)
     rows = (rows.withColumn("_ccy_key", ccy).withColumn("_set_key", rate_set)
             .withColumn("_period_key", F.col("posting_year") * 100 + F.col("posting_period")))
     rows = rows.join(fx, (rows["_set_key"] == fx["_set"]) & (rows["_ccy_key"] == fx["_ccy"])
