@@ -176,9 +176,14 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.
 
 
 def drop_leaked(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item."""
-    leaked = benchmark_leaks(docs, benchmark, min_share).select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without the documents that hold a benchmark item.
+
+    The text alone decides, so rows with a NULL or repeated doc_id are each judged on their own.
+    """
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    leaked = benchmark_leaks(texts, benchmark, min_share).select(F.col("doc_id").alias("code")).distinct()
+    keyed = docs.select(F.struct(*docs.columns).alias("doc"), F.xxhash64("text").alias("code"))
+    return keyed.join(leaked, "code", "left_anti").select("doc.*")
 
 
 def leaked_documents(spark: SparkSession, root: str) -> DataFrame:

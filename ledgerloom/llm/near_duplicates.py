@@ -52,9 +52,9 @@ def _signer(words: int, collections: int) -> Callable[[Iterator[pa.RecordBatch]]
                 digests = [pa.array(d.astype(np.int64)) for d in set_digests(values, offsets)]
                 starts = pa.array(np.arange(0, len(keys) + 1, collections, dtype=np.int32))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(np.diff(offsets)), *digests,
+                    [part.column("doc_id"), part.column("row"), pa.array(np.diff(offsets)), *digests,
                      pa.ListArray.from_arrays(starts, pa.array(keys))],
-                    ["doc_id", "size", "set_a", "set_b", "keys"])
+                    ["doc_id", "row", "size", "set_a", "set_b", "keys"])
     return sign
 
 
@@ -63,11 +63,10 @@ def _lister(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
         for batch in batches:
             for part in slices(batch, "text"):
                 values, offsets = shingle_sets(part.column("text"), words)
-                digests = [pa.array(d.astype(np.int64)) for d in set_digests(values, offsets)]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("node"), *digests,
+                    [part.column("node"),
                      pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(values.astype(np.int64)))],
-                    ["node", "found_a", "found_b", "shingles"])
+                    ["node", "shingles"])
     return listed
 
 
@@ -99,12 +98,9 @@ def _links(classes: DataFrame, docs: DataFrame, words: int, percent: int, collec
     shared = keyed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("bucket")
     members = splittable_join(keyed, shared, "bucket", "left_semi").checkpoint()
 
-    active = members.select("node").distinct().join(classes.drop("keys", "size"), "node")
-    texts = splittable_join(docs, active.withColumnRenamed("first_id", "doc_id"), "doc_id")
-    sets = (texts.select("node", "text").mapInArrow(_lister(words), "node long, found_a long, found_b long, "
-                                                                    "shingles array<long>")
-            .join(active.select("node", "set_a", "set_b"), "node")
-            .filter("set_a = found_a and set_b = found_b").select("node", "shingles").checkpoint())
+    active = members.select("node").distinct().join(classes.select("node", "row"), "node")
+    sets = (splittable_join(docs.select("row", "text"), active, "row").select("node", "text")
+            .mapInArrow(_lister(words), "node long, shingles array<long>").checkpoint())
 
     # Up to three holders of a shingle follow from the least, the greatest and the sum.
     least, most = F.min("node"), F.max("node")
@@ -151,6 +147,37 @@ def _links(classes: DataFrame, docs: DataFrame, words: int, percent: int, collec
     return links.unionByName(_verified(rest, sets, percent))
 
 
+def _grouped(docs: DataFrame, words: int, percent: int, collections: int) -> DataFrame:
+    """Return (doc_id, row, size, component, component_id) for every row of ``docs`` (doc_id, row, text).
+
+    ``component`` is NULL for a text without shingles, ``component_id`` where no row of the component has a doc_id.
+    """
+    signed = docs.mapInArrow(_signer(words, collections), "doc_id long, row long, size long, set_a long, set_b long, "
+                                                          "keys array<long>").checkpoint()
+    same = ["set_a", "set_b"]
+    classes = (signed.filter("size > 0").groupBy(*same)
+               .agg(F.min("doc_id").alias("first_id"), F.min("row").alias("row"), F.first("size").alias("size"),
+                    F.first("keys").alias("keys"))
+               .withColumn("node", F.monotonically_increasing_id()).checkpoint())
+    found = connected_components(_links(classes, docs, words, percent, collections))
+    placed = (splittable_join(classes.select("node", "first_id", *same), found, "node", "left")
+              .withColumn("component", F.coalesce("component", "node")))
+    smallest = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    owner = splittable_join(placed, smallest, "component").select(F.struct(*same).alias("set"), "component", "component_id")
+    # The set of a text without shingles is no key; NULL matches nothing.
+    keyed = signed.select("doc_id", "row", "size", F.when(F.col("size") > 0, F.struct(*same)).alias("set"))
+    return splittable_join(keyed, owner, "set", "left").drop("set")
+
+
+def _row_code() -> Column:
+    return F.xxhash64(F.col("doc_id").cast("long"), "text")
+
+
+def _identified(docs: DataFrame) -> DataFrame:
+    """doc_id, text and ``row``, a hash of both that tells rows apart where a doc_id is NULL or repeated."""
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", _row_code().alias("row"))
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 85, collections: int = 10) -> DataFrame:
     """Return (doc_id, n_shingles, component_id, kept), one row per row of ``docs`` (doc_id, text).
 
@@ -158,30 +185,31 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 85, collecti
     least ``percent`` similarity, the document itself included, and ``kept`` marks
     that document.  A text with fewer than ``words`` words has its whole sequence
     as its one shingle.  NULL, empty and blank texts have none and stay alone.
-    Repeated rows fall into one component.  Other columns are not read.
+    Repeated rows fall into one component.  A NULL doc_id is never the smallest;
+    ``component_id`` is NULL only where a component has no other.  Other columns
+    are not read.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    signed = docs.mapInArrow(_signer(words, collections), "doc_id long, size long, set_a long, set_b long, "
-                                                          "keys array<long>").checkpoint()
-    same = ["set_a", "set_b"]
-    classes = (signed.filter("size > 0").groupBy(*same)
-               .agg(F.min("doc_id").alias("first_id"), F.first("size").alias("size"), F.first("keys").alias("keys"))
-               .withColumn("node", F.monotonically_increasing_id()).checkpoint())
-    found = connected_components(_links(classes, docs, words, percent, collections))
-    placed = splittable_join(classes.select("node", "first_id", *same), found, "node", "left")
-    smallest = placed.filter("component is not null").groupBy("component").agg(F.min("first_id").alias("component_id"))
-    owner = (splittable_join(placed, smallest, "component", "left")
-             .select(F.struct(*same).alias("set"), F.coalesce("component_id", "first_id").alias("component_id")))
-    out = splittable_join(signed.withColumn("set", F.struct(*same)), owner, "set", "left")
     component = F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return out.select("doc_id", F.col("size").alias("n_shingles"), component.alias("component_id"),
-                      (component == F.col("doc_id")).alias("kept"))
+    return _grouped(_identified(docs), words, percent, collections).select(
+        "doc_id", F.col("size").alias("n_shingles"), component.alias("component_id"),
+        component.eqNullSafe(F.col("doc_id")).alias("kept"))
 
 
-def drop_near_duplicates(docs: DataFrame, **method) -> DataFrame:
-    """``docs`` with one document of each group of near-duplicates, the one with the smallest doc_id."""
-    dropped = near_duplicates(docs, **method).filter(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 85, collections: int = 10) -> DataFrame:
+    """``docs`` with one row of each group of near-duplicates, the one with the smallest doc_id.
+
+    Rows are told apart by doc_id and text, so a NULL or repeated doc_id drops no
+    other text, and of rows that repeat both, one stays.  Texts without words all stay.
+    """
+    found = (_grouped(_identified(docs), words, percent, collections).filter("component is not null")
+             .groupBy("component", "doc_id", "row").agg(F.count(F.lit(1)).alias("n")))
+    first = found.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"].alias("first"))
+    extra = (splittable_join(found, first, "component").withColumn("stays", F.col("row") == F.col("first"))
+             .filter("n > 1 or not stays").select("row", "stays").checkpoint())
+    keyed = docs.select(F.struct(*docs.columns).alias("doc"), _row_code().alias("row"))
+    once = keyed.join(extra.select("row"), "row", "left_anti")
+    repeated = keyed.join(extra.filter("stays"), "row", "left_semi").dropDuplicates(["row"])
+    return once.unionByName(repeated).select("doc.*")
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:

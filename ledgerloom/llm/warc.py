@@ -45,7 +45,8 @@ def record_chunks(pages: DataFrame, chunk_bytes: int = CHUNK_BYTES,
 
     Of equal payloads of at least ``min_revisit_bytes`` the page with the smallest
     page_id becomes the response and the others become revisits of it, which
-    carry no payload.  NULL html is an empty payload, NULL url an empty target.
+    carry no payload.  NULL html is an empty payload, NULL url an empty target.  A
+    page without a page_id, and each row that repeats the smallest, is a response.
     """
     page = pages.select(F.col("page_id").cast("long").alias("record_id"), F.coalesce("url", F.lit("")).alias("target_uri"),
                         F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload"))
@@ -66,15 +67,19 @@ def record_chunks(pages: DataFrame, chunk_bytes: int = CHUNK_BYTES,
             .withColumn("chunk", F.substring("payload", (F.col("chunk_no") * size + 1).cast("int"), size)).drop("payload"))
 
 
+def _urn(record_id: int | None) -> str:
+    return f"<urn:record:{'' if record_id is None else record_id}>"
+
+
 def _head(row: dict, length: int) -> bytes:
-    fields = {"WARC-Type": row["record_type"], "WARC-Record-ID": f"<urn:record:{row['record_id']}>",
+    fields = {"WARC-Type": row["record_type"], "WARC-Record-ID": _urn(row["record_id"]),
               "WARC-Date": datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ"),
               # A line break in a target would end its header line.
               "WARC-Target-URI": row["target_uri"].replace("\r", "%0D").replace("\n", "%0A"),
               "WARC-Payload-Digest": f"sha256:{row['payload_digest']}", "Payload-Length": row["payload_bytes"],
               "Content-Type": "text/html; charset=utf-8", "Content-Length": length}
     if row["refers_to"] is not None:
-        fields |= {"WARC-Refers-To": f"<urn:record:{row['refers_to']}>",
+        fields |= {"WARC-Refers-To": _urn(row["refers_to"]),
                    "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"}
     return ("WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in fields.items()) + "\r\n").encode()
 
@@ -136,7 +141,7 @@ def _records(stream: GzipFile, chunk_bytes: int) -> Iterator[dict]:
         while (line := stream.readline()).strip():
             key, _, value = line.decode().rstrip("\r\n").partition(": ")
             fields[key.lower()] = value
-        number = lambda key: int(fields[key].strip("<>").rpartition(":")[2]) if key in fields else None
+        number = lambda key: int(urn) if (urn := fields.get(key, "").strip("<>").rpartition(":")[2]) else None
         row = {"record_id": number("warc-record-id"), "record_type": fields["warc-type"],
                "target_uri": fields["warc-target-uri"], "refers_to": number("warc-refers-to"),
                "payload_bytes": int(fields["payload-length"]),

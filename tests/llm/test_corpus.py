@@ -169,6 +169,54 @@ def test_personal_data_masks_disclosing_terms(spark):
     assert masked[0] == "please write to <TERM> at <EMAIL> today" and masked[10] == rows[4][1]
 
 
+@pytest.fixture(scope="module")
+def odd_documents(spark):
+    """NULL and repeated doc_ids, repeated rows, NULL in every column."""
+    line, other = " ".join(WORDS), "another text of many words that " + " ".join(reversed(WORDS))
+    return table(spark, [(None, None, None, None, None), (None, line, None, None, None), (None, line, "a", "x", 1),
+                         (1, line, "a", "x", 1), (1, line, "a", "x", 1), (1, other, "b", "x", 1), (5, other, "b", None, 1),
+                         (2, None, None, "x", 1), (3, "", "", "", 1), (7, line + " end", "a", "x", 1)]).cache()
+
+
+def test_dropping_near_duplicates_leaves_one_row_of_each_group(odd_documents):
+    left = near_duplicates.drop_near_duplicates(odd_documents, percent=80)
+    texts = {r.doc_id: r.text for r in odd_documents.filter("doc_id in (2, 3, 5)").collect()}
+    got = [(r.doc_id, r.text) for r in left.collect()]
+    assert left.columns == odd_documents.columns
+    assert [d for d, t in got if not t] and sum(not t for _, t in got) == 3
+    assert sorted(d for d, t in got if t) == [1, 1] and (1, texts[5]) in got
+
+
+def test_dropping_leaks_judges_each_text(spark, odd_documents):
+    benchmark = table(spark, [(None, None), (None, " ".join(WORDS)), (4, " ".join(WORDS)), (4, " ".join(WORDS))],
+                      "item_id long, text string")
+    left = decontamination.drop_leaked(odd_documents, benchmark).collect()
+    assert sorted((r.doc_id for r in left if r.text)) == [1, 5] and len(left) == 5
+
+
+def test_archive_of_pages_without_id(spark, tmp_path):
+    body = "y" * 200
+    pages = table(spark, [(None, None, None), (None, "u", body), (3, "u", body), (3, "u", body), (4, "u", body)],
+                  "page_id long, url string, html string")
+    rows = warc.read_warc(warc.write_warc(warc.record_chunks(pages), str(tmp_path / "w"))).collect()
+    assert sorted((r.record_id or 0, r.record_type, r.refers_to or 0, r.payload_bytes) for r in rows) == [
+        (0, "response", 0, 0), (0, "response", 0, 200), (3, "response", 0, 200), (3, "response", 0, 200),
+        (4, "revisit", 3, 200)]
+
+
+def test_rows_with_nulls_and_repeats_are_all_judged(spark, odd_documents):
+    labels = table(spark, [(None, 1), (1, None), (1, 1), (2, 0)], "doc_id long, quality int")
+    n = odd_documents.count()
+    assert exact_duplicates.exact_duplicates(odd_documents).filter("kept").count() == 4
+    assert quality.quality_scores(odd_documents, quality.learn_quality(odd_documents, labels)).filter(
+        "score between 0 and 1").count() == n
+    placed = sharding.shard_documents(odd_documents, shards=2)
+    assert placed.select("shard", "slot").distinct().count() == n
+    assert placed.columns == ["doc_id", "text", "source", "kept", "shard", "slot"]
+    assert personal_data.find_personal_data(odd_documents).count() == n
+    assert mixing.mix_documents(odd_documents).groupBy(*odd_documents.columns).count().filter("count > 4").count() == 0
+
+
 def test_empty_tables(spark):
     docs, pages = table(spark, []), table(spark, [], "page_id long, url string, html string")
     benchmark, labels = table(spark, [], "item_id long, text string"), table(spark, [], "doc_id long, quality int")
