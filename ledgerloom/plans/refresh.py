@@ -1,8 +1,8 @@
 """Scheduled refreshes: rebuild every table of a domain in dependency order.
 
-Each step overwrites its output table in full, so a rerun over the same
-input rewrites identical tables, and a run restarted from any step (or
-from the start) ends in the same state.  Most report steps read the tables written
+Each step writes a new version of its table and notes it in a manifest, so a
+failed or repeated run never harms the tables of an earlier one, and a run
+restarted from any step (or from the start) ends in the same state.  Most report steps read the tables written
 before them; the sales tables value the order and invoice lines anew.  The result lists each
 table written with its row count.
 """
@@ -11,9 +11,11 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom.functions.periods import DEFAULT_AS_OF, DEFAULT_AS_OF_TS, as_date
 from ledgerloom.plans import (budget, cube, dimensions, inventory, ledger, order_reports, production,
@@ -27,23 +29,40 @@ from ledgerloom.sources.tables import ErpTables
 Step = tuple[str, Callable[[SparkSession, str, Callable[[str], DataFrame]], DataFrame]]
 
 
+_MANIFEST = "table_name string, folder string, written_at timestamp"
+
+
+def refreshed_table(spark: SparkSession, target: str, name: str) -> DataFrame:
+    """The newest complete version of a table that a refresh wrote below ``target``."""
+    versions = spark.read.schema(_MANIFEST).parquet(f"{target.rstrip('/')}/manifest").filter(F.col("table_name") == name)
+    newest = versions.agg(F.max_by("folder", "written_at").alias("folder")).first()["folder"]
+    if newest is None:
+        raise ValueError(f"no refresh has written {name!r} below {target}")
+    return spark.read.parquet(newest)
+
+
 def run_steps(spark: SparkSession, root: str, target: str, steps: Sequence[Step],
               start_at: str | None = None) -> DataFrame:
-    """Write each step's table below ``target``; ``start_at`` resumes at a step."""
+    """Write a version of each step's table below ``target``; ``start_at`` resumes at a step."""
+    target = target.rstrip("/")
     names = [n for n, _ in steps]
     if start_at is not None and start_at not in names:
         raise ValueError(f"unknown step {start_at!r}")
     begin = names.index(start_at) if start_at else 0
 
     def written(name: str) -> DataFrame:
-        return spark.read.parquet(f"{target.rstrip('/')}/{name}")
+        return refreshed_table(spark, target, name)
 
     results = []
     for i, (name, build) in enumerate(steps):
         if i < begin:
             results.append((name, written(name).count()))
             continue
-        results.append((name, write_table(build(spark, root, written), f"{target.rstrip('/')}/{name}")))
+        folder = f"{target}/{name}/{uuid.uuid4().hex}"
+        rows = write_table(build(spark, root, written), folder)
+        spark.createDataFrame([(name, folder, dt.datetime.now(dt.UTC))], _MANIFEST).write.mode("append").parquet(
+            f"{target}/manifest")
+        results.append((name, rows))
     return spark.createDataFrame(results, "table_name string, rows bigint")
 
 

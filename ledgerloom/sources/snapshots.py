@@ -38,8 +38,8 @@ def guard_load(df: DataFrame, min_sources: int, source: str = "source_database")
 
 
 def write_table(df: DataFrame, target: str) -> int:
-    """Replace the table at ``target`` (data and schema); return its row count."""
-    df.write.mode("overwrite").parquet(target)
+    """Write a table to the new folder ``target``; return its row count."""
+    df.write.parquet(target)
     return df.sparkSession.read.parquet(target).count()
 
 

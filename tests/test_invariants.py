@@ -88,3 +88,4 @@ def test_cube_refresh_matches_the_queries_and_reruns_identically(spark, sf_dir):
     again = {r["table_name"]: r["rows"]
              for r in refresh.monthly_cube_refresh(spark, sf_dir, target, start_at="facts_usd").collect()}
     assert again == first
+    assert refresh.refreshed_table(spark, target, "balance_sheet").count() == first["balance_sheet"]
