@@ -11,6 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.joins import bounded_broadcast
+
+BROADCAST_SEGMENTS = 500_000
+
 # Each step extends a path by a one-edge or a two-edge segment; only paths
 # that ended with a two-edge segment are extended again.  Every depth is
 # still reached exactly once per path, in half as many iterations.
@@ -58,10 +62,10 @@ def flatten_hierarchy(edges: DataFrame, levels: int, root: int = -2) -> DataFram
     # folder, so a step scans them instead of re-running the member-table
     # scan and its latest-load filter.
     e = edges.select("parent_id", "child_id", "child_name", "sibling_sort_order").checkpoint(eager=True)
-    hops = F.broadcast(_segments(e).checkpoint(eager=True))
+    hops = bounded_broadcast(_segments(e).checkpoint(eager=True), BROADCAST_SEGMENTS)
     paths = spark.sql(_WALK.replace("{root}", str(int(root))), edges=e, hops=hops)
     parents = e.select(F.col("parent_id").alias("_parent")).distinct()
-    out = paths.join(F.broadcast(parents), paths["member_id"] == parents["_parent"], "left")
+    out = paths.join(bounded_broadcast(parents, BROADCAST_SEGMENTS), paths["member_id"] == parents["_parent"], "left")
     cols = [
         F.col("member_id"), F.col("member_name"), F.col("depth").cast("int").alias("depth"),
         F.array_join(F.transform("ids", lambda x: x.cast("string")), ">").alias("id_path"),
