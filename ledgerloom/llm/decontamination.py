@@ -5,9 +5,11 @@ texts are therefore turned into templates: each number, capitalised word and
 unit becomes a typed placeholder, a *slot*, and every other word stays (A-Z
 lower-cased, punctuation dropped).  Windows of template tokens are matched by
 hash.  A match counts only if the slots agree: within one copy, the same
-value of the question must always stand for the same value of the document.
-Windows with capitalised words are also matched with those words as they are,
-which finds copies in other case.
+value of the question must always stand for the same value of the document.  Windows are
+also matched with capitalised words as they are, which finds copies in other
+case, and with every token as it is, which finds verbatim copies of questions
+made of little else than slots.  A question shorter than a window is matched as
+a whole.
 
 The benchmark's window hashes travel to the tasks in blocks of bounded size,
 so documents are filtered where they are read; only windows that do occur in
@@ -16,11 +18,11 @@ the benchmark become rows.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.shingles import ranges, slices
@@ -29,7 +31,7 @@ from ledgerloom.llm.text_arrays import (LOWER, mix64, pieces, row_starts, seeded
 from ledgerloom.sources.tables import read_table
 
 WINDOW = 8  # template tokens
-LITERALS = 5  # of them at least so many that are no slots
+LITERALS = 5  # of them at least so many that are no slots, unless every token stays as it is
 BLOCK_HASHES = 4_000_000  # benchmark windows that are sent to the tasks at once: 32 MB
 
 UNITS = ("mm cm m km in ft yd mi mg g kg t oz lb ml cl l gal s sec min h hr hrs mph kmh w kw kwh v a hz mb gb tb "
@@ -71,40 +73,56 @@ def template_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
         capital = ((first >= 65) & (first <= 90)) | ((first == 0xC3) & (second >= 0x80) & (second <= 0x9E))
         code = value.copy()
         code[capital] = _NAME_SLOT
-        code[np.isin(value, _UNIT_HASHES)] = _UNIT_SLOT
         code[kind[begins] == _NUMBER] = _NUMBER_SLOT
         codes.append(code)
         values.append(value)
         starts.append(begins + lo)
-    return np.concatenate(codes), np.concatenate(values), np.searchsorted(np.concatenate(starts), offsets)
-
-
-def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, tuple]:
-    """Hash, row and place of the windows with enough literals, for both readings of names.
-
-    Last come the slot values by reading and token, and each window's reading and first token.
+    code, value, firsts = np.concatenate(codes), np.concatenate(values), np.searchsorted(np.concatenate(starts), offsets)
+    # "in" and "a" are units after a number only.
+    after = np.zeros(len(code) + 1, dtype=bool)
+    after[1:] = code == _NUMBER_SLOT
+    after[firsts] = False
+    after = np.flatnonzero(after[:-1])
+    code[after[np.isin(value[after], _UNIT_HASHES)]] = _UNIT_SLOT
+    return code, value, firsts
+
+
+def _windows(texts: pa.Array, short: Sequence[int] | None) -> dict[str, np.ndarray]:
+    """Hash, row, place, size and slots of the windows of each text, in all readings.
+
+    Windows of fewer than ``WINDOW`` tokens are those of the sizes ``short``, or
+    without these, the texts that are no longer themselves.  ``template`` marks
+    windows in which parameters may change.  Slots hold 0 for other tokens, odd
+    values for numbers and even ones for names and units.
     """
     codes, values, firsts = template_tokens(texts)
-    size = np.maximum(np.diff(firsts) - WINDOW + 1, 0)
-    every = ranges(firsts[:-1], size)
-    names = np.concatenate([[0], np.cumsum(codes == _NAME_SLOT)])
-    named = every[names[every + WINDOW] > names[every]]
-    found = []
-    for at, code in ((every, codes), (named, np.where(codes == _NAME_SLOT, values, codes))):
-        literals = np.concatenate([[0], np.cumsum(code == values)])
-        at = at[literals[at + WINDOW] - literals[at] >= LITERALS]
-        hashes = np.zeros(len(at), dtype=np.uint64)
-        for k, seed in enumerate(seeded(WINDOW, 32) | np.uint64(1)):
-            hashes += code[at + k] * seed
-        found.append((mix64(hashes), at, np.where(code == values, np.uint64(0), values)))
-    at = np.concatenate([f[1] for f in found])
-    rows = np.searchsorted(firsts, at, side="right") - 1
-    slots = np.stack([f[2] for f in found])
-    reading = np.repeat([0, 1], [len(f[1]) for f in found])
-    return np.concatenate([f[0] for f in found]), rows, at - firsts[rows], (slots, reading, at)
-
-
-def _finder(key: str, wanted: np.ndarray | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    count = np.diff(firsts)
+    unnamed = np.where(codes == _NAME_SLOT, values, codes)
+    slots = np.where(codes == _NUMBER_SLOT, values | np.uint64(1), values & ~np.uint64(1))
+    slots = np.stack([np.where(code == values, np.uint64(0), slots) for code in (codes, unnamed, values)])
+    names, literals, others = (np.concatenate([[0], np.cumsum(x)])
+                               for x in (codes == _NAME_SLOT, codes == values, unnamed == values))
+    found = {name: [] for name in ("hashes", "at", "size", "reading")}
+    for size in (WINDOW, *(range(1, WINDOW) if short is None else short)):
+        whole = short is None and size < WINDOW
+        every = ranges(firsts[:-1], (count == size).astype(np.int64) if whole else np.maximum(count - size + 1, 0))
+        named, kept = names[every + size] > names[every], others[every + size] - others[every]
+        least = min(LITERALS, size)
+        for reading, (code, keep) in enumerate((
+                (codes, literals[every + size] - literals[every] >= least), (unnamed, named & (kept >= least)),
+                (values, kept < size))):
+            at = every[keep]
+            hashes = np.full(len(at), WINDOW - size, dtype=np.uint64)
+            for k, seed in enumerate((seeded(WINDOW, 32) | np.uint64(1))[:size]):
+                hashes += code[at + k] * seed
+            for name, x in zip(found, (mix64(hashes), at, np.full(len(at), size), np.full(len(at), reading))):
+                found[name].append(x)
+    out = {name: np.concatenate(x) for name, x in found.items()}
+    return out | {"rows": np.searchsorted(firsts, out["at"], side="right") - 1, "firsts": firsts, "slots": slots}
+
+
+def _finder(key: str, wanted=None,
+            short: Sequence[int] | None = None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Emit the windows of each text; only those among the sorted hashes ``wanted``, if given."""
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = wanted.value if wanted is not None else None
@@ -113,37 +131,76 @@ def _finder(key: str, wanted: np.ndarray | None) -> Callable[[Iterator[pa.Record
             sieve[known >> np.uint64(42)] = True
         for batch in batches:
             for part in slices(batch, "text"):
-                hashes, rows, places, (values, reading, at) = _windows(part.column("text"))
+                w = _windows(part.column("text"), short)
+                hashes, rows, at, size, reading = (w[name] for name in ("hashes", "rows", "at", "size", "reading"))
                 if known is not None:
                     keep = np.flatnonzero(sieve[hashes >> np.uint64(42)])
                     spot = np.searchsorted(known, hashes[keep])
                     keep = keep[known[np.minimum(spot, len(known) - 1)] == hashes[keep]]
-                    hashes, rows, places, reading, at = (x[keep] for x in (hashes, rows, places, reading, at))
-                slots = values[reading[:, None], at[:, None] + np.arange(WINDOW)].astype(np.int64).ravel()
-                offsets = pa.array(np.arange(0, len(slots) + 1, WINDOW, dtype=np.int32))
+                    hashes, rows, at, size, reading = (x[keep] for x in (hashes, rows, at, size, reading))
+                step = np.minimum(np.arange(WINDOW), size[:, None] - 1)
+                slots = np.where(np.arange(WINDOW) < size[:, None], w["slots"][reading[:, None], at[:, None] + step], 0)
+                offsets = pa.array(np.arange(0, slots.size + 1, WINDOW, dtype=np.int32))
                 yield pa.RecordBatch.from_arrays(
                     [part.column(key).take(pa.array(rows)), pa.array(hashes.astype(np.int64)),
-                     pa.array(places.astype(np.int64)), pa.ListArray.from_arrays(offsets, pa.array(slots))],
-                    [key, "window", "place", "slots"])
+                     pa.array((at - w["firsts"][rows]).astype(np.int64)), pa.array(size.astype(np.int32)),
+                     pa.array(reading < 2), pa.ListArray.from_arrays(offsets, pa.array(slots.astype(np.int64).ravel()))],
+                    [key, "window", "place", "size", "template", "slots"])
     return found
 
 
+_FOUND = "long, window long, place long, size int, template boolean, slots array<long>"
+
+
+def _disagreeing(copy: np.ndarray, old: np.ndarray, new: np.ndarray) -> np.ndarray:
+    """Mark the windows of copies in which a value stands for several others."""
+    window, k = np.nonzero(old)
+    swaps = np.unique(np.column_stack([copy[window], old[window, k], new[window, k]]), axis=0)
+    return np.isin(copy, swaps[1:, 0][(swaps[1:, :2] == swaps[:-1, :2]).all(axis=1)])
+
+
+def _lists(copy: np.ndarray, place: np.ndarray, copies: int) -> pa.ListArray:
+    """The distinct places of each copy, in order."""
+    keys = np.unique((copy << 32) + place)
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(keys, np.arange(copies + 1) << 32).astype(np.int32)),
+                                    pa.array(keys & 0xFFFFFFFF))
+
+
+def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each copy, the places of the item's windows that count, and how many values the copy changed."""
+    for batch in batches:
+        windows, copies = batch.column("windows"), batch.num_rows
+        copy = np.repeat(np.arange(copies), windows.value_lengths().to_numpy())
+        place, template, old, new = windows.flatten().flatten()
+        place, template = place.to_numpy(), template.to_numpy(zero_copy_only=False)
+        old, new = (x.flatten().to_numpy().reshape(-1, WINDOW) for x in (old, new))
+        counts = ~_disagreeing(copy, old, new)
+        copy, place, template, old, new = (x[counts] for x in (copy, place, template, old, new))
+        window, k = np.nonzero(old != new)
+        swaps = np.unique(np.column_stack([copy[window], old[window, k], new[window, k]]), axis=0)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), batch.column("item_id"), _lists(copy, place, copies),
+             _lists(copy[template], place[template], copies), pa.array(np.bincount(swaps[:, 0], minlength=copies))],
+            ["doc_id", "item_id", "places", "templates", "changed"])
+
+
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) -> DataFrame:
     """Return a row for each document that holds a benchmark item, verbatim or with other parameters.
 
     Columns: doc_id, item_id, matched_windows, item_windows and changed_slots, the
     number of the item's values that the document replaced.  An item counts as
-    leaked when at least ``min_share`` of its windows match with consistent
-    slots.  Only windows with enough words that are no slots take part, so items
-    shorter than a window or made of slots alone never match, nor do NULL or
-    empty texts.  Repeated rows count once.
+    leaked when at least ``min_share`` of its windows match, or of those in which
+    parameters may change.
+    Copies whose slots disagree do not match.  An item shorter than a window must occur as a whole.  NULL and
+    empty texts never match.  Repeated rows count once.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     items = (benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text")
-             .mapInArrow(_finder("item_id", None), "item_id long, window long, place long, slots array<long>")
+             .mapInArrow(_finder("item_id"), f"item_id {_FOUND}")
              .distinct().checkpoint())
     hashes = items.select("window").distinct()
+    short = [r["size"] for r in items.filter(F.col("size") < WINDOW).select("size").distinct().collect()]
     blocks = max(1, -(-hashes.count() // BLOCK_HASHES))
     found = None
     for block in range(blocks):
@@ -151,27 +208,31 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.
         if not len(part):
             continue
         known = spark.sparkContext.broadcast(np.sort(part.astype(np.uint64)))
-        hits = docs.mapInArrow(_finder("doc_id", known), "doc_id long, window long, place long, slots array<long>")
+        hits = docs.mapInArrow(_finder("doc_id", known, short), f"doc_id {_FOUND}").drop("size", "template")
         found = hits if found is None else found.unionByName(hits)
     if found is None:
         found = spark.createDataFrame([], "doc_id long, window long, place long, slots array<long>")
 
-    matches = found.join(items.select("item_id", "window", F.col("place").alias("item_place"),
+    matches = found.join(items.select("item_id", "window", F.col("place").alias("item_place"), "template",
                                       F.col("slots").alias("item_slots")), "window")
-    pairs = F.filter(F.arrays_zip("item_slots", "slots"), lambda p: p["item_slots"] != 0)
     # One copy of an item keeps its distance to the item's start; a changed distance begins another part.
-    copies = (matches.withColumn("shift", F.col("place") - F.col("item_place"))
-              .groupBy("doc_id", "item_id", "shift")
-              .agg(F.collect_set("item_place").alias("places"), F.array_distinct(F.flatten(F.collect_set(pairs)))
-                   .alias("pairs")))
-    consistent = F.size("pairs") == F.size(F.array_distinct(F.col("pairs.item_slots")))
-    changed = F.size(F.filter("pairs", lambda p: p["item_slots"] != p["slots"]))
-    total = items.groupBy("item_id").agg(F.countDistinct("place").alias("item_windows"))
-    return (copies.filter(consistent).withColumn("changed", changed)
-            .groupBy("doc_id", "item_id")
-            .agg(F.size(F.array_distinct(F.flatten(F.collect_set("places")))).cast("long").alias("matched_windows"),
-                 F.min("changed").cast("long").alias("changed_slots"))
-            .join(total, "item_id").filter(F.col("matched_windows") >= F.lit(min_share) * F.col("item_windows"))
+    copies = (matches.groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
+              .agg(F.collect_set(F.struct("item_place", "template", "item_slots", "slots")).alias("windows"))
+              .select("doc_id", "item_id", "windows")
+              .mapInArrow(_judge, "doc_id long, item_id long, places array<long>, templates array<long>, changed long"))
+    total = items.groupBy("item_id").agg(F.countDistinct("place").alias("item_windows"),
+                                         F.countDistinct(F.when(F.col("template"), F.col("place"))).alias("item_templates"))
+
+    def distinct(places: str) -> Column:
+        return F.size(F.array_distinct(F.flatten(F.collect_set(places)))).cast("long")
+
+    share = F.lit(min_share)
+    return (copies.filter(F.size("places") > 0).groupBy("doc_id", "item_id")
+            .agg(distinct("places").alias("matched_windows"), distinct("templates").alias("matched_templates"),
+                 F.min_by("changed", F.struct(-F.size("places"), "changed")).alias("changed_slots"))
+            .join(total, "item_id")
+            .filter((F.col("matched_windows") >= share * F.col("item_windows"))
+                    | ((F.col("matched_templates") > 0) & (F.col("matched_templates") >= share * F.col("item_templates"))))
             .select("doc_id", "item_id", "matched_windows", "item_windows", "changed_slots"))
 
 

@@ -140,6 +140,20 @@ def test_decontamination_finds_changed_parameters(spark):
     assert found[1] == 0 and found[2] == 3 and found[3] == 0 and not {4, 5, 6} & set(found)
 
 
+def leaks(spark, items, texts):
+    """(document, item) pairs by their places in the lists."""
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    return {(r.doc_id, r.item_id) for r in decontamination.benchmark_leaks(docs, benchmark).collect()}
+
+
+def test_decontamination_finds_short_items_and_those_full_of_numbers(spark):
+    items = ["A car goes 60 km in 2 hours and 90 km in 3 hours. Find its speed in km per hour.",
+             "What is the capital city of France?", "2 + 2 = 4"]
+    texts = [f"Well then. {item} Thanks." for item in items] + ["A car goes to the capital city in 2 hours, 2 of them 4"]
+    assert leaks(spark, items, texts) == {(0, 0), (1, 1), (2, 2)}
+
+
 def test_language_and_quality_on_held_out_rows(spark, sf_dir):
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "lang", "text")
     found = language_id.document_languages(spark, sf_dir).join(docs, "doc_id").filter("held_out").collect()
