@@ -4,8 +4,9 @@ A benchmark question is often copied with other numbers, names or units.  Both
 texts are therefore turned into templates: each number, capitalised word and
 unit becomes a typed placeholder, a *slot*, and every other word stays (A-Z
 lower-cased, punctuation dropped).  Windows of template tokens are matched by
-hash.  A match counts only if the slots agree: within one copy, the same
-value of the question must always stand for the same value of the document.  Windows are
+hash.  Changed names and units must agree: within one copy, a value of the
+question stands for one other value of the document.  A number may have several
+roles in a question, so each of its places may change on its own.  Windows are
 also matched with capitalised words as they are, which finds copies in other
 case, and with every token as it is, which finds verbatim copies of questions
 made of little else than slots.  A question shorter than a window is matched as
@@ -152,11 +153,17 @@ def _finder(key: str, wanted=None,
 _FOUND = "long, window long, place long, size int, template boolean, slots array<long>"
 
 
-def _disagreeing(copy: np.ndarray, old: np.ndarray, new: np.ndarray) -> np.ndarray:
-    """Mark the windows of copies in which a value stands for several others."""
-    window, k = np.nonzero(old)
-    swaps = np.unique(np.column_stack([copy[window], old[window, k], new[window, k]]), axis=0)
-    return np.isin(copy, swaps[1:, 0][(swaps[1:, :2] == swaps[:-1, :2]).all(axis=1)])
+def _disagreeing(copy: np.ndarray, place: np.ndarray, old: np.ndarray, new: np.ndarray) -> np.ndarray:
+    """Mark the windows with a changed name or unit that most changes of the same value in the copy do not share."""
+    window, k = np.nonzero((old != new) & (old % 2 == 0))
+    out = np.zeros(len(copy), dtype=bool)
+    if len(window):
+        swaps, swap = np.unique(np.column_stack([copy[window], old[window, k], new[window, k]]), axis=0, return_inverse=True)
+        swap = swap.ravel()
+        votes = np.bincount(np.unique(np.column_stack([swap, place[window] + k]), axis=0)[:, 0])
+        value = np.unique(swaps[:, :2], axis=0, return_inverse=True)[1].ravel()
+        out[window[(2 * votes <= np.bincount(value, votes)[value])[swap]]] = True
+    return out
 
 
 def _lists(copy: np.ndarray, place: np.ndarray, copies: int) -> pa.ListArray:
@@ -174,7 +181,7 @@ def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place, template, old, new = windows.flatten().flatten()
         place, template = place.to_numpy(), template.to_numpy(zero_copy_only=False)
         old, new = (x.flatten().to_numpy().reshape(-1, WINDOW) for x in (old, new))
-        counts = ~_disagreeing(copy, old, new)
+        counts = ~_disagreeing(copy, place, old, new)
         copy, place, template, old, new = (x[counts] for x in (copy, place, template, old, new))
         window, k = np.nonzero(old != new)
         swaps = np.unique(np.column_stack([copy[window], old[window, k], new[window, k]]), axis=0)
@@ -191,7 +198,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.
     number of the item's values that the document replaced.  An item counts as
     leaked when at least ``min_share`` of its windows match, or of those in which
     parameters may change.
-    Copies whose slots disagree do not match.  An item shorter than a window must occur as a whole.  NULL and
+    Windows whose changed names or units disagree with the rest of the copy do
+    not match.  An item shorter than a window must occur as a whole.  NULL and
     empty texts never match.  Repeated rows count once.
     """
     spark = docs.sparkSession

@@ -154,6 +154,13 @@ def test_decontamination_finds_short_items_and_those_full_of_numbers(spark):
     assert leaks(spark, items, texts) == {(0, 0), (1, 1), (2, 2)}
 
 
+def test_decontamination_drops_only_windows_whose_slots_disagree(spark):
+    items = ["we know that Anna gives some of the apples to her mother while Anna walks slowly back home",
+             "there are 5 apples in the basket and also 5 pears on the old table near the door"]
+    texts = [items[0].replace("while Anna", "while Emil"), items[1].replace("5 apples", "7 apples").replace("5 pears", "9 pears")]
+    assert leaks(spark, items, texts) == {(0, 0), (1, 1)}
+
+
 def test_language_and_quality_on_held_out_rows(spark, sf_dir):
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "lang", "text")
     found = language_id.document_languages(spark, sf_dir).join(docs, "doc_id").filter("held_out").collect()
