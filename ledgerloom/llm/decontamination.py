@@ -33,6 +33,7 @@ from ledgerloom.sources.tables import read_table
 
 WINDOW = 8  # template tokens
 LITERALS = 5  # of them at least so many that are no slots, unless every token stays as it is
+PASSAGE = 13  # tokens of an item that are a leak if they follow each other unchanged, however long the item
 BLOCK_HASHES = 4_000_000  # benchmark windows that are sent to the tasks at once: 32 MB
 
 UNITS = ("mm cm m km in ft yd mi mg g kg t oz lb ml cl l gal s sec min h hr hrs mph kmh w kw kwh v a hz mb gb tb "
@@ -185,10 +186,15 @@ def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         copy, place, template, old, new = (x[counts] for x in (copy, place, template, old, new))
         window, k = np.nonzero(old != new)
         swaps = np.unique(np.column_stack([copy[window], old[window, k], new[window, k]]), axis=0)
+        same = (old == new).all(axis=1)
+        unchanged = np.unique((copy[same] << 32) + place[same])
+        run = PASSAGE - WINDOW
+        passage = np.zeros(copies, dtype=bool)
+        passage[unchanged[run:][unchanged[run:] - unchanged[:-run] == run] >> 32] = True
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), batch.column("item_id"), _lists(copy, place, copies),
-             _lists(copy[template], place[template], copies), pa.array(np.bincount(swaps[:, 0], minlength=copies))],
-            ["doc_id", "item_id", "places", "templates", "changed"])
+             _lists(copy[template], place[template], copies), pa.array(np.bincount(swaps[:, 0], minlength=copies)),
+             pa.array(passage)], ["doc_id", "item_id", "places", "templates", "changed", "passage"])
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) -> DataFrame:
@@ -197,7 +203,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.
     Columns: doc_id, item_id, matched_windows, item_windows and changed_slots, the
     number of the item's values that the document replaced.  An item counts as
     leaked when at least ``min_share`` of its windows match, or of those in which
-    parameters may change.
+    parameters may change, or when ``PASSAGE`` tokens follow each other unchanged.
     Windows whose changed names or units disagree with the rest of the copy do
     not match.  An item shorter than a window must occur as a whole.  NULL and
     empty texts never match.  Repeated rows count once.
@@ -227,7 +233,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.
     copies = (matches.groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
               .agg(F.collect_set(F.struct("item_place", "template", "item_slots", "slots")).alias("windows"))
               .select("doc_id", "item_id", "windows")
-              .mapInArrow(_judge, "doc_id long, item_id long, places array<long>, templates array<long>, changed long"))
+              .mapInArrow(_judge, "doc_id long, item_id long, places array<long>, templates array<long>, changed long, "
+                                  "passage boolean"))
     total = items.groupBy("item_id").agg(F.countDistinct("place").alias("item_windows"),
                                          F.countDistinct(F.when(F.col("template"), F.col("place"))).alias("item_templates"))
 
@@ -237,9 +244,10 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.
     share = F.lit(min_share)
     return (copies.filter(F.size("places") > 0).groupBy("doc_id", "item_id")
             .agg(distinct("places").alias("matched_windows"), distinct("templates").alias("matched_templates"),
-                 F.min_by("changed", F.struct(-F.size("places"), "changed")).alias("changed_slots"))
+                 F.min_by("changed", F.struct(-F.size("places"), "changed")).alias("changed_slots"),
+                 F.max("passage").alias("passage"))
             .join(total, "item_id")
-            .filter((F.col("matched_windows") >= share * F.col("item_windows"))
+            .filter((F.col("matched_windows") >= share * F.col("item_windows")) | F.col("passage")
                     | ((F.col("matched_templates") > 0) & (F.col("matched_templates") >= share * F.col("item_templates"))))
             .select("doc_id", "item_id", "matched_windows", "item_windows", "changed_slots"))
 

@@ -161,6 +161,12 @@ def test_decontamination_drops_only_windows_whose_slots_disagree(spark):
     assert leaks(spark, items, texts) == {(0, 0), (1, 1)}
 
 
+def test_decontamination_finds_a_long_passage_of_a_longer_item(spark):
+    words = prose(random.Random(3), 90).split()
+    texts = [" ".join(["so", *words[40:60], "end"]), " ".join(["so", *words[40:45], "end"])]
+    assert leaks(spark, [" ".join(words)], texts) == {(0, 0)}
+
+
 def test_language_and_quality_on_held_out_rows(spark, sf_dir):
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "lang", "text")
     found = language_id.document_languages(spark, sf_dir).join(docs, "doc_id").filter("held_out").collect()
