@@ -1,7 +1,7 @@
 """Judge URLs by pattern rules that are indexed by their rarest token.
 
 A rule names a host with all its subdomains and the start of a path; ``*`` in
-either stands for any characters.  Of the complete tokens in a rule, the one
+either stands for any characters of that part.  Of the complete tokens in a rule, the one
 that the fewest URLs contain is its index key.  A URL's tokens fetch the rules
 filed under them, and only those run as regular expressions.
 """
@@ -47,12 +47,15 @@ def _tokens(address: str) -> Column:
 
 def _indexed(rules: DataFrame, addresses: DataFrame) -> DataFrame:
     """Rules with their pattern and the token they are filed under."""
+    start = F.when(F.col("path") == "", "/").otherwise(F.col("path"))
+    escaped = lambda part, anything: F.replace(F.regexp_replace(part, r"([^A-Za-z0-9*])", r"\\$1"), F.lit("*"), F.lit(anything))
     rules = rules.select(F.concat("host", "path").alias("rule"), F.col("verdict").alias("rule_verdict"),
                          # A path that goes on may extend the rule's last token.
-                         F.concat(F.lit("."), "host", F.when(F.col("path") == "", "/").otherwise(F.col("path"))).alias("text"))
-    escaped = F.regexp_replace(F.substring("text", 2, 1 << 30), r"([^A-Za-z0-9*])", r"\\$1")
+                         F.concat(F.lit("."), "host", start).alias("text"),
+                         # Subdomains and a host's * end with the host: a path may hold other addresses.
+                         F.concat(F.lit(r"(?s)^(?:[^/]*\.)?"), escaped("host", "[^/]*"), escaped(start, ".*")).alias("pattern"))
     end = F.when(F.col("rule").contains("/"), "").otherwise(r"?(?:(?<=/)|\z)")
-    rules = rules.withColumn("pattern", F.concat(F.lit(r"(?s)^(?:.*\.)?"), F.replace(escaped, F.lit("*"), F.lit(".*")), end))
+    rules = rules.withColumn("pattern", F.concat("pattern", end))
     literal = F.regexp_extract_all("text", F.lit(r"(?<![A-Za-z0-9*])[A-Za-z0-9]++(?![*]|\z)"), F.lit(0))
     filed = rules.withColumn("token", F.explode(F.concat(literal, F.array(F.lit("")))))
     wanted = bounded_broadcast(filed.select("token").distinct(), BROADCAST_RULES)

@@ -82,9 +82,11 @@ def test_matches_reference_sql(spark, odd_dir, name, job, sql):
 
 def test_url_rules_take_the_longest_fit(spark):
     rules = url_rules.rule_table(spark, [("example.com", "", "block"), ("example.com", "/ok/", "allow"), ("ads.*", "/", "block"),
-                                         ("net", "/x", "block")])
+                                         ("net", "/x", "block"), ("*.track.io", "/", "block")])
     urls = {"http://EXAMPLE.com": "example.com", "https://a.example.com/ok/1?q=/no": "example.com/ok/",
             "http://badexample.com/": None, "http://ads.shop.de/1": "ads.*/", "http://b.net/xyz": "net/x",
+            "http://web.archive.org/web/2019/http://www.example.com/ok/x": None, "http://shop.org/go/www.b.net/x": None,
+            "http://a.track.io/": "*.track.io/", "http://shop.org/go/a.track.io/": None,
             "example.com/ok/": None, None: None, "": None}
     got = url_rules.judge_urls(table(spark, [(u, "old") for u in urls], "url string, rule string"), rules)
     assert {r.url: r.rule for r in got.collect()} == urls
