@@ -7,8 +7,12 @@ the entity, measured as a share of the entity's own information,
 
     disclosure = 1 - log P(entity | term) / log P(entity).
 
-Terms that stand near an entity in several different contexts and reach the
-threshold are masked too, in the documents that hold that entity.
+Terms that reach the threshold are masked too, in the documents that hold that
+entity.  For an entity with several different contexts these are the terms of
+its whole documents that come back in enough contexts.  An entity with fewer has
+no such evidence: there the terms that stand near it each time are judged, by how
+few documents of the corpus hold them.  In a corpus of a few hundred documents or
+less, being rare says too little, and a single context discloses nothing.
 """
 
 from __future__ import annotations
@@ -93,34 +97,50 @@ def _terms(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}{3,}+"), F.lit(0)))
 
 
+def _beside(span: Column) -> Column:
+    """The text on either side of a span."""
+    return F.concat_ws(" ", F.substring("text", F.greatest(span["start"] - NEAR_CHARS, F.lit(0)) + 1,
+                                        F.least(span["start"], F.lit(NEAR_CHARS))),
+                       F.substring("text", span["stop"] + 1, F.lit(NEAR_CHARS)))
+
+
 def disclosing_terms(found: DataFrame, min_contexts: int = MIN_CONTEXTS,
                      min_disclosure: float = MIN_DISCLOSURE) -> DataFrame:
     """Return (doc_id, terms): the words to mask in the documents of ``found`` (doc_id, text, base)."""
     near = (found.filter(F.size("base") > 0).withColumn("span", F.explode("base"))
-            .select("doc_id", F.lower("span.value").alias("entity"), F.concat_ws(
-                " ", F.substring("text", F.greatest(F.col("span.start") - NEAR_CHARS, F.lit(0)) + 1,
-                                 F.least(F.col("span.start"), F.lit(NEAR_CHARS))),
-                F.substring("text", F.col("span.stop") + 1, F.lit(NEAR_CHARS))).alias("context"))
-            .withColumn("terms", F.array_except(_terms(F.col("context")), _terms(F.col("entity"))))
-            .withColumn("context", F.xxhash64("context")).checkpoint())
+            .select("doc_id", F.lower("span.value").alias("entity"), _beside(F.col("span")).alias("context"))
+            .select("doc_id", "entity", F.xxhash64("context").alias("context"),
+                    F.array_except(_terms(F.col("context")), _terms(F.col("entity"))).alias("terms")).checkpoint())
     # A context that copies repeat counts once.
-    pairs = (near.select("entity", "context", F.explode("terms").alias("term")).distinct()
+    known = (near.select("entity", "context").distinct().groupBy("entity")
+             .agg(F.least(F.count(F.lit(1)), F.lit(min_contexts)).alias("enough")).checkpoint())
+    often = bounded_broadcast(known.filter(F.col("enough") >= min_contexts).select("entity"), BROADCAST_TERMS)
+    first = F.filter("base", lambda s: F.lower(s["value"]) == F.col("entity"))[0]
+    whole = (found.filter(F.size("base") > 0)
+             .withColumn("entity", F.explode(F.array_distinct(F.transform("base", lambda s: F.lower(s["value"])))))
+             .join(often, "entity")
+             .select("doc_id", "entity", F.xxhash64(_beside(first)).alias("context"),
+                     F.array_except(_terms(F.col("text")), _terms(F.col("entity"))).alias("terms")).checkpoint())
+    beside = near.unionByName(whole).select("doc_id", "entity", "context", F.explode("terms").alias("term"))
+    pairs = (beside.select("entity", "context", "term").distinct()
              .groupBy("entity", "term").agg(F.count(F.lit(1)).alias("contexts"))
-             .filter(F.col("contexts") >= min_contexts).select("entity", "term").checkpoint())
+             .join(known, "entity").filter("contexts >= enough").select("entity", "term").checkpoint())
     held = near.select("doc_id", "entity").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("entity_docs"))
-    words = near.select("doc_id", "entity", F.explode("terms").alias("term"))
+    words = beside.select("doc_id", "entity", "term")
     both = (words.distinct().join(pairs, ["entity", "term"]).groupBy("entity", "term")
-            .agg(F.count(F.lit(1)).alias("both_docs")).join(held, "entity"))
+            .agg(F.count(F.lit(1)).alias("both_docs")).join(held, "entity").join(known, "entity"))
     documents = float(max(found.count(), 2))
 
     def disclosure(term_docs: str) -> Column:
-        return 1 - F.log(F.col("both_docs") / F.col(term_docs)) / F.log(F.col("entity_docs") / documents * F.lit(1 - 1e-9))
-
-    # A term is in no fewer documents than it is near entities, so most drop out before the corpus is searched for them.
-    beside = words.select("doc_id", "term").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("near_docs"))
-    likely = both.join(beside, "term").filter(disclosure("near_docs") >= min_disclosure).checkpoint()
-    wanted = bounded_broadcast(likely.select("term").distinct(), BROADCAST_TERMS)
-    spread = (found.select(F.explode(_terms(F.col("text"))).alias("term")).join(wanted, "term")
+        # Contexts short of min_contexts count as documents that hold the term without the entity.
+        others = F.lit(min_contexts) - F.col("enough")
+        return 1 - F.log(F.col("both_docs") / (F.col(term_docs) + others)) / F.log(F.col("entity_docs") / documents * F.lit(1 - 1e-9))
+
+    # A term is in no fewer documents than it is found in here, so many drop out before the corpus is searched for them.
+    least = words.select("doc_id", "term").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("near_docs"))
+    likely = both.join(least, "term").filter(disclosure("near_docs") >= min_disclosure).checkpoint()
+    # Counted before the join, so a common word never meets it once per document.
+    spread = (found.select(F.explode(_terms(F.col("text"))).alias("term"))
               .groupBy("term").agg(F.count(F.lit(1)).alias("term_docs")))
     strong = likely.join(spread, "term").filter(disclosure("term_docs") >= min_disclosure).select("entity", "term")
     return (near.select("doc_id", "entity").distinct().join(strong, "entity").groupBy("doc_id")

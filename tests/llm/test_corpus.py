@@ -198,6 +198,17 @@ def test_personal_data_masks_disclosing_terms(spark):
     assert masked[0] == "please write to <TERM> at <EMAIL> today" and masked[10] == rows[4][1]
 
 
+def test_personal_data_masks_terms_of_rare_entities_and_far_terms(spark):
+    # Names and addresses are made up for the test.
+    filling = "plain text for filling written today with nothing else in it "
+    texts = ["plain text for Zelenka zz@example.org written today"]
+    texts += [f"Marbolo {filling * 3} {c} mm@example.org today" for c in ("apples", "pears", "plums", "grapes")]
+    texts += [filling + str(i) for i in range(400)]
+    found = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    terms = {r.doc_id: [s.value for s in r.spans if s.kind == "term"] for r in found.collect()}
+    assert terms[0] == ["Zelenka"] and all(terms[i] == ["Marbolo"] for i in range(1, 5)) and not terms[9]
+
+
 @pytest.fixture(scope="module")
 def odd_documents(spark):
     """NULL and repeated doc_ids, repeated rows, NULL in every column."""
