@@ -47,23 +47,25 @@ def _names(*args) -> bool:
     return all(isinstance(a, str) for a in args)
 
 
-def sales_kg(qty, unit, pack_measure, pack_unit, factors=UNIT_FACTORS) -> Column:
+def sales_kg(qty, unit, pack_measure, pack_unit, factors=UNIT_FACTORS, weighed_in=None) -> Column:
     """Kg of a sales or order quantity.
 
     Each-units (E, blank or NULL) weigh ``pack_measure`` in ``pack_unit`` per
-    pack; other units divide by their own factor.  An unknown unit gives NULL.
+    pack; other quantities divide by the factor of ``weighed_in``, which is
+    ``unit`` itself unless named.  An unknown unit gives NULL.
     """
-    if _names(qty, unit, pack_measure, pack_unit):
+    weighed_in = unit if weighed_in is None else weighed_in
+    if _names(qty, unit, pack_measure, pack_unit, weighed_in):
         u = f"upper(trim(`{unit}`))"
         return F.expr(
             f"CASE WHEN {u} IS NULL OR {u} IN ('', 'E') "
             f"THEN try_divide(CAST(`{qty}` AS DOUBLE) * CAST(`{pack_measure}` AS DOUBLE), "
             f"{_factor_case(f'`{pack_unit}`', factors)}) "
-            f"ELSE try_divide(CAST(`{qty}` AS DOUBLE), {_factor_case(f'`{unit}`', factors)}) END")
+            f"ELSE try_divide(CAST(`{qty}` AS DOUBLE), {_factor_case(f'`{weighed_in}`', factors)}) END")
     u = upper_trim(unit)
     each = u.isNull() | (u == "") | (u == "E")
     return (F.when(each, F.try_divide(_dbl(qty) * _dbl(pack_measure), unit_factor(pack_unit, factors)))
-            .otherwise(F.try_divide(_dbl(qty), unit_factor(unit, factors))))
+            .otherwise(F.try_divide(_dbl(qty), unit_factor(weighed_in, factors))))
 
 
 def stock_kg(qty, unit, pack_measure, pack_unit, factors=UNIT_FACTORS) -> Column:

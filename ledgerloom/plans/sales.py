@@ -185,7 +185,8 @@ def order_fact(orders: DataFrame, products: DataFrame, customers: DataFrame, rat
         F.col("currency").alias("_rate_ccy"), F.col("rate").alias("_latest_rate"))
     joined = joined.withColumn("_rate_ccy_key", _order_rate_currency(fx_policy))
     joined = joined.join(latest, joined["_rate_ccy_key"] == latest["_rate_ccy"], "left")
-    open_kg = sales_kg("quantity_open", "price_um", "pack_measure", "pack_unit", factors)
+    # The quantity unit tells packs from weights; weights are entered in the price's unit.
+    open_kg = sales_kg("quantity_open", "qty_um", "pack_measure", "pack_unit", factors, weighed_in="price_um")
     ppk = price_per_kg("gross_price", "price_um", "pack_measure", "pack_unit", factors)
     cost = F.when(F.col("source_database").isin(*standard_cost_sources), F.col("standard_cost")) \
         .otherwise(F.col("average_cost")).cast("double")
@@ -667,7 +668,7 @@ b as (
 ),
 k as (
   select b.*,
-    case when price_um is null or upper(trim(price_um)) in ('', 'E') then quantity_open::double * pm / fpu
+    case when qty_um is null or upper(trim(qty_um)) in ('', 'E') then quantity_open::double * pm / fpu
          else quantity_open::double / fp end as kg,
     case when upper(trim(price_um)) = 'E' then gross_price::double / nullif(pm, 0) * fpu
          else gross_price::double * fp end as ppk,

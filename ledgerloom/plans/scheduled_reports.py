@@ -51,9 +51,10 @@ def write_reports(spark: SparkSession, root: str, target: str, report_group: str
 
 
 def current_report(spark: SparkSession, target: str, report_group: str, as_of, report: str) -> DataFrame:
-    """The report as its newest run wrote it."""
+    """The report as its newest run wrote it, in the order of its rows."""
     files = spark.read.parquet(report_folder(target, report_group, as_of, report)).inputFiles()
-    return spark.read.parquet(max(file.rsplit("/", 1)[0] for file in files))
+    rows = spark.read.parquet(max(file.rsplit("/", 1)[0] for file in files))
+    return rows.orderBy("row_order") if "row_order" in rows.columns else rows
 
 
 def scheduled_reports_job(spark: SparkSession, root: str, report_group: str = "morning",

@@ -15,7 +15,7 @@ from ledgerloom.operators.joins import splittable_join
 from ledgerloom.plans.cube import load_cube_facts
 from ledgerloom.plans.production import production_cost_report, production_opex
 from ledgerloom.plans.receivables import load_receivable_snapshot, open_receivables
-from ledgerloom.plans.sales import KPI_COMPARISONS, kpi_windows
+from ledgerloom.plans.sales import KPI_COMPARISONS, kpi_windows, open_orders
 from ledgerloom.sources import csv_exports
 from ledgerloom.sources.snapshots import LoadRefused
 from ledgerloom.sources.tables import ErpTables
@@ -45,6 +45,27 @@ def test_receivables_round_once_and_keep_large_amounts(spark, sf_dir):
     assert got == {"IN": Decimal("1.00"), "CM": -big}
 
 
+def test_open_order_weights(spark, sf_dir):
+    """Packs weigh what the package says; weights are in the price's unit."""
+    lines = [(1, "E", "KG", 10.0), (2, None, "LB", 10.0), (3, " ", "E", 10.0), (4, "KG", "LB", 10.0 / 2.2046), (5, "LB", "kg ", 10.0),
+             (6, "KG", "E", 10.0), (7, "lb", "XX", None), (8, " e", None, 10.0), (9, "KG", None, None)]
+    orders = spark.createDataFrame(
+        [(num, 1, "WESTFORD", "c", "p", "BAG", dt.date(2026, 12, 1), dt.date(2026, 12, 9), "USD", Decimal(10), unit, Decimal(2), price_unit, "O",
+          False, False) for num, unit, price_unit, _ in lines],
+        "order_num long, line_no int, source_database string, cust_key string, product_key string, packaging_code string, order_date date, "
+        "ship_date date, order_currency string, quantity_open decimal(13,2), qty_um string, gross_price decimal(18,4), price_um string, "
+        "order_status string, cancelled boolean, closed boolean")
+    t = ErpTables(spark, sf_dir)
+    package = t.product_packages.limit(1).withColumns({
+        "source_database": F.lit("WESTFORD"), "product_key": F.lit("p"), "packaging_code": F.lit("BAG"),
+        "pack_measure": F.lit(Decimal("2204.60")), "pack_unit": F.lit("G")})
+    customer = t.customer_master.limit(1).withColumn("cust_key", F.lit("c"))
+    got = {r.order_num: r.open_kg for r in open_orders(orders, package, customer, t.rates).collect()}
+    packs = {1, 2, 3, 8}
+    want = {num: 10 * 2.2046 if num in packs else kg for num, _, _, kg in lines}
+    assert got == pytest.approx(want)
+
+
 def test_number_with_a_line_break_is_no_number(spark):
     texts = spark.createDataFrame([("12.00",), ("12.00\n",)], "x string")
     assert [r[0] for r in texts.select(parse_plain_decimal("x", 9, 2)).collect()] == [Decimal("12.00"), None]
