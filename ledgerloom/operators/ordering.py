@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
-def number_rows(df: DataFrame, order: Sequence[Column], name: str = "row_order") -> DataFrame:
-    """Add ``name`` = position of each row in ``order`` (1-based, consecutive)."""
+def number_rows(df: DataFrame, order: Sequence[Column], name: str = "row_order", kind: str = "int") -> DataFrame:
+    """Add ``name`` = position of each row in ``order`` (1-based, consecutive); ``kind`` long for over 2^31 rows."""
     spark = df.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     keys = list(order) + [F.col("_salt")]
@@ -41,7 +41,7 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "row_order")
         F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)))
     return (ranged.join(F.broadcast(offsets.select("_part", "_offset")), "_part")
-            .withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast("int"))
+            .withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast(kind))
             .drop("_part", "_local", "_offset"))
 
 
