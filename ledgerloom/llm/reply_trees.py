@@ -13,6 +13,7 @@ so no text can pass for a mark.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 START, END = "<|im_start|>", "<|im_end|>"
 ROLE_BREAK = "<|br|>"  # a line break within a role
+ESCAPED = re.compile(r"<\\(\\*)\|")
 LEARNED_ROLES = ("assistant",)
 READ = "conv_id {id}, branch int, turns array<struct<role: string, text: string>>, learned string, chars long"
 
@@ -34,15 +36,17 @@ def _jumps(replies: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     reach = (replies.join(known, ["conv_id", "parent"], "left")
              .select("conv_id", "id", F.when(F.col("known"), F.col("parent")).alias("up"), F.lit(1).cast("long").alias("length"),
                      "score").checkpoint())
-    tables, longest = [], reach.groupBy("conv_id").count().agg(F.max("count")).first()[0] or 0
-    while not reach.filter("up is not null").isEmpty() and 1 << len(tables) <= longest:
-        tables.append(reach.filter("up is not null").select("conv_id", "id", "up"))
-        above = reach.select("conv_id", F.col("id").alias("up"), F.col("up").alias("next"), F.col("length").alias("more"),
-                             F.col("score").alias("extra"))
-        reach = (reach.join(above, ["conv_id", "up"], "left")
-                 .select("conv_id", "id", F.col("next").alias("up"), (F.col("length") + F.coalesce("more", F.lit(0))).alias("length"),
-                         (F.col("score") + F.coalesce("extra", F.lit(0.0))).alias("score")).checkpoint())
-    return reach.filter("up is null").drop("up"), tables
+    longest = reach.groupBy("conv_id").count().agg(F.max("count")).first()[0] or 0
+    tables, ended, going = [], reach.filter("up is null"), reach.filter("up is not null")
+    while not going.isEmpty() and 1 << len(tables) <= longest:
+        tables.append(going.select("conv_id", "id", "up"))
+        above = ended.unionByName(going).select("conv_id", F.col("id").alias("up"), F.col("up").alias("next"),
+                                                F.col("length").alias("more"), F.col("score").alias("extra"))
+        reach = (going.join(above, ["conv_id", "up"])
+                 .select("conv_id", "id", F.col("next").alias("up"), (F.col("length") + F.col("more")).alias("length"),
+                         (F.col("score") + F.col("extra")).alias("score")).checkpoint())
+        ended, going = ended.unionByName(reach.filter("up is null")), reach.filter("up is not null")
+    return ended.drop("up"), tables
 
 
 def reply_paths(replies: DataFrame, branches: int = 1) -> DataFrame:
@@ -102,19 +106,17 @@ def format_conversations(messages: DataFrame, replies: DataFrame, branches: int
     return whole.select("conv_id", "branch", F.array_join("turns.turn_text", "").alias("text"), "loss")
 
 
-def _unescape(texts: pd.Series) -> pd.Series:
-    return texts.str.replace(r"<\\(\\*)\|", r"<\1|", regex=True)
+def _unescape(text: str) -> str:
+    return ESCAPED.sub(r"<\1|", text)
 
 
 def _read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         turns, learned = [], []
         for text, loss in zip(batch["text"], batch["loss"]):
-            parts = pd.Series(text.split(END + "\n")[:-1], dtype=object).str.removeprefix(START).str.split("\n", n=1)
-            roles = _unescape(parts.str[0].str.replace(ROLE_BREAK, "\n", regex=False))
-            turns.append([{"role": r, "text": t} for r, t in zip(roles, _unescape(parts.str[1]))])
-            spans = pd.Series([text[s["start"]:s["start"] + s["length"]] for s in loss], dtype=object)
-            learned.append("".join(_unescape(spans)))
+            parts = (turn.removeprefix(START).partition("\n") for turn in text.split(END + "\n")[:-1])
+            turns.append([{"role": _unescape(role.replace(ROLE_BREAK, "\n")), "text": _unescape(said)} for role, _, said in parts])
+            learned.append("".join(_unescape(text[s["start"]:s["start"] + s["length"]]) for s in loss))
         yield pd.DataFrame({"conv_id": batch["conv_id"], "branch": batch["branch"], "turns": turns, "learned": learned,
                             "chars": batch["text"].str.len()})
 
