@@ -83,19 +83,3 @@ def snap_to_period(day: str | Column, year_period: str | Column) -> Column:
     return (F.when(p_month > F.month(d), first)
             .when(p_month < F.month(d), F.last_day(first))
             .otherwise(d))
-
-
-def fiscal_period(df, date_col: str, calendar, fiscal_sources, source_col: str = "source_database"):
-    """Posting period ``yyyyMM`` of a document date.
-
-    Sources in ``fiscal_sources`` take the month of the fiscal calendar
-    range (period_begin_date .. period_end_date, month_number) holding the
-    date; others, and dates outside the calendar, take the calendar month.
-    """
-    from ledgerloom.operators.lookups import range_lookup
-    out = range_lookup(df, calendar, date_col, "period_begin_date", "period_end_date", ["month_number"])
-    fiscal = F.col(source_col).isin(*fiscal_sources) & F.col("month_number").isNotNull()
-    month = F.when(fiscal, F.col("month_number")).otherwise(F.month(date_col))
-    return (out.withColumn("fiscal_month", month)
-            .withColumn("year_period", F.format_string("%04d%02d", F.year(date_col), F.col("fiscal_month")))
-            .drop("month_number"))

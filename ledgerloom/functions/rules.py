@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,12 +11,6 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.text import col, upper_trim
 
 
-def debit_credit_sign(side: str | Column) -> Column:
-    """+1 for a debit, -1 for a credit, NULL for an unreadable side."""
-    s = upper_trim(side)
-    return F.when(s == "DR", F.lit(1)).when(s == "CR", F.lit(-1))
-
-
 def signed_ledger_amount(amount: str | Column, side: str | Column) -> Column:
     """Debits positive, credits negative, anything else NULL."""
     s = upper_trim(side)
@@ -23,11 +18,6 @@ def signed_ledger_amount(amount: str | Column, side: str | Column) -> Column:
     return F.when(s == "DR", a).when(s == "CR", -a)
 
 
-def credit_sign(ref_type: str | Column, credit_types: Sequence[str]) -> Column:
-    """-1 for document types that are credits, else +1."""
-    return F.when(col(ref_type).isin(*credit_types), F.lit(-1)).otherwise(F.lit(1))
-
-
 # Receivable aging by days past the due date: (upper bound inclusive, label).
 AR_BUCKETS = (
     (-31, "Due > 30 D"),
@@ -67,6 +57,51 @@ def classify(value: str | Column, rules: Sequence[tuple[Sequence[str], str]],
     return out.otherwise(F.lit(default).cast("string"))
 
 
+@dataclass(frozen=True)
+class Rule:
+    """A label for rows that meet every condition: a column has one of the values, compared trimmed and in any case.
+
+    A value ending in ``*`` stands for all texts that begin with it.
+    """
+    label: str
+    where: Mapping[str, Sequence[str]]
+
+    def holds(self) -> Column:
+        out = F.lit(True)
+        for name, values in self.where.items():
+            text = upper_trim(name)
+            exact = [v.strip().upper() for v in values if not v.endswith("*")]
+            fits = text.isin(*exact) if exact else F.lit(False)
+            for value in values:
+                if value.endswith("*"):
+                    fits = fits | text.startswith(value[:-1].strip().upper())
+            out = out & fits
+        return out
+
+
+def first_rule(rules: Sequence[Rule], default: Column | None = None) -> Column:
+    """Label of the first rule that a row meets; NULL meets no condition."""
+    out = F.lit(None).cast("string") if default is None else default
+    for rule in reversed(rules):
+        out = F.when(rule.holds(), F.lit(rule.label)).otherwise(out)
+    return out
+
+
+def first_pattern(text: str | Column, patterns: Sequence[tuple[str, str]]) -> Column:
+    """Struct (kind, name) of the first of the (regular expression, kind) patterns found in ``text``.
+
+    ``name`` is the pattern's first group, trimmed.  The struct is NULL when no pattern
+    fits or the name is blank.
+    """
+    t = col(text)
+    out = F.lit(None).cast("struct<kind: string, name: string>")
+    for pattern, kind in reversed(patterns):
+        name = F.trim(F.regexp_extract(t, pattern, 1))
+        found = F.when(name != "", F.struct(F.lit(kind).alias("kind"), name.alias("name")))
+        out = F.when(t.rlike(pattern), found).otherwise(out)
+    return out
+
+
 def counterparty(remark: str | Column) -> Column:
     """Counterparty named in a journal remark after ``Customer: `` or ``Vendor: ``.
 

@@ -66,8 +66,3 @@ def parse_time_strict(c: str | Column, fmt: str) -> Column:
 def parse_packed_time(c: str | Column) -> Column:
     """The ERP's packed ``yyyyMMddHH:mm:ss`` creation stamp; bad text is NULL."""
     return parse_time_lenient(c, "yyyyMMddHH:mm:ss")
-
-
-def concat_strict(*cols: str | Column) -> Column:
-    """Concatenation that is NULL when any part is NULL (a slicer key)."""
-    return F.concat(*[col(c) for c in cols])

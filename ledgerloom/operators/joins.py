@@ -1,4 +1,4 @@
-"""Join helpers: size-checked broadcasts and null-safe keys."""
+"""Join helpers: size-checked broadcasts and joins whose hot keys can be split."""
 
 from __future__ import annotations
 
@@ -32,12 +32,3 @@ def splittable_join(left: DataFrame, right: DataFrame, keys: str | Sequence[str]
     spread = "_spread_" + keys[0]
     return (left.withColumn(spread, F.hash(*keys)).join(right.withColumn(spread, F.hash(*keys)), [*keys, spread], how)
             .drop(spread))
-
-
-def null_safe_condition(left: DataFrame, right: DataFrame, keys: Sequence[str]):
-    """Join condition on ``keys`` where NULL matches NULL."""
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.conform import Field
 from ledgerloom.functions.periods import DEFAULT_AS_OF, as_date, shift_months, year_period_key
 from ledgerloom.functions.text import clean_text
 from ledgerloom.operators.joins import splittable_join
@@ -13,19 +12,6 @@ from ledgerloom.operators.ordering import number_rows
 from ledgerloom.plans.dimensions import customer_records
 from ledgerloom.sources.tables import ErpTables
 
-# Staging spec of the cash receipt export (raw headers on the right).
-RECEIPT_SPEC = (
-    Field("source_database", kind="keep"),
-    Field("cust_key", "Cust-key"),
-    Field("ref_num", "Ref-Num"),
-    Field("due_date", "Due-Date", "day", "yyyy-MM-dd HH:mm:ss.SSSSSSS"),
-    Field("payment_date", "Payment-date", "day", "yyyy-MM-dd HH:mm:ss.SSSSSSS"),
-    Field("discount_amt", "Discount-amt", "decimal", (38, 2)),
-    Field("posting_year", "Posting-year", "decimal", (18, 0)),
-    Field("year_period", "Year-Period"),
-)
-
-
 def discounts_taken(receipts: DataFrame, customers: DataFrame) -> DataFrame:
     """Receipts with a non-zero discount, the customer's default terms and the period."""
     cust = customer_records(customers).select("cust_key", "cust_name", clean_text("default_terms").alias("terms"))

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.fx import RATE_TABLE_MAX_ROWS, SOURCE_CURRENCY, map_values, monthly_rates
+from ledgerloom.functions.fx import RATE_TABLE_MAX_ROWS, SOURCE_CURRENCY, map_values
 from ledgerloom.functions.periods import DEFAULT_AS_OF, as_date, shift_months
 from ledgerloom.functions.rules import counterparty, signed_ledger_amount
 from ledgerloom.functions.text import upper_trim
@@ -37,20 +37,28 @@ def split_account(acct: str | Column, source: str | Column, layout: Mapping[str,
     return out.otherwise(a)
 
 
+LEDGER_COLUMNS = ("source_database", "journal_number", "seq_number", "origin", "account", "account_type", "posting_year",
+                  "posting_period", "signed_amount", "rate", "amount_usd", "counterparty")
+
+
 def general_ledger(lines: DataFrame, rates: DataFrame, as_of=DEFAULT_AS_OF, months: int = 12,
                    layout=ACCOUNT_LAYOUT, currencies=SOURCE_CURRENCY) -> DataFrame:
     """Journal lines of the last ``months`` months, signed and translated to USD."""
+    return ledger_lines(lines, rates, as_of, months, layout, currencies).select(*LEDGER_COLUMNS)
+
+
+def ledger_lines(lines: DataFrame, rates: DataFrame, as_of=DEFAULT_AS_OF, months: int = 12,
+                 layout=ACCOUNT_LAYOUT, currencies=SOURCE_CURRENCY) -> DataFrame:
+    """The rows of the general ledger with the remark of their journal."""
     since = shift_months(as_date(as_of), -months)
     rows = lines.filter((F.col("posting_date") >= F.lit(since)) & F.col("gl_acct").isNotNull()
                         & ~F.col("gl_acct").contains("%")
                         & (F.col("account_type").isNull() | (F.col("account_type") != "ST")))
     ccy = map_values(F.col("source_database"), currencies)
     rate_set = F.when(F.col("account_type").isin(*SPOT_ACCOUNT_TYPES), F.lit("erp_spot")).otherwise(F.lit("erp_average"))
-    spot = monthly_rates(rates, "erp_spot").withColumn("_set", F.lit("erp_spot"))
-    avg = monthly_rates(rates, "erp_average").withColumn("_set", F.lit("erp_average"))
-    fx = bounded_broadcast(spot.unionByName(avg).select(F.col("_set"), F.col("currency").alias("_ccy"),
-                                                        F.col("period").alias("_period"), F.col("rate").alias("_rate")),
-                           RATE_TABLE_MAX_ROWS)
+    fx = bounded_broadcast(rates.filter(F.col("rate_set").isin("erp_spot", "erp_average"))
+                           .groupBy(F.col("rate_set").alias("_set"), F.col("source_currency").alias("_ccy"),
+                                    F.col("period").alias("_period")).agg(F.max("rate").alias("_rate")), RATE_TABLE_MAX_ROWS)
     rows = (rows.withColumn("_ccy_key", ccy).withColumn("_set_key", rate_set)
             .withColumn("_period_key", F.col("posting_year") * 100 + F.col("posting_period")))
     rows = rows.join(fx, (rows["_set_key"] == fx["_set"]) & (rows["_ccy_key"] == fx["_ccy"])
@@ -64,7 +72,7 @@ def general_ledger(lines: DataFrame, rates: DataFrame, as_of=DEFAULT_AS_OF, mont
         signed.alias("signed_amount"),
         rate.alias("rate"),
         F.try_divide(signed.cast("double"), rate).alias("amount_usd"),
-        counterparty("remark").alias("counterparty"),
+        counterparty("remark").alias("counterparty"), "remark",
     )
 
 
@@ -160,40 +168,3 @@ select source_database, journal_number,
 from journal_lines group by all
 having debit <> credit or unknown_lines > 0
 """
-
-
-# Raw headers of the period-balance export: brought-forward debit and credit,
-# then debits and credits of periods 1 to 13, and the ledger year.
-FORWARD_DEBIT, FORWARD_CREDIT = "Debit-Fwd", "Credit-Fwd"
-PERIOD_DEBIT, PERIOD_CREDIT = "Debits@{}", "Credits@{}"
-LEDGER_YEAR = "GL-Year"
-
-
-def net_period_balances(raw: DataFrame, first_year: int = 2022) -> DataFrame:
-    """Net (debit minus credit, missing as 0) opening and period 1-13 balances per account."""
-    def net(debit, credit):
-        return (F.coalesce(F.col(f"`{debit}`").try_cast("decimal(18,2)"), F.lit(0))
-                - F.coalesce(F.col(f"`{credit}`").try_cast("decimal(18,2)"), F.lit(0)))
-    year = F.col(f"`{LEDGER_YEAR}`").try_cast("int")
-    return (raw.filter(year >= first_year)
-            .select("source_database", F.col("`System-ID`").alias("system_id"),
-                    F.col("`GL-Acct-Ptr`").alias("gl_acct_ptr"), year.alias("fiscal_year"),
-                    net(FORWARD_DEBIT, FORWARD_CREDIT).alias("per_0"),
-                    *[net(PERIOD_DEBIT.format(i), PERIOD_CREDIT.format(i)).alias(f"per_{i}") for i in range(1, 14)]))
-
-
-def map_accounts(lines: DataFrame, account_map: DataFrame, cost_centres: DataFrame,
-                 prefix_len: int = 2) -> DataFrame:
-    """Local account to group account and cost centre.
-
-    ``account_map`` holds (source_database, account, group_account) and
-    ``cost_centres`` (source_database, account, cost_center).  A line whose
-    account has no cost centre falls back on its group account's prefix.
-    Both maps are de-duplicated per key first, so a lookup never multiplies
-    ledger lines.
-    """
-    acc = account_map.groupBy("source_database", "account").agg(F.min("group_account").alias("group_account"))
-    cc = cost_centres.groupBy("source_database", "account").agg(F.min("cost_center").alias("_cc"))
-    out = lines.join(acc, ["source_database", "account"], "left").join(cc, ["source_database", "account"], "left")
-    return (out.withColumn("cost_center", F.coalesce(F.col("_cc"), F.substring("group_account", 1, prefix_len)))
-            .drop("_cc"))

@@ -238,22 +238,22 @@ def actuals(invoices, orders, products, customers, rates, as_of=DEFAULT_AS_OF) -
     """Invoiced sales and open orders as one actuals table from five years back.
 
     Invoices are dated inside their posting month; orders by ship date.
-    Besides the published columns it carries packaging_code and the
-    customer code for the views built on it.
+    Besides the published columns it carries the package, product code and class
+    and the order number for the views built on it.
     """
     as_of = as_date(as_of)
     first_year = as_of.year - 5
     inv = invoice_fact(invoices, products, customers, rates).select(
         F.lit("invoice").alias("doc_kind"), "source_database",
         F.col("invoice_num").alias("doc_num"), "line_no", "cust_key", "product_key", "packaging_code",
-        "product_code", "product_segment",
+        "product_code", "product_class", "product_segment", "order_num",
         snap_to_period("invoice_date", "year_period").alias("period_date"),
         F.col("invoice_date").alias("doc_date"),
         "qty_kg", "revenue_usd", F.col("cogs_usd").alias("cost_usd"))
     ords = order_fact(orders, products, customers, rates, True).select(
         F.lit("order").alias("doc_kind"), "source_database",
         F.col("order_num").alias("doc_num"), "line_no", "cust_key", "product_key", "packaging_code",
-        "product_code", "product_segment",
+        "product_code", "product_class", "product_segment", "order_num",
         F.col("ship_date").alias("period_date"),
         F.col("order_date").alias("doc_date"),
         F.col("open_kg").alias("qty_kg"), F.col("open_revenue_usd").alias("revenue_usd"), "cost_usd")
@@ -594,7 +594,7 @@ def customer_product_kpis_job(t: ErpTables, **kw):
 
 # Reference SQL (DuckDB) for the tests: an independent statement of each table.
 
-def _factor_sql(expr: str) -> str:
+def factor_sql(expr: str) -> str:
     """DuckDB CASE for the unit factor table."""
     whens = " ".join(f"when '{k}' then {float(v)}" for k, v in UNIT_FACTORS.items())
     return f"(case upper(trim({expr})) {whens} end)"
@@ -612,8 +612,8 @@ with {_PRODUCTS_SQL},
 r as (select source_currency as cur, period, max(rate) as rate from rates where rate_set = 'erp_average'
       group by all),
 b as (
-  select i.*, p.pack_measure::double as pm, {_factor_sql('p.pack_unit')} as fpu, p.product_code,
-         p.product_segment, {_factor_sql('i.qty_um')} as fq, {_factor_sql('i.price_um')} as fp,
+  select i.*, p.pack_measure::double as pm, {factor_sql('p.pack_unit')} as fpu, p.product_code,
+         p.product_class, p.product_segment, {factor_sql('i.qty_um')} as fq, {factor_sql('i.price_um')} as fp,
          upper(trim(i.invoice_currency)) as cur
   from invoice_lines i join p using (source_database, product_key, packaging_code) join c using (cust_key)
   where i.cancelled = false and i.year_period >= '200801'
@@ -659,8 +659,8 @@ with {_PRODUCTS_SQL},
 r as (select source_currency as cur, arg_max(rate, period * 1e9 + rate) as rate
       from rates where rate_set = 'erp_average' group by all),
 b as (
-  select o.*, c.country, p.pack_measure::double as pm, {_factor_sql('p.pack_unit')} as fpu, p.product_code,
-         p.product_segment, {_factor_sql('o.price_um')} as fp, upper(trim(o.order_currency)) as cur,
+  select o.*, c.country, p.pack_measure::double as pm, {factor_sql('p.pack_unit')} as fpu, p.product_code,
+         p.product_class, p.product_segment, {factor_sql('o.price_um')} as fp, upper(trim(o.order_currency)) as cur,
          case when o.source_database in ('NORTHMILL', 'SOUTHPORT') then p.standard_cost
               else p.average_cost end::double as unit_cost
   from order_lines o join p using (source_database, product_key, packaging_code) join c using (cust_key)
@@ -709,7 +709,7 @@ from ({_order_valued_sql(False)}) where created_at >= timestamp '2026-12-08 12:0
 ACTUALS_SQL = f"""
 select * from (
   select 'invoice' as doc_kind, source_database, invoice_num as doc_num, line_no, cust_key, product_key,
-    packaging_code, product_code, product_segment,
+    packaging_code, product_code, product_class, product_segment, order_num,
     case when substr(year_period, 5, 2)::int > month(invoice_date)
            then make_date(substr(year_period, 1, 4)::int, substr(year_period, 5, 2)::int, 1)
          when substr(year_period, 5, 2)::int < month(invoice_date)
@@ -719,7 +719,7 @@ select * from (
   from ({INVOICE_VALUED_SQL})
   union all
   select 'order', source_database, order_num, line_no, cust_key, product_key, packaging_code, product_code,
-    product_segment, ship_date, open_kg, open_revenue_usd, cost_usd
+    product_class, product_segment, order_num, ship_date, open_kg, open_revenue_usd, cost_usd
   from ({ORDER_VALUED_SQL})
 ) where period_date is not null and year(period_date) >= 2021
 """

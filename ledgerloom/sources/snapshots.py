@@ -41,10 +41,3 @@ def write_table(df: DataFrame, target: str) -> int:
     """Write a table to the new folder ``target``; return its row count."""
     df.write.parquet(target)
     return df.sparkSession.read.parquet(target).count()
-
-
-def load_audit(df: DataFrame, by: str, distinct_of: str) -> DataFrame:
-    """Row counts and distinct non-blank values of one column per group."""
-    v = F.trim(F.col(distinct_of))
-    return df.groupBy(by).agg(F.count(F.lit(1)).alias("row_count"),
-                              F.countDistinct(F.when(v != "", v)).alias("distinct_values"))

@@ -1,18 +1,18 @@
-"""Generic operators on small made-up rows: specs, ranges, custom fields, trends, scopes."""
+"""Generic operators on small rows made up for these tests: specs, intervals, prefixes, names and rules."""
 
 from __future__ import annotations
 
 import datetime as dt
+import random
 
-import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerloom.functions.conform import Field, conform
-from ledgerloom.functions.text import concat_strict
-from ledgerloom.operators.aggregates import group_total, in_scope, year_trend
-from ledgerloom.operators.lookups import custom_field, range_lookup
-from ledgerloom.plans.ledger import map_accounts, net_period_balances
+from ledgerloom.functions.rules import Rule, first_pattern, first_rule
+from ledgerloom.operators.lookups import interval_lookup, longest_prefix, name_lookup
+from ledgerloom.plans.parties import PARTY_PATTERNS
+from ledgerloom.plans.segments import drop_blocked
 from ledgerloom.sources.csv_exports import read_lookup
 
 
@@ -27,59 +27,66 @@ def test_conform_spec(spark):
     assert r["at"] == dt.datetime(2026, 2, 3, 13, 31, 34) and r["partner"] is None
 
 
-def test_range_lookup_fiscal_calendar(spark):
-    cal = spark.createDataFrame([(dt.date(2020, 1, 1), dt.date(2020, 1, 26), 1),
-                                 (dt.date(2020, 1, 27), dt.date(2020, 2, 23), 2)],
-                                "period_begin_date date, period_end_date date, month_number int")
-    df = spark.createDataFrame([(dt.date(2020, 1, 26),), (dt.date(2020, 1, 27),), (dt.date(2020, 3, 1),)],
-                               "d date")
-    got = [r["month_number"] for r in range_lookup(df, cal, "d", "period_begin_date", "period_end_date",
-                                                    ["month_number"]).orderBy("d").collect()]
-    assert got == [1, 2, None]
-
-
-def test_custom_field_by_slot(spark):
-    records = spark.createDataFrame([("NORTHMILL", "C1"), ("SOUTHPORT", "C1"), ("SOUTHPORT", "C2")],
-                                    "source_database string, cust_code string")
-    fields = spark.createDataFrame(
-        [("Custfmnt", "NORTHMILL", 3, "C1", "Food"), ("Custfmnt", "NORTHMILL", 1, "C1", "wrong"),
-         ("CUSTFMNT", "SOUTHPORT", 1, "C1", "Feed")],
-        "program_id string, source_database string, sequence_1 int, data_key string, data_value string")
-    slots = spark.createDataFrame([("custfmnt", "NORTHMILL", 3), ("custfmnt", "SOUTHPORT", 1)],
-                                  "program_id string, source_database string, sequence_1 int")
-    got = {(r["source_database"], r["cust_code"]): r["segment"]
-           for r in custom_field(records, fields, slots, "cust_code", "segment").collect()}
-    assert got == {("NORTHMILL", "C1"): "Food", ("SOUTHPORT", "C1"): "Feed", ("SOUTHPORT", "C2"): None}
-
-
-def test_trend_scope_totals_and_labels(spark):
-    df = spark.createDataFrame([("A", "food", dt.date(2026, 3, 1), 5.0), ("A", "FOOD", dt.date(2025, 3, 1), 0.0),
-                                ("B", "feed", dt.date(2022, 3, 1), 2.0), ("B", "pet", dt.date(2026, 1, 1), 1.0)],
-                               "g string, div string, d date, v double")
-    trend = {r["g"]: r for r in year_trend(df, ["g"], "v", "d", "2026-12-15").collect()}
-    assert trend["A"]["y2026"] == 5.0 and trend["A"]["y2025"] is None and trend["B"]["y2022"] == 2.0
-    assert in_scope(df, {"div": ["Food", "feed"]}).count() == 3
-    totals = {r["d"]: r["t"] for r in group_total(df, ["g"], "v", "t").collect()}
-    assert totals[dt.date(2026, 3, 1)] == 5.0 and totals[dt.date(2022, 3, 1)] == 3.0
-    lab = spark.createDataFrame([("X", None), ("X", "Y")], "a string, b string")
-    assert [r[0] for r in lab.select(concat_strict("a", "b")).collect()] == [None, "XY"]
-
-
-def test_net_balances_and_account_map(spark):
-    cols = ["source_database", "System-ID", "GL-Acct-Ptr", "GL-Year", "Debit-Fwd", "Credit-Fwd"]
-    cols += [f"Debits@{i}" for i in range(1, 14)] + [f"Credits@{i}" for i in range(1, 14)]
-    row = ["NORTHMILL", "S", "100", "2026", "10", None] + ["1"] * 13 + ["0.5"] * 12 + ["x"]
-    old = ["NORTHMILL", "S", "100", "2021", "10", None] + ["1"] * 13 + ["0.5"] * 13
-    raw = spark.createDataFrame([row, old], T.StructType([T.StructField(c, T.StringType()) for c in cols]))
-    out = net_period_balances(raw).collect()
-    assert len(out) == 1 and float(out[0]["per_0"]) == 10.0 and float(out[0]["per_1"]) == 0.5
-    assert float(out[0]["per_13"]) == 1.0
-    lines = spark.createDataFrame([("NORTHMILL", "A1"), ("NORTHMILL", "A2")], "source_database string, account string")
-    amap = spark.createDataFrame([("NORTHMILL", "A1", "4100"), ("NORTHMILL", "A2", "5200")],
-                                 "source_database string, account string, group_account string")
-    cc = spark.createDataFrame([("NORTHMILL", "A1", "CC9")], "source_database string, account string, cost_center string")
-    got = {r["account"]: r["cost_center"] for r in map_accounts(lines, amap, cc).collect()}
-    assert got == {"A1": "CC9", "A2": "52"}
+def test_interval_lookup_equals_search_of_all(spark):
+    """Overlapping, open, reversed and repeated intervals, days at their ends, keys without any."""
+    rng, day = random.Random(4), lambda n: dt.date(2025, 1, 1) + dt.timedelta(n)
+    intervals = [(rng.choice("ab"), day(start := rng.randrange(900)), None if rng.random() < .2 else day(start + rng.randrange(-5, 400)), i, f"v{i}")
+                 for i in range(120)]
+    intervals += intervals[:5] + [("a", day(10), day(2000), 500, "long"), (None, day(0), None, 501, "lost")]
+    rows = [(i, rng.choice(["a", "b", "c", None]), day(rng.randrange(-30, 950))) for i in range(400)] + [(400, "a", None)]
+    got = interval_lookup(spark.createDataFrame(rows, "i int, k string, d date"),
+                          spark.createDataFrame(intervals, "k string, begin date, end date, id int, v string"), ["k"], "d", "begin", "end",
+                          ["begin", "id"], ["v"], bucket_days=30)
+
+    def best(k, d):
+        fits = [(b, i, v) for key, b, e, i, v in intervals if k == key and d and b <= d and (e is None or d <= e) and k]
+        return max(fits)[2] if fits else None
+    assert sorted(tuple(r)[::3] for r in got.collect()) == [(i, best(k, d)) for i, k, d in rows]
+
+
+def test_longest_prefix_wins(spark):
+    prefixes = [("S", "", "all"), ("S", "10", "ten"), ("S", "10-05", "labs"), ("S", "10-05", "zzz"), ("T", "9", "nine")]
+    rows = [("S", "10-05-1"), ("S", "10-04"), ("S", "1"), ("S", None), ("T", "8"), ("T", "9"), ("U", "10")]
+    got = longest_prefix(spark.createDataFrame(rows, "s string, a string"), spark.createDataFrame(prefixes, "s string, prefix string, c string"),
+                         "s", "a", ["c"])
+    assert {tuple(r)[:2]: r.c for r in got.collect()} == {
+        ("S", "10-05-1"): "labs", ("S", "10-04"): "ten", ("S", "1"): "all", ("S", None): None, ("T", "8"): None, ("T", "9"): "nine", ("U", "10"): None}
+    moved = longest_prefix(got.drop("c"), spark.createDataFrame([], "s string, prefix string, c string"), "s", "a", ["c"])
+    assert moved.count() == len(rows) and moved.filter("c is not null").isEmpty()
+
+
+def test_names_match_by_letters_and_digits(spark):
+    masters = spark.createDataFrame([("S", "k1", "Acme, Inc."), ("S", "k1", "Acme (old)"), ("S", "k2", "Caf\u00e9 9"), ("S", "k3", "Twin"), ("S", "k4", "TWIN!"),
+                                     ("S", "k5", "..."), ("T", "k6", "Acme Inc")], "s string, master_key string, master_name string")
+    names = {"ACME inc": ("k1", 1), "acmeold": ("k1", 1), "cafe 9": (None, 0), "CAF\u00c9-9": ("k2", 1), "twin": (None, 2), "?!": (None, 0), None: (None, 0)}
+    rows = spark.createDataFrame([("S", n) for n in names], "s string, n string")
+    assert {r.n: (r.master_key, r.masters) for r in name_lookup(rows, masters, ["s"], "n").collect()} == names
+
+
+def test_first_pattern_that_fits_names_the_party(spark):
+    remarks = {"Charge - CUSTOMER: Vendor: X ": ("customer", "Vendor: X"), "vendor: Y Ltd Voucher 12": ("supplier", "Y Ltd"),
+               "Vendor: Z voucher 12a": ("supplier", "Z voucher 12a"), "vendor:  voucher 1": None, "Customer:": None, "": None, None: None,
+               "customer: two\nlines": ("customer", "two\nlines")}
+    rows = spark.createDataFrame([(r,) for r in remarks], "r string").withColumn("p", first_pattern("r", PARTY_PATTERNS))
+    assert {r.r: r.p and tuple(r.p) for r in rows.collect()} == remarks
+    turned = rows.withColumn("p", first_pattern("r", PARTY_PATTERNS[::-1])).filter("r like '%Voucher 12'")
+    assert turned.first().p.name == "Y Ltd Voucher 12"
+
+
+def test_order_of_rules_decides(spark):
+    rules = [Rule("both", {"a": ["x"], "b": ["y", "z*"]}), Rule("one", {"a": ["X "]})]
+    rows = spark.createDataFrame([(" X", "Zed"), ("x", "q"), ("x", None), (None, "y"), ("w", "y")], "a string, b string")
+    label = lambda some: [r[0] for r in rows.select(first_rule(some, F.lit("other"))).collect()]
+    assert label(rules) == ["both", "one", "one", "other", "other"]
+    assert label(rules[::-1]) == ["one", "one", "one", "other", "other"]
+
+
+def test_blocked_orders_take_unknown_ones_of_their_source_along(spark):
+    rows = spark.createDataFrame([("A", 1), ("A", 2), ("A", None), ("B", 1), ("B", None)], "source_database string, order_num long")
+    blocked = spark.createDataFrame([("A", 1)], "source_database string, order_num long")
+    assert sorted(tuple(r) for r in drop_blocked(rows, blocked).collect() if r[1]) == [("A", 2), ("B", 1)]
+    assert drop_blocked(rows, blocked).filter("order_num is null").count() == 1
+    assert drop_blocked(rows, blocked.limit(0)).count() == 5
 
 
 def test_lookup(spark, tmp_path):
@@ -88,15 +95,3 @@ def test_lookup(spark, tmp_path):
     units = read_lookup(spark, str(path), T.StructType([T.StructField("weight", T.StringType()),
                                                         T.StructField("conversion", T.DoubleType())]))
     assert sorted(tuple(r) for r in units.collect()) == [("K", 1.0), ("lb", 2.2046)]
-
-
-def test_fiscal_period_by_source(spark):
-    from ledgerloom.functions.periods import fiscal_period
-    cal = spark.createDataFrame([(dt.date(2026, 1, 27), dt.date(2026, 2, 23), 2),
-                                 (dt.date(2026, 2, 24), dt.date(2026, 3, 31), 3)],
-                                "period_begin_date date, period_end_date date, month_number int")
-    df = spark.createDataFrame([("NORTHMILL", dt.date(2026, 2, 25)), ("EASTGATE", dt.date(2026, 2, 25)),
-                                ("NORTHMILL", dt.date(2026, 6, 1))], "source_database string, d date")
-    got = sorted((r["source_database"], r["d"].month, r["year_period"])
-                 for r in fiscal_period(df, "d", cal, ["NORTHMILL"]).collect())
-    assert got == [("EASTGATE", 2, "202602"), ("NORTHMILL", 2, "202603"), ("NORTHMILL", 6, "202606")]
