@@ -8,7 +8,7 @@ so they are broadcast; the facts are never shuffled for a lookup.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.fx import cube_rates
@@ -16,7 +16,7 @@ from ledgerloom.functions.periods import cube_period_key
 from ledgerloom.functions.text import clean_text, parse_time_strict
 from ledgerloom.operators.hierarchy import flatten_hierarchy
 from ledgerloom.operators.joins import bounded_broadcast
-from ledgerloom.session import new_folder
+from ledgerloom.sources.catalogue import Catalogue, job_tables
 from ledgerloom.sources.tables import ErpTables
 
 ACCOUNT_LEVELS = 14
@@ -45,20 +45,20 @@ def conform_cube_facts(facts: DataFrame) -> DataFrame:
     )
 
 
-def load_cube_facts(facts: DataFrame, target: str | None = None) -> DataFrame:
-    """Stage the accumulated fact files; fails, writing nothing, on empty input.
+def some_facts(counted: Row) -> None:
+    if not counted["rows"]:
+        raise EmptyLoad("no cube fact file arrived")
+
 
-    With a new folder ``target``, the table is written to ``target/facts`` and its
-    row counts by source file to ``target/counts``.
+def load_cube_facts(facts: DataFrame, catalogue: Catalogue) -> DataFrame:
+    """Publish the accumulated fact files, typed, as the current staged table and return it.
+
+    Its row counts by source file are the table ``cube_fact_counts``.  Without any fact the load fails, and the
+    tables before stay current.
     """
-    if facts.isEmpty():
-        raise EmptyLoad("no cube fact file arrived")
-    staged = conform_cube_facts(facts)
-    if target:
-        staged.write.parquet(f"{target}/facts")
-        written = staged.sparkSession.read.parquet(f"{target}/facts")
-        fact_counts_by_file(written).write.parquet(f"{target}/counts")
-        return written
+    catalogue.publish("load_cube_facts", conform_cube_facts(facts), accept=some_facts)
+    staged = catalogue.read("load_cube_facts")
+    catalogue.publish("cube_fact_counts", fact_counts_by_file(staged))
     return staged
 
 
@@ -269,12 +269,11 @@ FACTS_USD_COLUMNS = ("entity_id", "scenario_name", "account_id", "time_period",
 
 
 def _usd(t: ErpTables) -> DataFrame:
-    return facts_usd(load_cube_facts(t.cube_facts), t.rates)
+    return facts_usd(conform_cube_facts(t.cube_facts), t.rates)
 
 
 def load_cube_facts_job(spark: SparkSession, root: str) -> DataFrame:
-    """Write the staged fact table to a new folder below the work folder and return it."""
-    return load_cube_facts(ErpTables(spark, root).cube_facts, new_folder(spark, "load_cube_facts"))
+    return load_cube_facts(ErpTables(spark, root).cube_facts, job_tables(spark, root))
 
 
 def latest_cube_members_job(spark: SparkSession, root: str) -> DataFrame:

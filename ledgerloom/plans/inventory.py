@@ -239,17 +239,21 @@ def movement_report(movement: DataFrame, products: DataFrame, product_class: str
     return out.select(level.alias("level"), "source_database", "category", "packaging_code", *MOVEMENT_MEASURES)
 
 
-def _stock(t: ErpTables, as_of=DEFAULT_AS_OF) -> DataFrame:
+VELOCITY_COLUMNS = ("source_database", "lot_code", "facility", "product_key", "packaging_code", "kg", "lot_sales_12m",
+                    "months_on_hand")
+
+
+def stock_rows(t: ErpTables, as_of=DEFAULT_AS_OF) -> DataFrame:
     return inventory_fact(t.stock_lots, t.product_packages, t.rates, as_of)
 
 
-def _velocity(t: ErpTables, as_of=DEFAULT_AS_OF) -> DataFrame:
+def velocity_rows(t: ErpTables, as_of=DEFAULT_AS_OF) -> DataFrame:
     sales = actuals(t.invoice_lines, t.order_lines, t.product_packages, t.customer_master, t.rates, as_of)
-    return velocity_fact(_stock(t, as_of), sales, as_of)
+    return velocity_fact(stock_rows(t, as_of), sales, as_of)
 
 
 def inventory_valuation_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return _stock(ErpTables(spark, root), as_of).select(*INVENTORY_COLUMNS)
+    return stock_rows(ErpTables(spark, root), as_of).select(*INVENTORY_COLUMNS)
 
 
 def inventory_movement_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -258,30 +262,28 @@ def inventory_movement_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF)
 
 
 def stock_with_velocity_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return _velocity(ErpTables(spark, root), as_of).select(
-        "source_database", "lot_code", "facility", "product_key", "packaging_code", "kg", "lot_sales_12m",
-        "months_on_hand")
+    return velocity_rows(ErpTables(spark, root), as_of).select(*VELOCITY_COLUMNS)
 
 
 def stock_by_category_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return stock_by_category_report(_stock(ErpTables(spark, root), as_of))
+    return stock_by_category_report(stock_rows(ErpTables(spark, root), as_of))
 
 
 def stock_summary_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return stock_summary(_velocity(ErpTables(spark, root), as_of))
+    return stock_summary(velocity_rows(ErpTables(spark, root), as_of))
 
 
 def stock_by_entity_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = ErpTables(spark, root)
-    return stock_by_entity(_stock(t, as_of), _velocity(t, as_of))
+    return stock_by_entity(stock_rows(t, as_of), velocity_rows(t, as_of))
 
 
 def stock_by_warehouse_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return stock_by_warehouse(_stock(ErpTables(spark, root), as_of))
+    return stock_by_warehouse(stock_rows(ErpTables(spark, root), as_of))
 
 
 def inventory_implied_fx_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return inventory_implied_fx(_stock(ErpTables(spark, root), as_of))
+    return inventory_implied_fx(stock_rows(ErpTables(spark, root), as_of))
 
 
 def movement_report_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,

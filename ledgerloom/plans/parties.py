@@ -13,6 +13,7 @@ from ledgerloom.functions.rules import first_pattern
 from ledgerloom.functions.text import upper_trim
 from ledgerloom.operators.lookups import longest_prefix, name_lookup
 from ledgerloom.plans.ledger import GENERAL_LEDGER_SQL, general_ledger, ledger_lines
+from ledgerloom.sources.catalogue import published
 from ledgerloom.sources.tables import ErpTables, landed_feed
 
 # How journal remarks name a customer or supplier, and which of the two; the first pattern that fits counts.
@@ -80,12 +81,14 @@ def company_profit(ledger: DataFrame, companies: DataFrame) -> DataFrame:
 
 def ledger_parties_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, patterns=PARTY_PATTERNS) -> DataFrame:
     t = ErpTables(spark, root)
-    return ledger_parties(t.journal_lines, t.rates, t.customer_master, landed_feed(spark, root, "supplier_master"), as_of, patterns)
+    parties = ledger_parties(t.journal_lines, t.rates, t.customer_master, landed_feed(spark, root, "supplier_master"), as_of, patterns)
+    return published(spark, root, "ledger_parties", parties)
 
 
 def company_profit_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, companies: DataFrame | None = None) -> DataFrame:
     t = ErpTables(spark, root)
-    return company_profit(general_ledger(t.journal_lines, t.rates, as_of), companies or default_companies(spark))
+    profit = company_profit(general_ledger(t.journal_lines, t.rates, as_of), companies or default_companies(spark))
+    return published(spark, root, "company_profit", profit)
 
 
 LEDGER_PARTIES_SQL = r"""

@@ -15,6 +15,7 @@ from ledgerloom.operators.joins import splittable_join
 from ledgerloom.operators.lookups import interval_lookup
 from ledgerloom.plans.dimensions import customer_dimension
 from ledgerloom.plans.sales import BUDGET_RATES, INVOICE_VALUED_SQL, factor_sql, invoice_fact
+from ledgerloom.sources.catalogue import published
 from ledgerloom.sources.tables import ErpTables, landed_feed
 
 
@@ -91,7 +92,7 @@ def team_focus_job(spark: SparkSession, root: str) -> DataFrame:
 def contract_price_check_job(spark: SparkSession, root: str) -> DataFrame:
     t = ErpTables(spark, root)
     sales = invoice_fact(t.invoice_lines, t.product_packages, t.customer_master, t.rates)
-    return contract_price_check(sales, t.customer_master, t.table("contract_prices"))
+    return published(spark, root, "contract_price_check", contract_price_check(sales, t.customer_master, t.table("contract_prices")))
 
 
 CONTRACT_PRICE_CHECK_SQL = f"""

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.sources.catalogue import published
 from ledgerloom.sources.tables import ErpTables
 
 RATE_SETS = ("erp_average", "erp_spot")
@@ -42,7 +43,7 @@ def monthly_rates(rates: DataFrame, rate_sets: Sequence[str] = RATE_SETS) -> Dat
 
 
 def monthly_rates_job(spark: SparkSession, root: str) -> DataFrame:
-    return monthly_rates(ErpTables(spark, root).rates)
+    return published(spark, root, "monthly_rates", monthly_rates(ErpTables(spark, root).rates))
 
 
 MONTHLY_RATES_SQL = """

@@ -1,27 +1,24 @@
 """Scheduled refreshes: rebuild every table of a domain in dependency order.
 
-Each step writes a new version of its table and notes it in a manifest, so a
-failed or repeated run never harms the tables of an earlier one, and a run
-restarted from any step (or from the start) ends in the same state.  Most report steps read the tables written
-before them; the sales tables value the order and invoice lines anew.  The result lists each
-table written with its row count.
+Each step publishes a new version of its table, so a failed or repeated run never harms
+the tables of an earlier one, and a run restarted from any step (or from the start) ends in
+the same state.  Invoice and order lines are valued once, by two steps of their own; the
+steps after them read what they wrote.  The result lists each table with its row count.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
-import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerloom.functions.periods import DEFAULT_AS_OF, DEFAULT_AS_OF_TS, as_date
-from ledgerloom.plans import (budget, cube, dimensions, inventory, ledger, order_reports, production,
-                              receivables, sales)
-from ledgerloom.session import work_dir
-from ledgerloom.sources.snapshots import write_table
+from ledgerloom.plans import (budget, cube, dimensions, inventory, ledger, order_reports, parties,
+                              production, rate_table, receivables, sales, segments)
+from ledgerloom.session import job_folder
+from ledgerloom.sources.catalogue import Catalogue
+from ledgerloom.sources.snapshots import full_load, newest_export
 from ledgerloom.sources.tables import ErpTables
 
 # A step builds its table from the input root and from tables written by
@@ -29,40 +26,31 @@ from ledgerloom.sources.tables import ErpTables
 Step = tuple[str, Callable[[SparkSession, str, Callable[[str], DataFrame]], DataFrame]]
 
 
-_MANIFEST = "table_name string, folder string, written_at timestamp"
+# Tables for later steps alone; the result doesn't list them.
+INTERNAL = ("valued_invoice_lines", "valued_order_lines")
 
 
 def refreshed_table(spark: SparkSession, target: str, name: str) -> DataFrame:
-    """The newest complete version of a table that a refresh wrote below ``target``."""
-    versions = spark.read.schema(_MANIFEST).parquet(f"{target.rstrip('/')}/manifest").filter(F.col("table_name") == name)
-    newest = versions.agg(F.max_by("folder", "written_at").alias("folder")).first()["folder"]
-    if newest is None:
-        raise ValueError(f"no refresh has written {name!r} below {target}")
-    return spark.read.parquet(newest)
+    """The current version of a table that a refresh wrote below ``target``."""
+    return Catalogue(spark, target).read(name)
 
 
 def run_steps(spark: SparkSession, root: str, target: str, steps: Sequence[Step],
               start_at: str | None = None) -> DataFrame:
-    """Write a version of each step's table below ``target``; ``start_at`` resumes at a step."""
-    target = target.rstrip("/")
+    """Publish each step's table below ``target``; ``start_at`` resumes at a step."""
     names = [n for n, _ in steps]
     if start_at is not None and start_at not in names:
         raise ValueError(f"unknown step {start_at!r}")
-    begin = names.index(start_at) if start_at else 0
-
-    def written(name: str) -> DataFrame:
-        return refreshed_table(spark, target, name)
-
-    results = []
+    begin, catalogue, results = names.index(start_at) if start_at else 0, Catalogue(spark, target), []
+    # What a load must bring to replace the table before.
+    loads = {"load_receivable_snapshot": full_load(5), "load_cube_facts": {"accept": cube.some_facts}}
     for i, (name, build) in enumerate(steps):
         if i < begin:
-            results.append((name, written(name).count()))
-            continue
-        folder = f"{target}/{name}/{uuid.uuid4().hex}"
-        rows = write_table(build(spark, root, written), folder)
-        spark.createDataFrame([(name, folder, dt.datetime.now(dt.UTC))], _MANIFEST).write.mode("append").parquet(
-            f"{target}/manifest")
-        results.append((name, rows))
+            rows = catalogue.read(name).count()
+        else:
+            rows = catalogue.publish(name, build(spark, root, catalogue.read), **loads.get(name, {}))["rows"]
+        if name not in INTERNAL:
+            results.append((name, rows))
     return spark.createDataFrame(results, "table_name string, rows bigint")
 
 
@@ -77,30 +65,50 @@ def daily_steps(as_of=DEFAULT_AS_OF) -> list[Step]:
     def t(spark, root):
         return ErpTables(spark, root)
 
+    def lines(spark, root, written):
+        """The input tables with invoice and order lines as the first steps valued them."""
+        return ErpTables(spark, root, invoice_lines=written("valued_invoice_lines"), order_lines=written("valued_order_lines"))
+
+    def valued(job, **kw):
+        return lambda s, r, w: job.over_tables(lines(s, r, w), **kw)
+
     return [
-        ("load_receivable_snapshot", lambda s, r, w: receivables.load_receivable_snapshot(t(s, r).receivable_export)),
+        ("load_receivable_snapshot", lambda s, r, w: newest_export(t(s, r).receivable_export)),
         ("conform_receivables", lambda s, r, w: receivables.conform_receivables(w("load_receivable_snapshot"))),
         ("receivable_load_audit", lambda s, r, w: receivables.receivable_load_audit(w("load_receivable_snapshot"))),
         ("receivable_schema_drift",
          lambda s, r, w: receivables.receivable_schema_drift(w("load_receivable_snapshot"))),
+        ("monthly_rates", lambda s, r, w: rate_table.monthly_rates(t(s, r).rates)),
         ("customer_dimension", _raw(dimensions.customer_dimension_job)),
         ("product_dimension", _raw(dimensions.product_dimension_job)),
         ("master_key_conflicts", _raw(dimensions.master_key_conflicts_job)),
         ("monthly_budget", _raw(budget.monthly_budget_job)),
         ("budget_orphans", _raw(budget.budget_orphans_job)),
-        ("invoiced_sales", _raw(sales.invoiced_sales_job)),
-        ("open_orders", _raw(sales.open_orders_job)),
-        ("sales_and_orders", _raw(sales.sales_and_orders_job, as_of=as_of)),
-        ("constant_currency_sales", _raw(sales.constant_currency_sales_job)),
-        ("invoice_fx_gaps", _raw(sales.invoice_fx_gaps_job)),
-        ("new_orders_24h", _raw(sales.new_orders_24h_job, as_of_ts=noon)),
-        ("order_audit_7d", _raw(sales.order_audit_7d_job, as_of_ts=noon)),
-        ("rolling_sales_kpis", _raw(sales.rolling_sales_kpis_job, as_of=as_of)),
-        ("group_kpis", _raw(sales.group_kpis_job, as_of=as_of)),
-        ("customer_product_kpis", _raw(sales.customer_product_kpis_job, as_of=as_of)),
-        ("volume_summary", _raw(sales.volume_summary_job, as_of=as_of)),
-        ("volume_matrix", _raw(sales.volume_matrix_job, as_of=as_of)),
-        ("sales_backlog", _raw(budget.sales_backlog_job, as_of=as_of)),
+        ("valued_invoice_lines", lambda s, r, w: sales.invoice_fact(
+            t(s, r).invoice_lines, t(s, r).product_packages, t(s, r).customer_master, t(s, r).rates)),
+        ("valued_order_lines", lambda s, r, w: sales.order_fact(
+            t(s, r).order_lines, t(s, r).product_packages, t(s, r).customer_master, t(s, r).rates, open_only=False)),
+        ("invoiced_sales", valued(sales.invoiced_sales_job)),
+        ("line_profit", valued(sales.line_profit_job)),
+        ("open_orders", valued(sales.open_orders_job)),
+        ("sales_and_orders", valued(sales.sales_and_orders_job, as_of=as_of)),
+        ("segmented_sales", lambda s, r, w: segments.segmented_sales(
+            sales.actuals(*lines(s, r, w).sales_tables(), as_of), t(s, r).customer_master, segments.blocked_orders(s))),
+        ("constant_currency_sales", valued(sales.constant_currency_sales_job)),
+        ("invoice_fx_gaps", valued(sales.invoice_fx_gaps_job)),
+        ("new_orders_24h", valued(sales.new_orders_24h_job, as_of_ts=noon)),
+        ("order_audit_7d", valued(sales.order_audit_7d_job, as_of_ts=noon)),
+        ("rolling_sales_kpis", valued(sales.rolling_sales_kpis_job, as_of=as_of)),
+        ("group_kpis", valued(sales.group_kpis_job, as_of=as_of)),
+        ("customer_product_kpis", valued(sales.customer_product_kpis_job, as_of=as_of)),
+        ("volume_summary", valued(sales.volume_summary_job, as_of=as_of)),
+        ("volume_matrix", valued(sales.volume_matrix_job, as_of=as_of)),
+        ("volume_by_customer", valued(sales.volume_by_customer_job, as_of=as_of)),
+        ("sales_backlog", lambda s, r, w: budget.backlog(*lines(s, r, w).sales_tables(), t(s, r).budget_lines, as_of)),
+        ("backlog_periods",
+         lambda s, r, w: budget.backlog_periods(*lines(s, r, w).sales_tables(), t(s, r).budget_lines, as_of)),
+        ("backlog_by_rep_and_division", lambda s, r, w: budget.backlog_by_rep_and_division(
+            w("backlog_periods"), t(s, r).customer_master, t(s, r).product_packages)),
         ("backlog_summary", lambda s, r, w: budget.backlog_summary(w("sales_backlog"))),
         ("backlog_drilldown", lambda s, r, w: budget.backlog_drilldown(w("sales_backlog"), t(s, r).customer_master)),
         ("regional_backlog", lambda s, r, w: budget.regional_backlog(w("sales_backlog"))),
@@ -113,13 +121,17 @@ def daily_steps(as_of=DEFAULT_AS_OF) -> list[Step]:
         ("receivables_aging_detail", lambda s, r, w: receivables.receivables_aging_detail(w("open_receivables"))),
         ("receivable_rates_used", _raw(receivables.receivable_rates_used_job)),
         ("general_ledger", _raw(ledger.general_ledger_job, as_of=as_of)),
+        ("trial_balance", _raw(ledger.trial_balance_job, fiscal_year=as_date(as_of).year)),
         ("unbalanced_journals", _raw(ledger.unbalanced_journals_job)),
+        ("company_profit", lambda s, r, w: parties.company_profit(w("general_ledger"), parties.default_companies(s))),
         ("inventory_valuation", _raw(inventory.inventory_valuation_job, as_of=as_of)),
         ("inventory_movement", _raw(inventory.inventory_movement_job, as_of=as_of)),
-        ("stock_with_velocity", _raw(inventory.stock_with_velocity_job, as_of=as_of)),
+        ("stock_with_velocity", lambda s, r, w: inventory.velocity_rows(lines(s, r, w), as_of)
+         .select(*inventory.VELOCITY_COLUMNS)),
         ("stock_by_category", lambda s, r, w: inventory.stock_by_category_report(w("inventory_valuation"))),
-        ("stock_summary", _raw(inventory.stock_summary_job, as_of=as_of)),
-        ("stock_by_entity", _raw(inventory.stock_by_entity_job, as_of=as_of)),
+        ("stock_summary", lambda s, r, w: inventory.stock_summary(inventory.velocity_rows(lines(s, r, w), as_of))),
+        ("stock_by_entity", lambda s, r, w: inventory.stock_by_entity(
+            inventory.stock_rows(t(s, r), as_of), inventory.velocity_rows(lines(s, r, w), as_of))),
         ("stock_by_warehouse", lambda s, r, w: inventory.stock_by_warehouse(w("inventory_valuation"))),
         ("inventory_implied_fx", lambda s, r, w: inventory.inventory_implied_fx(w("inventory_valuation"))),
         ("movement_report", lambda s, r, w: inventory.movement_report(w("inventory_movement"),
@@ -137,7 +149,7 @@ def _rates(spark: SparkSession, root: str) -> DataFrame:
 
 
 CUBE_STEPS: list[Step] = [
-    ("load_cube_facts", lambda s, r, w: cube.load_cube_facts(ErpTables(s, r).cube_facts)),
+    ("load_cube_facts", lambda s, r, w: cube.conform_cube_facts(ErpTables(s, r).cube_facts)),
     ("latest_cube_members", _raw(cube.latest_cube_members_job)),
     ("account_hierarchy", lambda s, r, w: cube.flatten_hierarchy_of(w("latest_cube_members"), "Account")),
     ("entity_hierarchy", lambda s, r, w: cube.flatten_hierarchy_of(w("latest_cube_members"), "Entity")),
@@ -172,14 +184,9 @@ def monthly_cube_refresh(spark: SparkSession, root: str, target: str, start_at:
     return run_steps(spark, root, target, CUBE_STEPS, start_at)
 
 
-def _target(spark: SparkSession, root: str, job: str) -> str:
-    tag = hashlib.sha1(root.encode()).hexdigest()[:12]
-    return f"{work_dir(spark)}/ledgerloom/{job}/{tag}"
-
-
 def daily_refresh_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return daily_refresh(spark, root, _target(spark, root, "daily_refresh"), as_of)
+    return daily_refresh(spark, root, job_folder(spark, root, "daily_refresh"), as_of)
 
 
 def monthly_cube_refresh_job(spark: SparkSession, root: str) -> DataFrame:
-    return monthly_cube_refresh(spark, root, _target(spark, root, "monthly_cube_refresh"))
+    return monthly_cube_refresh(spark, root, job_folder(spark, root, "monthly_cube_refresh"))

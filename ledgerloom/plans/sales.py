@@ -81,7 +81,12 @@ def _invoice_rate_currency(policy) -> Column:
 
 def invoice_fact(invoices: DataFrame, products: DataFrame, customers: DataFrame, rates: DataFrame,
                  fx_policy=INVOICE_FX, factors=UNIT_FACTORS) -> DataFrame:
-    """Valid invoice lines valued in kg, local currency and USD (all columns kept)."""
+    """Valid invoice lines valued in kg, local currency and USD (all columns kept).
+
+    Lines that this function valued before, and were written since, are returned as they are.
+    """
+    if "revenue_usd" in invoices.columns:
+        return invoices
     lines = invoices.filter((F.col("cancelled") == F.lit(False)) & (F.col("year_period") >= "200801"))
     joined = (splittable_join(lines, _products(products), ["source_database", "product_key", "packaging_code"])
               .join(_customer_keys(customers), ["cust_key"], "left_semi"))
@@ -173,12 +178,15 @@ def order_fact(orders: DataFrame, products: DataFrame, customers: DataFrame, rat
     """Order lines valued on their open quantity (all columns kept).
 
     ``open_only`` keeps open and partly shipped lines ordered after 2007;
-    without it every uncancelled, unclosed line of any status stays.
+    without it every uncancelled, unclosed line of any status stays.  Lines that were
+    valued and written before are only filtered.
     """
     cond = (F.col("cancelled") == F.lit(False)) & (F.col("closed") == F.lit(False))
     if open_only:
         cond = cond & upper_trim("order_status").isin("O", "P") & (F.year("order_date") > 2007)
     lines = orders.filter(cond)
+    if "open_revenue_usd" in orders.columns:
+        return lines
     joined = splittable_join(lines, _products(products), ["source_database", "product_key", "packaging_code"])
     joined = splittable_join(joined, _customer_country(customers), "cust_key")
     latest = latest_rates(rates, "erp_average").select(
@@ -422,6 +430,7 @@ def _job(fn):
         return fn(t, **kw)
     run.__name__ = fn.__name__
     run.__doc__ = fn.__doc__
+    run.over_tables = fn
     return run
 
 

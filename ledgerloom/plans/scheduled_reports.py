@@ -1,9 +1,8 @@
 """Scheduled report runs: every report of a group, each written as its own dated output.
 
-A report lies under ``<target>/<group>/<date>/<report>/run=<time>``.  A rerun
-adds a newer run, which replaces the older one for readers of
-``current_report``; no run deletes files, so a failed rerun leaves the last
-good report in place, and other dates are never touched.
+A report is the catalogue's table ``<group>/<date>/<report>``.  A rerun publishes a
+new version, which replaces the one before for readers of ``current_report``; a
+failed rerun leaves the last good report in place, and other dates are never touched.
 """
 
 from __future__ import annotations
@@ -15,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.functions.periods import DEFAULT_AS_OF, DEFAULT_AS_OF_TS, as_date
 from ledgerloom.plans import budget, inventory, order_reports, production, receivables, sales
-from ledgerloom.session import new_folder
+from ledgerloom.session import job_folder
+from ledgerloom.sources.catalogue import Catalogue
 
 REPORT_GROUPS: dict[str, tuple[Callable[..., DataFrame], ...]] = {
     "morning": (receivables.receivables_aging_summary_job, receivables.receivables_aging_detail_job,
@@ -29,35 +29,31 @@ REPORT_GROUPS: dict[str, tuple[Callable[..., DataFrame], ...]] = {
 TIMED_REPORTS = (order_reports.new_orders_report_job, order_reports.order_audit_report_job)
 
 
-def report_folder(target: str, group: str, as_of, report: str) -> str:
-    return f"{target.rstrip('/')}/{group}/{as_date(as_of).isoformat()}/{report}"
+def report_name(group: str, as_of, report: str) -> str:
+    return f"{group}/{as_date(as_of).isoformat()}/{report}"
 
 
 def write_reports(spark: SparkSession, root: str, target: str, report_group: str = "morning",
                   as_of=DEFAULT_AS_OF) -> DataFrame:
     """Write each report of the group below ``target`` and list its rows; an unknown group has none."""
     noon = dt.datetime.combine(as_date(as_of), DEFAULT_AS_OF_TS.time())
-    run = dt.datetime.now(dt.UTC).strftime("run=%Y%m%dT%H%M%S%f")
-    written = []
+    catalogue, written = Catalogue(spark, target), []
     for job in REPORT_GROUPS.get(report_group, ()):
         report = job.__name__.removesuffix("_job")
         rows = job(spark, root, as_of_ts=noon) if job in TIMED_REPORTS else job(spark, root, as_of=as_of)
         if "row_order" in rows.columns:
             rows = rows.orderBy("row_order")
-        folder = f"{report_folder(target, report_group, as_of, report)}/{run}"
-        rows.write.parquet(folder)
-        written.append((report_group, report, spark.read.parquet(folder).count()))
+        counted = catalogue.publish(report_name(report_group, as_of, report), rows, keep=1)
+        written.append((report_group, report, counted["rows"]))
     return spark.createDataFrame(written, "report_group string, report string, rows bigint")
 
 
 def current_report(spark: SparkSession, target: str, report_group: str, as_of, report: str) -> DataFrame:
     """The report as its newest run wrote it, in the order of its rows."""
-    files = spark.read.parquet(report_folder(target, report_group, as_of, report)).inputFiles()
-    rows = spark.read.parquet(max(file.rsplit("/", 1)[0] for file in files))
+    rows = Catalogue(spark, target).read(report_name(report_group, as_of, report))
     return rows.orderBy("row_order") if "row_order" in rows.columns else rows
 
 
 def scheduled_reports_job(spark: SparkSession, root: str, report_group: str = "morning",
                           as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Write the group's reports to a new folder below the work folder."""
-    return write_reports(spark, root, new_folder(spark, "scheduled_reports"), report_group, as_of)
+    return write_reports(spark, root, job_folder(spark, root, "scheduled_reports"), report_group, as_of)

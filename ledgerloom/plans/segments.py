@@ -13,6 +13,7 @@ from ledgerloom.functions.text import clean_text
 from ledgerloom.operators.joins import bounded_broadcast, splittable_join
 from ledgerloom.plans.dimensions import customer_records
 from ledgerloom.plans.sales import ACTUALS_SQL, actuals
+from ledgerloom.sources.catalogue import published
 from ledgerloom.sources.tables import ErpTables
 
 SEGMENT_RULES = (
@@ -66,7 +67,8 @@ def segmented_sales_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, blo
                         rules=SEGMENT_RULES, overrides=REPORTING_OVERRIDES) -> DataFrame:
     t = ErpTables(spark, root)
     sales = actuals(t.invoice_lines, t.order_lines, t.product_packages, t.customer_master, t.rates, as_of)
-    return segmented_sales(sales, t.customer_master, blocked or blocked_orders(spark), rules, overrides)
+    segments = segmented_sales(sales, t.customer_master, blocked or blocked_orders(spark), rules, overrides)
+    return published(spark, root, "segmented_sales", segments)
 
 
 SEGMENTED_SALES_SQL = f"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -55,6 +56,11 @@ def new_folder(spark: SparkSession, job: str) -> str:
     return f"{work_dir(spark)}/ledgerloom/{job}/{uuid.uuid4().hex}"
 
 
+def job_folder(spark: SparkSession, root: str, job: str) -> str:
+    """The folder of ``job`` over the tables below ``root``, the same for every run."""
+    return f"{work_dir(spark)}/ledgerloom/{job}/{hashlib.sha1(root.encode()).hexdigest()[:12]}"
+
+
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the session's checkpoint folder, or ``fallback`` when none is set."""
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

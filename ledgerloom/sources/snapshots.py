@@ -1,4 +1,4 @@
-"""Full-export snapshots: newest export per source, load guards, sinks.
+"""Full-export snapshots: newest export per source and load guards.
 
 ERP sources land a full export per run, so several exports of the same
 table coexist.  Only the newest export of each source is current; taking
@@ -8,7 +8,7 @@ greatest file path, whose folders are ``yyyy/MM/dd/HH``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import bounded_broadcast
@@ -28,16 +28,14 @@ def newest_export(export: DataFrame, source: str = "source_database", path: str
             .select(*export.columns))
 
 
-def guard_load(df: DataFrame, min_sources: int, source: str = "source_database") -> None:
-    """Refuse a load with fewer than ``min_sources`` sources or no rows at all."""
-    stats = df.agg(F.countDistinct(source).alias("sources"), F.count(F.lit(1)).alias("rows")).first()
-    if stats["rows"] == 0:
-        raise LoadRefused("no rows arrived; the previous table is kept")
-    if stats["sources"] < min_sources:
-        raise LoadRefused(f"only {stats['sources']} of {min_sources} sources arrived; the previous table is kept")
+def full_load(min_sources: int, source: str = "source_database") -> dict:
+    """Arguments for ``Catalogue.publish`` that refuse a load without rows or with fewer than ``min_sources`` sources.
 
-
-def write_table(df: DataFrame, target: str) -> int:
-    """Write a table to the new folder ``target``; return its row count."""
-    df.write.parquet(target)
-    return df.sparkSession.read.parquet(target).count()
+    The sources are counted while the table is written.
+    """
+    def accept(counted: Row) -> None:
+        if not counted["rows"]:
+            raise LoadRefused("no rows arrived; the previous table is kept")
+        if counted["sources"] < min_sources:
+            raise LoadRefused(f"only {counted['sources']} of {min_sources} sources arrived; the previous table is kept")
+    return {"counts": {"sources": F.size(F.collect_set(source))}, "accept": accept}

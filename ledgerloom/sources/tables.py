@@ -29,14 +29,19 @@ def landed_feed(spark: SparkSession, root: str, feed: str) -> DataFrame:
 
 
 class ErpTables:
-    """Lazy accessors for every input table below one root folder."""
+    """Lazy accessors for every input table below one root folder; ``replaced`` tables take the place of stored ones."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, **replaced: DataFrame):
         self.spark = spark
         self.root = root
+        self.replaced = replaced
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        return self.replaced[name] if name in self.replaced else read_table(self.spark, self.root, name)
+
+    def sales_tables(self) -> tuple[DataFrame, ...]:
+        """What the sales tables are built from, in the order of their functions' arguments."""
+        return self.invoice_lines, self.order_lines, self.product_packages, self.customer_master, self.rates
 
     @cached_property
     def customer_master(self) -> DataFrame:

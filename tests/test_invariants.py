@@ -74,7 +74,7 @@ def test_stream_load_restart_neither_drops_nor_repeats(spark, sf_dir):
     base = tempfile.mkdtemp(prefix="cube-stream-")
     first = cube_facts_stream_load(spark, src, f"{base}/table", f"{base}/ckpt")
     again = cube_facts_stream_load(spark, src, f"{base}/table", f"{base}/ckpt")
-    batch = cube.load_cube_facts(ErpTables(spark, sf_dir).cube_facts)
+    batch = cube.conform_cube_facts(ErpTables(spark, sf_dir).cube_facts)
     assert first.count() == again.count() == batch.count()
     assert again.exceptAll(batch).count() == 0 and batch.exceptAll(again).count() == 0
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.hierarchy import flatten_hierarchy
 from ledgerloom.operators.ordering import number_rows
-from ledgerloom.sources.snapshots import LoadRefused, guard_load, newest_export
+from ledgerloom.sources.catalogue import Catalogue
+from ledgerloom.sources.snapshots import LoadRefused, full_load, newest_export
 
 
 def test_hierarchy_paths_cycles_and_shared_members(spark):
@@ -37,7 +38,7 @@ def test_number_rows_is_consecutive_across_partitions(spark):
     assert first["k"] == 96 and first["id"] == 96
 
 
-def test_newest_export_and_guard(spark):
+def test_newest_export_and_guard(spark, tmp_path):
     rows = [("landing/a/X/2026/12/30/06/X_20261230_060000.csv", "A", 1),
             ("landing/a/X/2026/12/31/06/X_20261231_060000.csv", "A", 2),
             ("landing/a/X/2026/12/31/06/X_20261231_060000.csv", "A", 2),
@@ -45,11 +46,12 @@ def test_newest_export_and_guard(spark):
     df = spark.createDataFrame(rows, "source_file string, source_database string, v int")
     got = sorted(r["v"] for r in newest_export(df).collect())
     assert got == [2, 2, 3]
-    guard_load(newest_export(df), 2)
-    with pytest.raises(LoadRefused):
-        guard_load(newest_export(df), 3)
-    with pytest.raises(LoadRefused):
-        guard_load(df.filter("false"), 1)
+    catalogue = Catalogue(spark, str(tmp_path))
+    assert catalogue.publish("x", newest_export(df), **full_load(2)).asDict() == {"rows": 3, "sources": 2}
+    for partial, sources in ((newest_export(df), 3), (df.filter("false"), 0)):
+        with pytest.raises(LoadRefused):
+            catalogue.publish("x", partial, **full_load(sources))
+    assert catalogue.read("x").count() == 3
 
 
 def test_number_rows_splits_a_large_group_of_copies(spark):

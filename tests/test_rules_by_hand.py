@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.text import parse_plain_decimal
 from ledgerloom.operators.joins import splittable_join
-from ledgerloom.plans.cube import load_cube_facts
+from ledgerloom.plans.cube import EmptyLoad, load_cube_facts
 from ledgerloom.plans.production import production_cost_report, production_opex
 from ledgerloom.plans.receivables import load_receivable_snapshot, open_receivables
 from ledgerloom.plans.sales import KPI_COMPARISONS, kpi_windows, open_orders
 from ledgerloom.sources import csv_exports
+from ledgerloom.sources.catalogue import Catalogue, NoVersion
 from ledgerloom.sources.snapshots import LoadRefused
 from ledgerloom.sources.tables import ErpTables
 from ledgerloom.streaming.cube_stream import cube_facts_stream_load
@@ -114,12 +115,18 @@ def test_hot_key_of_a_grouped_side_is_split(spark):
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
-def test_loads_write_their_tables(spark, sf_dir, tmp_path):
-    t = ErpTables(spark, sf_dir)
-    facts = load_cube_facts(t.cube_facts, str(tmp_path / "facts"))
-    counts = spark.read.parquet(str(tmp_path / "facts" / "counts"))
-    assert counts.agg(F.sum("rows")).first()[0] == facts.count() == t.cube_facts.count()
+def test_loads_publish_their_tables(spark, sf_dir, tmp_path):
+    t, catalogue = ErpTables(spark, sf_dir), Catalogue(spark, str(tmp_path))
+    facts = load_cube_facts(t.cube_facts, catalogue)
+    assert catalogue.read("cube_fact_counts").agg(F.sum("rows")).first()[0] == facts.count() == t.cube_facts.count()
+    with pytest.raises(EmptyLoad):
+        load_cube_facts(t.cube_facts.limit(0), catalogue)
+    assert catalogue.read("load_cube_facts").count() == t.cube_facts.count()
+    with pytest.raises(LoadRefused):
+        load_receivable_snapshot(t.receivable_export, catalogue, 99)
+    with pytest.raises(NoVersion):
+        catalogue.read("load_receivable_snapshot")
+    rows = load_receivable_snapshot(t.receivable_export, catalogue, 5).count()
     with pytest.raises(LoadRefused):
-        load_receivable_snapshot(t.receivable_export, 99, str(tmp_path / "raw"))
-    assert not (tmp_path / "raw").exists()
-    assert load_receivable_snapshot(t.receivable_export, 5, str(tmp_path / "raw")).count() > 0
+        load_receivable_snapshot(t.receivable_export, catalogue, 99)
+    assert catalogue.read("load_receivable_snapshot").count() == rows > 0
