@@ -45,6 +45,28 @@ def test_period_files_fail_when_none(spark, tmp_path):
         ("1", "2", "facts_2026M1.csv"), ("4", "3", "facts_2026M2.csv")]
     with pytest.raises(csv_exports.MissingInput):
         csv_exports.read_period_files(spark, folder, "rates_")
+    _write(f"{folder}/facts_2026M3.csv", [["a"], ["5"]])
+    with pytest.raises(csv_exports.LayoutsDiffer):
+        csv_exports.read_period_files(spark, folder, "facts_")
+
+
+def test_exports_come_back_from_their_files_unchanged(spark, tmp_path):
+    """Texts made up to break a CSV file, columns that only some files fill, names with odd characters."""
+    hard = [' a "b" ', '"', '""', "\\", 'x\\"', "line\nbreak", "\r\n", "\r", "\t", " ", ",", SEP, "Å", "None", "\\N", "#x", "", None]
+    rows = [("north", "in/X 1+%20=.csv", text, "k", None) for text in hard]
+    rows += [("north", "in/X 0.csv", "old", "k", None), ("South", "in/B.csv", None, "k", "t"), ("South", "in/B.csv", None, None, None),
+             ("South", "in/B.csv", None, None, None), ("west", "Z.csv", None, None, None)]
+    columns = ("a", "b", "c")
+    export = spark.createDataFrame(rows, "source_database string, source_file string, a string, b string, c string")
+    files = csv_exports.write_exports(export, str(tmp_path), columns)
+    assert sorted(f[:2] for f in files) == sorted({r[:2] for r in rows})
+    assert (tmp_path / "South" / "in" / "B.csv").read_text().splitlines()[0] == f'"b"{SEP}"c"'
+    landed = csv_exports.land_newest(spark, files, columns)
+    key = lambda r: [str(v) for v in r]
+    assert sorted((tuple(r) for r in landed.collect()), key=key) == sorted(
+        ((f, s.upper(), *(v or None for v in values)) for s, f, *values in rows if f != "in/X 0.csv"), key=key)
+    with pytest.raises(csv_exports.LayoutsDiffer):
+        csv_exports.land_newest(spark, files, columns, strict=True)
 
 
 def test_hr_export_refuses_empty_and_types_rows(spark, tmp_path):
