@@ -16,7 +16,7 @@ from ledgerloom.functions.periods import cube_period_key
 from ledgerloom.functions.text import clean_text, parse_time_strict
 from ledgerloom.operators.hierarchy import flatten_hierarchy
 from ledgerloom.operators.joins import bounded_broadcast
-from ledgerloom.sources.catalogue import Catalogue, job_tables
+from ledgerloom.sources.catalogue import Catalogue, job_tables, published
 from ledgerloom.sources.tables import ErpTables
 
 ACCOUNT_LEVELS = 14
@@ -149,7 +149,7 @@ def facts_usd(staged: DataFrame, rates: DataFrame, rate_set: str = "cube_average
         "origin", "ic", "district_id", "cost_center_id", "currency", "amount",
         F.when(is_usd, F.col("amount")).otherwise(F.col("amount") * F.col("_rate")).alias("amount_usd"),
         (~is_usd & F.col("_rate").isNull()).alias("fx_conversion_missing"),
-        "account_name", "source_file",
+        "account_name", "source_file", "entity_name",
     )
 
 
@@ -204,6 +204,25 @@ def balance_sheet(usd: DataFrame, members: DataFrame) -> DataFrame:
     return _balances(usd, _leaf_accounts(members, "BalanceSheet"))
 
 
+def intercompany_differences(usd: DataFrame, members: DataFrame) -> DataFrame:
+    """Balances between two companies of the group that don't cancel out.
+
+    Each pair of companies has a row per scenario and period: what the first reports with the second, and the reverse.
+    Credits are negative, so the two should add up to nothing.
+    """
+    own, partner = F.col("entity_name"), F.col("ic")
+    rows = (closing_facts(usd).join(_leaf_accounts(members, "BalanceSheet"), ["account_id"]).filter(partner != own)
+            .withColumns({"company_a": F.least(own, partner), "company_b": F.greatest(own, partner)}))
+    by_a = own == F.col("company_a")
+    sums = rows.groupBy("company_a", "company_b", "scenario_name", "time_period").agg(
+        F.coalesce(F.sum(F.when(by_a, F.col("amount_usd"))), F.lit(0.0)).alias("a_usd"),
+        F.coalesce(F.sum(F.when(~by_a, F.col("amount_usd"))), F.lit(0.0)).alias("b_usd"),
+        (F.max(by_a) & F.max(~by_a)).alias("both"))
+    difference = F.col("a_usd") + F.col("b_usd")
+    return sums.select("company_a", "company_b", "scenario_name", "time_period", "a_usd", "b_usd", difference.alias("difference_usd"),
+                       F.when(~F.col("both"), "one_sided").when(F.abs(difference) < 0.01, "matched").otherwise("different").alias("status"))
+
+
 def _balances(usd: DataFrame, acc: DataFrame) -> DataFrame:
     return (closing_facts(usd).join(acc, ["account_id"])
             .groupBy("entity_id", "account_id", "scenario_name", "time_period")
@@ -323,6 +342,12 @@ def cube_missing_rates_job(spark: SparkSession, root: str) -> DataFrame:
     return cube_missing_rates(_usd(ErpTables(spark, root)))
 
 
+def intercompany_differences_job(spark: SparkSession, root: str) -> DataFrame:
+    t = ErpTables(spark, root)
+    rows = facts_usd(conform_cube_facts(t.cube_facts), t.rates)
+    return published(spark, root, "intercompany_differences", intercompany_differences(rows, t.cube_members))
+
+
 def balance_sheet_check_job(spark: SparkSession, root: str) -> DataFrame:
     t = ErpTables(spark, root)
     return balance_sheet_check(balance_sheet(_usd(t), t.cube_members))
@@ -462,3 +487,22 @@ s as (
 )
 select *, assets + liabilities + equity as imbalance, abs(assets + liabilities + equity) < 0.01 as balanced from s
 """
+
+INTERCOMPANY_DIFFERENCES_SQL = f"""
+with f as (
+  select least(c.entity_name, trim(c.ic)) as company_a, greatest(c.entity_name, trim(c.ic)) as company_b, c.entity_name, c.scenario_name,
+    c.time_period, case when c.currency = 'USD' then c.amount else c.amount * r.rate end as usd
+  from cube_facts c join ({_statement_accounts_sql('BalanceSheet')}) a using (account_id)
+  left join (select source_currency, time_period, max(rate) as rate from rates where rate_set = 'cube_average_fcst' group by all) r
+    on r.source_currency = c.currency and r.time_period = c.time_period
+  where flow_name = 'EndBalLoad' and data_type_name <> 'CFStmt_Calc' and trim(ic) not in ('', 'None') and trim(ic) <> entity_name
+),
+s as (
+  select company_a, company_b, scenario_name, time_period, coalesce(sum(usd) filter (where entity_name = company_a), 0) as a_usd,
+    coalesce(sum(usd) filter (where entity_name = company_b), 0) as b_usd, count(distinct entity_name) as sides
+  from f where usd is not null group by all
+)
+select company_a, company_b, scenario_name, time_period, a_usd, b_usd, a_usd + b_usd as difference_usd,
+  case when sides = 1 then 'one_sided' when abs(a_usd + b_usd) < 0.01 then 'matched' else 'different' end as status
+from s
+"""

@@ -18,6 +18,7 @@ from ledgerloom.functions.periods import DEFAULT_AS_OF, as_date, year_period_key
 from ledgerloom.functions.rules import STOCK_BUCKETS, bucket, classify
 from ledgerloom.functions.text import upper_trim
 from ledgerloom.functions.units import UNIT_FACTORS, dry_kg, stock_kg
+from ledgerloom.operators.joins import splittable_join
 from ledgerloom.plans.dimensions import product_records
 from ledgerloom.plans.sales import actuals
 from ledgerloom.sources.tables import ErpTables
@@ -36,7 +37,7 @@ def inventory_fact(lots: DataFrame, products: DataFrame, rates: DataFrame, as_of
     rows = lots.filter((F.col("active") == F.lit(True)) & (F.col("facility") != PLACEHOLDER_FACILITY))
     prods = product_records(products.select("source_database", "product_key", "packaging_code", "product_class",
                                             "dry_pct", "pack_measure", "pack_unit", "average_cost"))
-    rows = rows.join(prods, ["source_database", "product_key", "packaging_code"])
+    rows = splittable_join(rows, prods, ["source_database", "product_key", "packaging_code"])
     fx = monthly_rates(rates, "erp_average").filter(F.col("period") == year_period_key(as_of)).select(
         F.col("currency").alias("_ccy"), F.col("rate").alias("_rate"))
     rows = rows.withColumn("_ccy_key", map_values(F.col("source_database"), currencies))
@@ -74,7 +75,7 @@ def inventory_movement(moves: DataFrame, products: DataFrame, as_of=DEFAULT_AS_O
     rows = moves.filter((F.col("posting_year") == year) & (F.col("inv_mult") != 0))
     prods = product_records(products.select("source_database", "product_key", "packaging_code", "dry_pct",
                                             "pack_measure", "pack_unit"))
-    rows = rows.join(prods, ["source_database", "product_key", "packaging_code"], "left")
+    rows = splittable_join(rows, prods, ["source_database", "product_key", "packaging_code"], "left")
     qty = F.col("amount") * F.col("inv_mult")
     rows = (rows.withColumn("_kg", stock_kg(qty, "unit_of_meas", "pack_measure", "pack_unit", factors))
             .withColumn("_type", classify(upper_trim("module_id"), MOVEMENT_TYPES, "other")))
@@ -110,7 +111,7 @@ def velocity_fact(stock: DataFrame, sales: DataFrame, as_of=DEFAULT_AS_OF) -> Da
     sold = (sales.filter((F.col("period_date") >= F.lit(since)) & (F.col("period_date") < F.lit(as_of)))
             .groupBy(*keys).agg(F.sum("qty_kg").alias("_sales_12m")))
     pool = lots.groupBy(*keys).agg(F.sum("kg").alias("_pool_kg"))
-    out = lots.join(pool, keys).join(sold, keys, "left")
+    out = splittable_join(lots, pool.join(sold, keys, "left"), keys)
     share = F.when(F.col("_sales_12m") > 0, F.col("_sales_12m") * F.col("kg") / F.col("_pool_kg")).otherwise(F.lit(0.0))
     return (out.withColumn("lot_sales_12m", share)
             .withColumn("months_on_hand", F.when(F.col("lot_sales_12m") > 0,

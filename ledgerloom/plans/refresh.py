@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.functions.periods import DEFAULT_AS_OF, DEFAULT_AS_OF_TS, as_date
 from ledgerloom.plans import (budget, cube, dimensions, inventory, ledger, order_reports, parties,
-                              production, rate_table, receivables, sales, segments)
+                              production, rate_table, receivables, revenue_bridge, sales, segments)
 from ledgerloom.session import job_folder
 from ledgerloom.sources.catalogue import Catalogue
 from ledgerloom.sources.snapshots import full_load, newest_export
@@ -76,6 +76,7 @@ def daily_steps(as_of=DEFAULT_AS_OF) -> list[Step]:
         ("load_receivable_snapshot", lambda s, r, w: newest_export(t(s, r).receivable_export)),
         ("conform_receivables", lambda s, r, w: receivables.conform_receivables(w("load_receivable_snapshot"))),
         ("receivable_load_audit", lambda s, r, w: receivables.receivable_load_audit(w("load_receivable_snapshot"))),
+        ("receivable_history", lambda s, r, w: receivables.receivable_history(t(s, r).receivable_export)),
         ("receivable_schema_drift",
          lambda s, r, w: receivables.receivable_schema_drift(w("load_receivable_snapshot"))),
         ("monthly_rates", lambda s, r, w: rate_table.monthly_rates(t(s, r).rates)),
@@ -94,6 +95,8 @@ def daily_steps(as_of=DEFAULT_AS_OF) -> list[Step]:
         ("sales_and_orders", valued(sales.sales_and_orders_job, as_of=as_of)),
         ("segmented_sales", lambda s, r, w: segments.segmented_sales(
             sales.actuals(*lines(s, r, w).sales_tables(), as_of), t(s, r).customer_master, segments.blocked_orders(s))),
+        ("revenue_bridge", lambda s, r, w: revenue_bridge.revenue_bridge(sales.restated_sales(
+            w("valued_invoice_lines"), t(s, r).product_packages, t(s, r).customer_master, t(s, r).rates), as_of)),
         ("constant_currency_sales", valued(sales.constant_currency_sales_job)),
         ("invoice_fx_gaps", valued(sales.invoice_fx_gaps_job)),
         ("new_orders_24h", valued(sales.new_orders_24h_job, as_of_ts=noon)),

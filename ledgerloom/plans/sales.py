@@ -242,15 +242,17 @@ def order_audit(orders, products, customers, rates, as_of_ts=DEFAULT_AS_OF_TS, d
                     "created_by", "created_at", "open_kg", "open_revenue_local", "open_revenue_usd"))
 
 
-def actuals(invoices, orders, products, customers, rates, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Invoiced sales and open orders as one actuals table from five years back.
+def actuals(invoices, orders, products, customers, rates, as_of=DEFAULT_AS_OF, since: dt.date | None = None) -> DataFrame:
+    """Invoiced sales and open orders as one actuals table from five years back, or from ``since`` on.
 
     Invoices are dated inside their posting month; orders by ship date.
     Besides the published columns it carries the package, product code and class
     and the order number for the views built on it.
     """
-    as_of = as_date(as_of)
-    first_year = as_of.year - 5
+    since = since or dt.date(as_date(as_of).year - 5, 1, 1)
+    # A line is dated in its posting month or by its invoice, so one of the two is recent; both tests reach the scan.
+    invoices = invoices.filter((F.col("year_period") >= since.strftime("%Y%m")) | (F.col("invoice_date") >= F.lit(since)))
+    orders = orders.filter(F.col("ship_date") >= F.lit(since))
     inv = invoice_fact(invoices, products, customers, rates).select(
         F.lit("invoice").alias("doc_kind"), "source_database",
         F.col("invoice_num").alias("doc_num"), "line_no", "cust_key", "product_key", "packaging_code",
@@ -266,7 +268,7 @@ def actuals(invoices, orders, products, customers, rates, as_of=DEFAULT_AS_OF) -
         F.col("order_date").alias("doc_date"),
         F.col("open_kg").alias("qty_kg"), F.col("open_revenue_usd").alias("revenue_usd"), "cost_usd")
     both = inv.unionByName(ords)
-    return both.filter(F.col("period_date").isNotNull() & (F.year("period_date") >= first_year))
+    return both.filter(F.col("period_date") >= F.lit(since))
 
 
 SALES_AND_ORDERS_COLUMNS = ("doc_kind", "source_database", "doc_num", "line_no", "cust_key", "product_key",
@@ -281,9 +283,18 @@ def sales_and_orders(invoices, orders, products, customers, rates, as_of=DEFAULT
 BUDGET_RATES: Mapping[str, float] = {"EUR": 0.92, "RMB": 7.1, "CLP": 900.0}
 
 
+CONSTANT_CURRENCY_COLUMNS = ("source_database", "invoice_num", "line_no", "invoice_currency", "revenue_usd", "revenue_py_rate",
+                             "revenue_budget_rate", "cost_py_rate", "cost_budget_rate", "py_rate", "budget_rate")
+
+
 def constant_currency_sales(invoices, products, customers, rates,
                             budget_rates: Mapping[str, float] = BUDGET_RATES) -> DataFrame:
-    """Invoiced revenue and cost restated at last year's rate and at budget rates.
+    """Invoiced revenue and cost restated at last year's rate and at budget rates."""
+    return restated_sales(invoices, products, customers, rates, budget_rates).select(*CONSTANT_CURRENCY_COLUMNS)
+
+
+def restated_sales(invoices, products, customers, rates, budget_rates: Mapping[str, float] = BUDGET_RATES) -> DataFrame:
+    """Restated sales with the customer, product, month and weight of each line.
 
     Currencies with a budget rate are restated; others pass through at
     their translated USD amounts.
@@ -313,7 +324,7 @@ def constant_currency_sales(invoices, products, customers, rates,
         F.when(restated, F.try_divide(F.col("cogs_local"), budget)).otherwise(F.col("cogs_usd"))
         .alias("cost_budget_rate"),
         F.when(restated, py_rate).alias("py_rate"),
-        F.when(restated, budget).alias("budget_rate"),
+        F.when(restated, budget).alias("budget_rate"), "cust_key", "product_key", "year_period", "qty_kg",
     )
 
 
@@ -340,7 +351,7 @@ def rolling_sales_kpis(invoices, orders, products, customers, rates, as_of=DEFAU
     mtd = month_start(as_of)
     earliest = min(jan1, py_jan1, l12, l24, mtd)
     pd_ = F.col("period_date")
-    rows = (actuals(invoices, orders, products, customers, rates, as_of)
+    rows = (actuals(invoices, orders, products, customers, rates, since=earliest)
             .filter((F.col("doc_kind") == "invoice") & (pd_ >= F.lit(earliest)) & (pd_ < F.lit(as_of))))
     groups = customer_dimension(customers).select("cust_key", "group_name")
     rows = rows.join(groups, ["cust_key"], "left").withColumn(
@@ -375,7 +386,7 @@ def volume_summary(invoices, orders, products, customers, rates, as_of=DEFAULT_A
     pd_ = F.col("period_date")
     is_act = (F.col("doc_kind") == "invoice") & (pd_ >= F.lit(lo)) & (pd_ <= F.lit(hi))
     is_open = (F.col("doc_kind") == "order") & (pd_ >= F.lit(open_lo))
-    rows = actuals(invoices, orders, products, customers, rates, as_of).filter(is_act | is_open)
+    rows = actuals(invoices, orders, products, customers, rates, since=open_lo).filter(is_act | is_open)
     agg = rows.groupBy("source_database", "product_key", "packaging_code").agg(
         _window_sum("qty_kg", is_act).alias("actual_kg"),
         _window_sum("qty_kg", is_open).alias("open_kg"))
@@ -394,7 +405,7 @@ def _monthly_kg(invoices, orders, products, customers, rates, as_of, kind: str,
     months = [shift_months(month_start(as_of), -11 + i) for i in range(12)]
     lo, hi = months[0], month_end(as_of)
     pd_ = F.col("period_date")
-    rows = (actuals(invoices, orders, products, customers, rates, as_of)
+    rows = (actuals(invoices, orders, products, customers, rates, since=lo)
             .filter((F.col("doc_kind") == doc_kind) & (pd_ >= F.lit(lo)) & (pd_ <= F.lit(hi))))
     month_key = F.col("_month")
     rows = rows.withColumn("_month", F.trunc(pd_, "month"))

@@ -41,7 +41,7 @@ def odd_dir():
 
 def duck(root: str):
     con = duckdb.connect()
-    for name in (*ERP_TABLES, "contract_prices", "landed_records"):
+    for name in (*ERP_TABLES, "contract_prices", "landed_records", "cash_receipts", "payable_vouchers"):
         path = os.path.join(root, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"create view {name} as select * from read_parquet('{path}')")

@@ -134,8 +134,13 @@ def test_discounts_matrix_and_detail(spark):
                                       " sales_agent string, default_terms string")
     taken = discounts.discounts_taken(receipts, customers)
     assert taken.count() == 3
-    matrix = discounts.discount_matrix(taken).collect()
-    assert [(r["cust_key"], r["terms"], r["p01_202612"]) for r in matrix] == [("C1", "N30", 5.0)]
+    matrix = discounts.discount_matrix(taken.unionByName(taken.filter("ref_num = 'R1'").withColumns({
+        "source_database": F.lit("SOUTHPORT"), "year_period": F.lit(" ")}))).orderBy("row_order")
+    assert matrix.columns[7:-1] == ["p_202612", "p_202611", "p_202610", "p_none"]
+    assert [tuple(r)[:3] + tuple(r)[4:8] + (r["p_none"],) for r in matrix.collect()] == [
+        ("customer", "NORTHMILL", "C1", "N30", 1, 5.0, 5.0, 0.0), ("source", "NORTHMILL", None, None, 1, 5.0, 5.0, 0.0),
+        ("customer", "SOUTHPORT", "C1", "N30", 1, 5.0, 0.0, 5.0), ("source", "SOUTHPORT", None, None, 1, 5.0, 0.0, 5.0),
+        ("total", None, None, None, 2, 10.0, 5.0, 5.0)]
     detail = discounts.discount_detail(taken).orderBy("row_order").collect()
     assert [r["ref_num"] for r in detail] == ["R1", "R3", "R4", None]
 
