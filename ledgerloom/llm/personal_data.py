@@ -1,26 +1,27 @@
 """Find and mask personal data, including the terms that would give it away.
 
 Patterns find e-mail and IP addresses, card and phone numbers.  Masking those is not
-enough when words beside them identify the same person.  The corpus tells which:
+enough when other words of the document identify the same person.  The corpus tells which:
 a term discloses an entity as far as knowing the term raises the probability of
 the entity, measured as a share of the entity's own information,
 
     disclosure = 1 - log P(entity | term) / log P(entity).
 
-Terms that reach the threshold are masked too, in the documents that hold that
-entity.  For an entity with several different contexts these are the terms of
-its whole documents that come back in enough contexts.  An entity with fewer has
-no such evidence: there the terms that stand near it each time are judged, by how
-few documents of the corpus hold them.  In a corpus of a few hundred documents or
-less, being rare says too little, and a single context discloses nothing.
+Terms that reach the threshold are masked too, wherever they stand in the documents that hold the
+entity.  They must come back in enough of its contexts: three, or all of an entity
+that has fewer.  An entity with fewer contexts is weaker evidence, so what is missing counts as
+documents that hold the term without the entity.  In a corpus of a few hundred
+documents or less, being rare says too little, and a single context discloses nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.joins import bounded_broadcast
+from ledgerloom.session import new_folder
 from ledgerloom.sources.tables import read_table
 
 # Possessive quantifiers keep long runs of letters or digits from being tried again and again.
@@ -33,27 +34,49 @@ PATTERNS = {
 HINTS = {"email": r"@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][\x20-]?[0-9]", "phone": r"\+[0-9]"}
 KINDS = (*PATTERNS, "term")
 
-NEAR_CHARS = 80  # on either side of an entity
+CONTEXT_CHARS = 80  # on either side of an entity; the same surroundings are one context
+BLOCK = 256  # matches that are measured together
 MIN_CONTEXTS = 3
 MIN_DISCLOSURE = 0.8
-BROADCAST_TERMS = 200_000
+WORD = r"\p{L}{3,}+"
+
+_SPANS = "array<struct<start:int,stop:int,value:string,context:bigint>>"
 
-_SPANS = "array<struct<start:int,stop:int,value:string>>"
 
+def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is computed once however often the body names it."""
+    return F.transform(F.array(value), body)[0]
 
-def _matches(text: Column, pattern: Column) -> Column:
-    """Leftmost matches as (start, stop, value) in code points; the pieces between them give the places."""
-    found = F.regexp_extract_all(text, pattern, F.lit(0))
-    steps = F.arrays_zip(F.slice(F.transform(F.split(text, pattern, -1), F.length), F.lit(1), F.size(found)).alias("gap"),
-                         found.alias("value"))
 
+def _matches(text: Column, pattern: str, valid: Callable[[Column], Column] = lambda value: F.lit(True)) -> Column:
+    """Leftmost matches with a valid value, as (start, stop, value, context) in code points.
+
+    The pieces between matches give the places.  They are added up in blocks, so the time grows with the
+    number of matches and not with its square.
+    """
     def step(done: Column, match: Column) -> Column:
-        start = done["at"] + match["gap"]
+        start = done["at"] + F.length(match["before"])
         stop = start + F.length(match["value"])
-        return F.struct(stop.alias("at"), F.array_append(
-            done["spans"], F.struct(start.alias("start"), stop.alias("stop"), match["value"].alias("value"))).alias("spans"))
+        context = F.xxhash64(F.substring(match["before"], -CONTEXT_CHARS, CONTEXT_CHARS), F.substring(match["after"], 1, CONTEXT_CHARS))
+        span = F.struct(start.alias("start"), stop.alias("stop"), match["value"].alias("value"), context.alias("context"))
+        return F.struct(stop.alias("at"), F.when(valid(match["value"]), F.array_append(done["spans"], span)).otherwise(done["spans"]).alias("spans"))
 
-    return F.aggregate(steps, F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans")), step)["spans"]
+    def follow(done: Column, block: Column) -> Column:
+        moved = F.transform(block["spans"], lambda s: F.struct(
+            (s["start"] + done["at"]).alias("start"), (s["stop"] + done["at"]).alias("stop"), s["value"].alias("value"), s["context"].alias("context")))
+        return F.struct((done["at"] + block["at"]).alias("at"), F.array_append(done["parts"], moved).alias("parts"))
+
+    def measured(found: Column) -> Column:
+        count = F.size(found["values"])
+        steps = F.arrays_zip(F.slice(found["pieces"], F.lit(1), count).alias("before"), found["values"].alias("value"),
+                             F.slice(found["pieces"], F.lit(2), count).alias("after"))
+        start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
+        blocks = _bound(steps, lambda all_: F.transform(F.sequence(F.lit(0), F.floor((count - 1) / BLOCK).cast("int")), lambda n: F.aggregate(
+            F.slice(all_, n * BLOCK + 1, F.lit(BLOCK)), start, step)))
+        whole = F.aggregate(blocks, F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPANS}>").alias("parts")), follow)
+        return F.when(count > 0, F.flatten(whole["parts"])).otherwise(F.array().cast(_SPANS))
+
+    return _bound(F.struct(F.split(text, F.lit(pattern), -1).alias("pieces"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("values")), measured)
 
 
 def _digits(value: Column) -> Column:
@@ -80,90 +103,83 @@ VALID = {
 def _placed(kind: str, spans: Column) -> Column:
     return F.transform(spans, lambda s: F.struct(s["start"].alias("start"), F.lit(KINDS.index(kind)).alias("order"),
                                                  s["stop"].alias("stop"), F.lit(kind).alias("kind"),
-                                                 s["value"].alias("value")))
+                                                 s["value"].alias("value"), s["context"].alias("context")))
 
 
 def _base_spans(text: Column) -> Column:
     """Spans of all patterns by start, then kind."""
     def of(kind: str) -> Column:
-        valid = F.filter(_matches(text, F.lit(PATTERNS[kind])), lambda s: VALID[kind](s["value"]))
-        return _placed(kind, F.when(text.rlike(HINTS[kind]), valid).otherwise(F.array().cast(_SPANS)))
+        return _placed(kind, F.when(text.rlike(HINTS[kind]), _matches(text, PATTERNS[kind], VALID[kind])).otherwise(F.array().cast(_SPANS)))
 
     return F.array_sort(F.concat(*map(of, PATTERNS)))
 
 
-def _terms(text: Column) -> Column:
-    """Distinct lower-cased words of at least three letters."""
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}{3,}+"), F.lit(0)))
-
-
-def _beside(span: Column) -> Column:
-    """The text on either side of a span."""
-    return F.concat_ws(" ", F.substring("text", F.greatest(span["start"] - NEAR_CHARS, F.lit(0)) + 1,
-                                        F.least(span["start"], F.lit(NEAR_CHARS))),
-                       F.substring("text", span["stop"] + 1, F.lit(NEAR_CHARS)))
-
-
 def disclosing_terms(found: DataFrame, min_contexts: int = MIN_CONTEXTS,
                      min_disclosure: float = MIN_DISCLOSURE) -> DataFrame:
-    """Return (doc_id, terms): the words to mask in the documents of ``found`` (doc_id, text, base)."""
-    near = (found.filter(F.size("base") > 0).withColumn("span", F.explode("base"))
-            .select("doc_id", F.lower("span.value").alias("entity"), _beside(F.col("span")).alias("context"))
-            .select("doc_id", "entity", F.xxhash64("context").alias("context"),
-                    F.array_except(_terms(F.col("context")), _terms(F.col("entity"))).alias("terms")).checkpoint())
-    # A context that copies repeat counts once.
-    known = (near.select("entity", "context").distinct().groupBy("entity")
-             .agg(F.least(F.count(F.lit(1)), F.lit(min_contexts)).alias("enough")).checkpoint())
-    often = bounded_broadcast(known.filter(F.col("enough") >= min_contexts).select("entity"), BROADCAST_TERMS)
-    first = F.filter("base", lambda s: F.lower(s["value"]) == F.col("entity"))[0]
-    whole = (found.filter(F.size("base") > 0)
-             .withColumn("entity", F.explode(F.array_distinct(F.transform("base", lambda s: F.lower(s["value"])))))
-             .join(often, "entity")
-             .select("doc_id", "entity", F.xxhash64(_beside(first)).alias("context"),
-                     F.array_except(_terms(F.col("text")), _terms(F.col("entity"))).alias("terms")).checkpoint())
-    beside = near.unionByName(whole).select("doc_id", "entity", "context", F.explode("terms").alias("term"))
-    pairs = (beside.select("entity", "context", "term").distinct()
-             .groupBy("entity", "term").agg(F.count(F.lit(1)).alias("contexts"))
-             .join(known, "entity").filter("contexts >= enough").select("entity", "term").checkpoint())
-    held = near.select("doc_id", "entity").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("entity_docs"))
-    words = beside.select("doc_id", "entity", "term")
-    both = (words.distinct().join(pairs, ["entity", "term"]).groupBy("entity", "term")
-            .agg(F.count(F.lit(1)).alias("both_docs")).join(held, "entity").join(known, "entity"))
+    """Return (row, term): the words to mask in the rows of ``found`` (row, text, base)."""
+    some = found.filter(F.size("base") > 0)
+    held = (some.select("row", F.explode("base").alias("span"))
+            .groupBy("row", F.lower("span.value").alias("entity")).agg(F.min_by("span.context", "span.start").alias("context")).checkpoint())
+    entities = held.groupBy("entity").agg(
+        F.count(F.lit(1)).alias("entity_docs"), F.least(F.count_distinct("context"), F.lit(min_contexts)).alias("enough"),
+        F.sum(F.xxhash64("row").cast("decimal(38,0)")).alias("rows"))
+    # Entities of the same rows are disclosed by the same terms, so one of them is enough.
+    kept = entities.groupBy("rows", "entity_docs", "enough").agg(F.min("entity").alias("entity")).drop("rows").checkpoint()
+    of_rows = held.join(kept, "entity")
+    words = lambda rows: rows.select("row", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("term"))
+    both = (words(some).join(of_rows, "row").groupBy("entity", "entity_docs", "enough", "term")
+            .agg(F.count(F.lit(1)).alias("both_docs"), F.count_distinct("context").alias("contexts")).filter("contexts >= enough"))
     documents = float(max(found.count(), 2))
 
     def disclosure(term_docs: str) -> Column:
-        # Contexts short of min_contexts count as documents that hold the term without the entity.
         others = F.lit(min_contexts) - F.col("enough")
         return 1 - F.log(F.col("both_docs") / (F.col(term_docs) + others)) / F.log(F.col("entity_docs") / documents * F.lit(1 - 1e-9))
 
-    # A term is in no fewer documents than it is found in here, so many drop out before the corpus is searched for them.
-    least = words.select("doc_id", "term").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("near_docs"))
-    likely = both.join(least, "term").filter(disclosure("near_docs") >= min_disclosure).checkpoint()
+    # A term is in no fewer documents than with the entity, so many drop out before the corpus is searched for them.
+    likely = both.filter(disclosure("both_docs") >= min_disclosure).checkpoint()
     # Counted before the join, so a common word never meets it once per document.
-    spread = (found.select(F.explode(_terms(F.col("text"))).alias("term"))
-              .groupBy("term").agg(F.count(F.lit(1)).alias("term_docs")))
+    spread = words(found).groupBy("term").agg(F.count(F.lit(1)).alias("term_docs"))
     strong = likely.join(spread, "term").filter(disclosure("term_docs") >= min_disclosure).select("entity", "term")
-    return (near.select("doc_id", "entity").distinct().join(strong, "entity").groupBy("doc_id")
-            .agg(F.sort_array(F.collect_set("term")).alias("terms")).checkpoint())
+    return of_rows.select("row", "entity").join(strong, "entity").select("row", "term").distinct().checkpoint()
+
+
+def _outside(spots: DataFrame, some: DataFrame) -> DataFrame:
+    """The (row, start, stop, value) of ``spots`` that don't overlap a span of their row's ``base``."""
+    none = F.lit(None).cast("int")
+    both = (spots.withColumns({"base_start": none, "base_stop": none})
+            .unionByName(some.select("row", F.explode("base").alias("s")).select(
+                "row", "s.start", "s.stop", "s.value", F.col("s.start").alias("base_start"), F.col("s.stop").alias("base_stop"))))
+    before = Window.partitionBy("row").orderBy("start", F.col("base_start").isNull())
+    after = Window.partitionBy("row").orderBy(F.desc("start"), F.col("base_start").isNull())
+    return (both.withColumns({"reached": F.max("base_stop").over(before), "next": F.min("base_start").over(after)})
+            .filter("base_start is null and coalesce(reached <= start, true) and coalesce(next >= stop, true)")
+            .select("row", "start", "stop", "value"))
 
 
 def find_personal_data(docs: DataFrame, **disclosure) -> DataFrame:
     """Return (doc_id, text, base, spans), one row per row of ``docs`` (doc_id, text).
 
     ``base`` lists what the patterns find and ``spans`` also the disclosing terms,
-    as structs of start, order, stop, kind and value.  Places count code points,
+    as structs of start, order, stop, kind, value and context.  Places count code points,
     ``stop`` is exclusive, and spans are sorted by start, then kind.  NULL counts
-    as empty text.
+    as empty text.  Rows are judged one by one, also where they share a doc_id.
+
+    The patterns run once; their result is written below the work folder.
     """
-    found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")) \
-        .withColumn("base", _base_spans(F.col("text")))
-    terms = bounded_broadcast(disclosing_terms(found, **disclosure), BROADCAST_TERMS)
-    word = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("terms", "|"), F.lit(r")(?!\p{L})"))
-    inside = lambda s: F.exists("base", lambda b: (b["start"] < s["stop"]) & (s["start"] < b["stop"]))
-    extra = F.when(F.col("terms").isNotNull(), F.filter(_matches(F.col("text"), word), lambda s: ~inside(s))) \
-        .otherwise(F.array().cast(_SPANS))
-    return (found.join(terms, "doc_id", "left")
-            .withColumn("spans", F.array_sort(F.concat("base", _placed("term", extra)))).drop("terms"))
+    spark, folder = docs.sparkSession, new_folder(docs.sparkSession, "personal_data")
+    (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+     .withColumns({"base": _base_spans(F.col("text")), "row": F.monotonically_increasing_id()}).write.parquet(folder))
+    found = spark.read.parquet(folder)
+    some = found.filter(F.size("base") > 0)
+    terms = disclosing_terms(found, **disclosure)
+    spots = (some.join(terms.select("row").distinct(), "row", "left_semi").select("row", F.explode(_matches(F.col("text"), WORD)).alias("s"))
+             .select("row", "s.start", "s.stop", "s.value", F.lower("s.value").alias("term")).join(terms, ["row", "term"]).drop("term"))
+    extra = _outside(spots, some).groupBy("row").agg(F.collect_list(F.struct(
+        "start", "stop", "value", F.lit(0).cast("long").alias("context"))).alias("extra"))
+    none = F.array().cast(_SPANS)
+    whole = some.join(extra, "row", "left").withColumn("spans", F.array_sort(F.concat("base", _placed("term", F.coalesce("extra", none)))))
+    return (found.filter(F.size("base") == 0).withColumn("spans", F.col("base"))
+            .unionByName(whole.drop("extra")).select("doc_id", "text", "base", "spans"))
 
 
 def mask_personal_data(found: DataFrame) -> DataFrame:
