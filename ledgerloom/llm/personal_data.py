@@ -168,7 +168,8 @@ def find_personal_data(docs: DataFrame, **disclosure) -> DataFrame:
     """
     spark, folder = docs.sparkSession, new_folder(docs.sparkSession, "personal_data")
     (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-     .withColumns({"base": _base_spans(F.col("text")), "row": F.monotonically_increasing_id()}).write.parquet(folder))
+     .withColumns({"base": _base_spans(F.col("text")), "row": F.monotonically_increasing_id()})
+     .write.option("compression", "zstd").parquet(folder))
     found = spark.read.parquet(folder)
     some = found.filter(F.size("base") > 0)
     terms = disclosing_terms(found, **disclosure)
