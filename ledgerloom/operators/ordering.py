@@ -48,3 +48,19 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "row_order",
 def number_small(df: DataFrame, order: Sequence[Column], name: str = "row_order") -> DataFrame:
     """Row numbers for a table bounded by construction (sources, levels)."""
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[Column], value: str, name: str) -> DataFrame:
+    """Add ``name``, the sum of ``value`` over the rows of the same ``keys`` up to and including this one in ``order``.
+
+    Rows are ranged by keys and order, so those of a large key are spread over partitions; each adds
+    up its own rows, and then the totals of the partitions before it.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    ranged = df.repartitionByRange(parts, *keys, *order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    here = Window.partitionBy(*keys, "_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row for each key and partition that has some of it.
+    ahead = ranged.groupBy(*keys, "_part").agg(F.sum(value).alias("_sum")).withColumn("_ahead", F.coalesce(F.sum("_sum").over(before), F.lit(0)))
+    return (ranged.withColumn("_local", F.sum(value).over(here)).join(ahead.drop("_sum"), [*keys, "_part"])
+            .withColumn(name, F.col("_local") + F.col("_ahead")).drop("_local", "_ahead", "_part"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.functions.periods import DEFAULT_AS_OF, DEFAULT_AS_OF_TS, as_date
 from ledgerloom.plans import (budget, cube, dimensions, inventory, ledger, order_reports, parties,
-                              production, rate_table, receivables, revenue_bridge, sales, segments)
+                              production, promises, rate_table, receivables, revenue_bridge, sales, segments)
 from ledgerloom.session import job_folder
 from ledgerloom.sources.catalogue import Catalogue
 from ledgerloom.sources.snapshots import full_load, newest_export
@@ -131,6 +131,7 @@ def daily_steps(as_of=DEFAULT_AS_OF) -> list[Step]:
         ("inventory_movement", _raw(inventory.inventory_movement_job, as_of=as_of)),
         ("stock_with_velocity", lambda s, r, w: inventory.velocity_rows(lines(s, r, w), as_of)
          .select(*inventory.VELOCITY_COLUMNS)),
+        ("stock_promises", lambda s, r, w: promises.stock_promises(w("inventory_valuation"), w("open_orders"), as_of)),
         ("stock_by_category", lambda s, r, w: inventory.stock_by_category_report(w("inventory_valuation"))),
         ("stock_summary", lambda s, r, w: inventory.stock_summary(inventory.velocity_rows(lines(s, r, w), as_of))),
         ("stock_by_entity", lambda s, r, w: inventory.stock_by_entity(
