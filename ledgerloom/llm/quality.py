@@ -113,9 +113,9 @@ def _selector(model, least: float) -> Callable[[Iterator[pa.RecordBatch]], Itera
     return select
 
 
-def _features(docs: DataFrame) -> np.ndarray:
-    """Features of the documents of a bounded sample."""
-    found = docs.select("text").mapInArrow(_measure, "features array<double>").toPandas()["features"]
+def _features(docs: DataFrame, most: int) -> np.ndarray:
+    """Features of a sample of documents, at most ``most`` of them: rows that share a doc_id are drawn together."""
+    found = docs.select("text").mapInArrow(_measure, "features array<double>").limit(most).toPandas()["features"]
     return np.array(found.tolist(), dtype=float).reshape(len(found), -1)
 
 
@@ -123,8 +123,8 @@ def learn_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_
     """Learn a model from ``docs`` (doc_id, text) and ``labels`` (doc_id, quality).
 
     A quality of 1 marks a trusted document; the share of ones is the class prior.
-    At most about ``sample_rows`` trusted and as many unlabelled documents are
-    learned from.  Returns None where there is no trusted document.
+    About ``sample_rows`` trusted and as many unlabelled documents are learned from, never more
+    than twice as many; documents without a doc_id are only scored.  Returns None where there is no trusted document.
     """
     labels = labels.filter("doc_id is not null and quality is not null").select("doc_id", "quality")
     known = labels.agg(F.count(F.lit(1)).alias("n"), F.sum(F.expr("cast(quality = 1 as int)")).alias("good")).first()
@@ -137,10 +137,10 @@ def learn_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_
                .filter(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1 << 30)) < F.lit(int(share * (1 << 30))))
                .select("doc_id").distinct())
     texts = docs.select("doc_id", "text")
-    positive = _features(texts.join(F.broadcast(trusted), "doc_id", "left_semi"))
+    positive = _features(texts.join(F.broadcast(trusted), "doc_id", "left_semi"), 2 * sample_rows)
     share = min(sample_rows / max(docs.count(), 1), 1)
-    unlabelled = _features(texts.filter(
-        F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < F.lit(int(share * (1 << 30)))))
+    unlabelled = _features(texts.filter(F.col("doc_id").isNotNull() & (
+        F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < F.lit(int(share * (1 << 30))))), 2 * sample_rows)
     if not len(positive) or not len(unlabelled):
         return None
     return docs.sparkSession.sparkContext.broadcast(fit_positive_unlabelled(positive, unlabelled, prior))
