@@ -17,6 +17,8 @@ import uuid
 from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
 from gzip import GzipFile
+from io import BufferedReader
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs
@@ -32,7 +34,8 @@ FILE_BYTES = 1 << 30  # payload after which a task begins its next file
 MIN_REVISIT_BYTES = 100
 CHUNKS = "record_id long, record_type string, target_uri string, refers_to long, payload_bytes long, " \
          "payload_digest string, chunk_no long, chunk binary"
-READ = CHUNKS + ", running_digest string, last boolean"
+READ = CHUNKS + ", running_digest string, last boolean, record_uri string, refers_to_uri string, recorded_at string, http_head string"
+OWN_ID = "urn:record:"
 
 
 def _store(url: str) -> tuple[fs.FileSystem, str]:
@@ -68,7 +71,7 @@ def record_chunks(pages: DataFrame, chunk_bytes: int = CHUNK_BYTES,
 
 
 def _urn(record_id: int | None) -> str:
-    return f"<urn:record:{'' if record_id is None else record_id}>"
+    return f"<{OWN_ID}{'' if record_id is None else record_id}>"
 
 
 def _head(row: dict, length: int) -> bytes:
@@ -130,27 +133,54 @@ def write_warc(chunks: DataFrame, folder: str, file_bytes: int = FILE_BYTES) ->
     return chunks.mapInArrow(_writer(folder, file_bytes), "path string, records long").checkpoint()
 
 
-def _records(stream: GzipFile, chunk_bytes: int) -> Iterator[dict]:
+def _fields(stream: BinaryIO) -> dict[str, str]:
+    """Header lines up to the blank one, by lower-cased name; a line that begins with white space continues the one before."""
+    fields, name = {}, ""
+    while (line := stream.readline()).strip():
+        text = line.decode("utf-8", "replace")
+        if text[0] in " \t":
+            fields[name] = f"{fields.get(name, '')} {text.strip()}"
+        else:
+            name, _, value = text.partition(":")
+            name = name.strip().lower()
+            fields[name] = value.strip()
+    return fields
+
+
+def _http_head(stream: BinaryIO, length: int) -> tuple[str, int]:
+    """The status or request line and headers of an HTTP message of ``length`` bytes, and their size with the blank line."""
+    lines, size = [], 0
+    while size < length and (line := stream.readline(length - size)):
+        size += len(line)
+        if not line.strip():
+            break
+        lines.append(line.decode("utf-8", "replace").rstrip("\r\n"))
+    return "\n".join(lines), size
+
+
+def _records(stream: BinaryIO, chunk_bytes: int) -> Iterator[dict]:
     """The chunk rows of an archive, one after the other."""
     while line := stream.readline():
         if not line.strip():
             continue
         if not line.startswith(b"WARC/"):
             raise ValueError(f"not the start of a WARC record: {line[:40]!r}")
-        fields = {}
-        while (line := stream.readline()).strip():
-            key, _, value = line.decode().rstrip("\r\n").partition(": ")
-            fields[key.lower()] = value
-        number = lambda key: int(urn) if (urn := fields.get(key, "").strip("<>").rpartition(":")[2]) else None
-        row = {"record_id": number("warc-record-id"), "record_type": fields["warc-type"],
-               "target_uri": fields["warc-target-uri"], "refers_to": number("warc-refers-to"),
-               "payload_bytes": int(fields["payload-length"]),
-               "payload_digest": fields["warc-payload-digest"].removeprefix("sha256:")}
-        left, chunk_no, digest = int(fields["content-length"]), 0, hashlib.sha256()
+        fields = _fields(stream)
+        uris = [fields[key].strip("<>") if key in fields else None for key in ("warc-record-id", "warc-refers-to")]
+        record_id, refers_to = (int(own) if uri and uri.startswith(OWN_ID) and (own := uri.removeprefix(OWN_ID)) else None for uri in uris)
+        left, chunk_no, digest, head = int(fields["content-length"]), 0, hashlib.sha256(), None
+        if fields.get("content-type", "").lower().startswith("application/http"):
+            head, size = _http_head(stream, left)
+            left -= size
+        stored = None if fields["warc-type"] == "revisit" else left
+        row = {"record_id": record_id, "record_type": fields["warc-type"], "target_uri": fields.get("warc-target-uri", "").strip("<>"),
+               "refers_to": refers_to, "payload_bytes": int(fields["payload-length"]) if "payload-length" in fields else stored,
+               "payload_digest": fields.get("warc-payload-digest", "").removeprefix("sha256:") or None,
+               "record_uri": uris[0], "refers_to_uri": uris[1], "recorded_at": fields.get("warc-date"), "http_head": head}
         while left or not chunk_no:
             chunk = stream.read(min(left, chunk_bytes)) if left else b""
             if left and not chunk:
-                raise ValueError(f"record {row['record_id']} ends early")
+                raise ValueError(f"record {uris[0]} ends early")
             left -= len(chunk)
             digest.update(chunk)
             yield row | {"chunk_no": chunk_no, "chunk": chunk, "running_digest": digest.hexdigest(), "last": not left}
@@ -161,14 +191,15 @@ def _reader(chunk_bytes: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
     schema = pa.schema([("record_id", pa.int64()), ("record_type", pa.string()), ("target_uri", pa.string()),
                         ("refers_to", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
                         ("chunk_no", pa.int64()), ("chunk", pa.binary()), ("running_digest", pa.string()),
-                        ("last", pa.bool_())])
+                        ("last", pa.bool_()), ("record_uri", pa.string()), ("refers_to_uri", pa.string()),
+                        ("recorded_at", pa.string()), ("http_head", pa.string())])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path in (p for batch in batches for p in batch.column("path").to_pylist()):
             store, name = _store(path)
             rows, size = [], 0
             with store.open_input_stream(name, compression=None, buffer_size=1 << 20) as raw:
-                for row in _records(GzipFile(fileobj=raw, mode="rb"), chunk_bytes):
+                for row in _records(GzipFile(fileobj=raw, mode="rb") if name.endswith(".gz") else BufferedReader(raw), chunk_bytes):
                     rows.append(row)
                     size += len(row["chunk"]) + 500
                     if size >= 4 * chunk_bytes:
@@ -184,6 +215,12 @@ def read_warc(files: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
 
     ``last`` marks a record's final chunk, whose running digest is that of the
     whole stored payload; a record without payload has one empty chunk.
+
+    Archives of other writers, compressed record by record or not at all, are read too.  Their
+    identifiers are in ``record_uri`` and ``refers_to_uri``, while ``record_id`` and ``refers_to`` are NULL.
+    Of an HTTP message the first line and the headers are in ``http_head`` and the body is the
+    payload, as it was stored.  ``payload_digest`` is what the record states, with its
+    algorithm unless that is SHA-256; ``payload_bytes`` of a revisit is NULL where the record doesn't state it.
     """
     return files.select("path").mapInArrow(_reader(chunk_bytes), READ)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gzip
+import hashlib
 import random
 import re
 from itertools import combinations
@@ -234,6 +236,33 @@ def test_dropping_leaks_judges_each_text(spark, odd_documents):
     assert sorted((r.doc_id for r in left if r.text)) == [1, 5] and len(left) == 5
 
 
+@pytest.mark.parametrize("packed", [True, False])
+def test_archives_of_other_writers(spark, tmp_path, packed):
+    # A made-up crawl: a description of the archive, a request, its response, a later visit, and a file that is no HTTP message.
+    body = "<p>é</p>\r\n\r\nWARC/1.0\r\n" * 50
+    page = ("HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n" + body).encode()
+    records = [
+        ("warcinfo", "a1", "Content-Type: application/warc-fields", b"software: made up\r\n"),
+        ("request", "a2", "content-type:application/http; msgtype=request\r\nWARC-Target-URI: http://a.example/", b"GET / HTTP/1.1\r\nHost: a.example\r\n\r\n"),
+        ("response", "a3", "Content-Type: application/http; msgtype=response\r\nWARC-Target-URI: <http://a.example/>\r\nWARC-Payload-Digest: sha1:ABC", page),
+        ("revisit", "a4", "Content-Type: application/http\r\nWARC-Refers-To: <urn:uuid:a3>\r\nWARC-Profile: x\r\n  y", b"HTTP/1.1 304 Not Modified\r\n"),
+        ("resource", "a5", "Content-Type: text/plain", b"")]
+    whole = [f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:uuid:{uri}>\r\nWARC-Date: 2026-01-01T00:00:00Z\r\n{more}\r\n"
+             f"Content-Length: {len(content)}\r\n\r\n".encode() + content + b"\r\n\r\n" for kind, uri, more, content in records]
+    path = tmp_path / ("crawl.warc.gz" if packed else "crawl.warc")
+    path.write_bytes(b"".join(gzip.compress(r) if packed else r for r in whole))
+    rows = warc.read_warc(spark.createDataFrame([(str(path),)], "path string"), chunk_bytes=100).collect()
+    stored = {}
+    for r in sorted(rows, key=lambda r: (r.record_uri, r.chunk_no)):
+        stored[r.record_uri[-2:]] = stored.get(r.record_uri[-2:], b"") + r.chunk
+    assert stored == {"a1": b"software: made up\r\n", "a2": b"", "a3": body.encode(), "a4": b"", "a5": b""}
+    last = {r.record_uri[-2:]: r for r in rows if r.last}
+    assert last["a3"].running_digest == hashlib.sha256(body.encode()).hexdigest()
+    assert (last["a3"].target_uri, last["a3"].payload_digest, last["a3"].payload_bytes) == ("http://a.example/", "sha1:ABC", len(body.encode()))
+    assert last["a3"].http_head == "HTTP/1.1 200 OK\nContent-Type: text/html" and last["a2"].http_head.startswith("GET / ")
+    assert (last["a4"].refers_to_uri, last["a4"].payload_bytes, last["a4"].record_id) == ("urn:uuid:a3", None, None)
+
+
 def test_archive_of_pages_without_id(spark, tmp_path):
     body = "y" * 200
     pages = table(spark, [(None, None, None), (None, "u", body), (3, "u", body), (3, "u", body), (4, "u", body)],
