@@ -46,12 +46,12 @@ def _ap_bucket(days) -> F.Column:
     return out
 
 
-def open_payables(vouchers: DataFrame, rates: DataFrame, as_of=DEFAULT_AS_OF,
-                  currencies=SOURCE_CURRENCY) -> DataFrame:
-    """Open vouchers: non-zero, not closed (NULL fails) and not voided; debit memos negative."""
-    as_of = as_date(as_of)
-    rows = vouchers.filter((F.col("open_amount") != 0) & (F.col("closed") == F.lit(False))
-                           & ~F.coalesce(F.upper(F.trim("inv_status")).isin(*VOID_STATUSES), F.lit(False)))
+def not_voided() -> Column:
+    return ~F.coalesce(F.upper(F.trim("inv_status")).isin(*VOID_STATUSES), F.lit(False))
+
+
+def valued_vouchers(vouchers: DataFrame, rates: DataFrame, currencies=SOURCE_CURRENCY) -> DataFrame:
+    """Vouchers with ``amount`` and ``open`` in local currency and USD (``amount_local`` to ``open_usd``); debit memos negative."""
     is_debit = F.upper(F.trim("voucher_type")).isin(*DEBIT_TYPES)
     rate = F.coalesce(F.col("ent_currency_conversion_rate"), F.lit(1))
 
@@ -61,15 +61,22 @@ def open_payables(vouchers: DataFrame, rates: DataFrame, as_of=DEFAULT_AS_OF,
         return F.when(is_debit, -value).otherwise(value)
 
     spot = latest_rates(rates, "erp_spot").select(F.col("currency").alias("_ccy"), F.col("rate").alias("_spot"))
-    rows = rows.withColumn("_ccy_key", map_values(F.col("source_database"), currencies))
+    rows = vouchers.withColumn("_ccy_key", map_values(F.col("source_database"), currencies))
     rows = rows.join(spot, rows["_ccy_key"] == spot["_ccy"], "left")
     usd_rate = F.when((F.col("_ccy_key") == "USD") | F.col("_spot").isNull(), F.lit(1.0)).otherwise(F.col("_spot"))
-    days = F.datediff(F.col("due_date"), F.lit(as_of))
-    return rows.select(
-        "source_database", "supplier_key", "voucher_type", "due_date",
-        local("amount").cast("decimal(38,2)").alias("amount_local"),
-        local("open_amount").cast("decimal(38,2)").alias("open_local"),
-        F.try_divide(local("open_amount").cast("double"), usd_rate).alias("open_usd"),
+    return rows.withColumns({
+        "amount_local": local("amount").cast("decimal(38,2)"), "open_local": local("open_amount").cast("decimal(38,2)"),
+        "amount_usd": F.try_divide(local("amount").cast("double"), usd_rate),
+        "open_usd": F.try_divide(local("open_amount").cast("double"), usd_rate)}).drop("_ccy_key", "_ccy", "_spot")
+
+
+def open_payables(vouchers: DataFrame, rates: DataFrame, as_of=DEFAULT_AS_OF,
+                  currencies=SOURCE_CURRENCY) -> DataFrame:
+    """Open vouchers: non-zero, not closed (NULL fails) and not voided; debit memos negative."""
+    rows = vouchers.filter((F.col("open_amount") != 0) & (F.col("closed") == F.lit(False)) & not_voided())
+    days = F.datediff(F.col("due_date"), F.lit(as_date(as_of)))
+    return valued_vouchers(rows, rates, currencies).select(
+        "source_database", "supplier_key", "voucher_type", "due_date", "amount_local", "open_local", "open_usd",
         days.alias("days_to_due"), _ap_bucket(days).alias("open_group"))
 
 
@@ -93,10 +100,13 @@ def payables_aging_summary(items: DataFrame) -> DataFrame:
         "level", "source_database", *[n for n, _ in names], "total_usd", "late_share")
 
 
+def supplier_vouchers(t: ErpTables) -> DataFrame:
+    return t.table("payable_vouchers").withColumnRenamed("rate", "ent_currency_conversion_rate")
+
+
 def open_payables_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = ErpTables(spark, root)
-    vouchers = t.table("payable_vouchers").withColumnRenamed("rate", "ent_currency_conversion_rate")
-    return open_payables(vouchers, t.rates, as_of)
+    return open_payables(supplier_vouchers(t), t.rates, as_of)
 
 
 def payables_aging_summary_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -633,7 +633,7 @@ r as (select source_currency as cur, period, max(rate) as rate from rates where
       group by all),
 b as (
   select i.*, p.pack_measure::double as pm, {factor_sql('p.pack_unit')} as fpu, p.product_code,
-         p.product_class, p.product_segment, {factor_sql('i.qty_um')} as fq, {factor_sql('i.price_um')} as fp,
+         p.product_class, p.product_segment, p.dry_pct, {factor_sql('i.qty_um')} as fq, {factor_sql('i.price_um')} as fp,
          upper(trim(i.invoice_currency)) as cur
   from invoice_lines i join p using (source_database, product_key, packaging_code) join c using (cust_key)
   where i.cancelled = false and i.year_period >= '200801'

@@ -80,17 +80,18 @@ def test_both_dimensions_have_the_same_total(spark, odd_dir):
 
 
 def test_employee_names_come_from_lookups_of_their_kind(spark, odd_dir):
-    people = spark.createDataFrame([(1, "Ana", "Diaz", None), (2, "Bo", "Li", True)],
-                                   "employee_id long, first_name string, last_name string, deleted boolean")
+    people = spark.createDataFrame([(1, 10, "Ana", "Diaz", None), (2, 40, "Bo", "Li", True), (3, 40, "Cy", "Ek", None)],
+                                   "employee_id long, company_id long, first_name string, last_name string, deleted boolean")
     jobs = spark.createDataFrame(
-        [(1, 10, 20, 30, 30), (2, 10, 20, 30, 30)],
+        [(1, 10, 20, 30, 30), (2, 10, 20, 30, 30), (3, 10, 20, 30, 30)],
         "employee_id long, primary_job_id long, location_id long, organization_level_1_id long,"
         " organization_level_2_id long").withColumns({f"organization_level_{n}_id": F.lit(None).cast("long")
                                                       for n in (3, 4)})
     lookups = spark.createDataFrame([(10, "JOB", None, "J", "Clerk"), (20, "JOB", None, "K", "Cook"),
-                                     (30, "ORG", 1, "O", None)],
+                                     (30, "ORG", 1, "O", None), (40, "COMPANY", None, "M", "Mill")],
                                     "lookup_id long, kind string, org_level int, code string, description string")
-    row, = hr.employment_records(people, jobs, lookups).collect()
+    row, other = hr.employment_records(people, jobs, lookups).orderBy("employee_id").collect()
+    assert (row["company"], other["company"]) == (None, "Mill")
     assert (row["employee_name"], row["job"], row["location"], row["org_level_1"], row["org_level_2"]) == \
         ("Ana Diaz", "Clerk", None, "O", None)
     staged = hr.load_hr_export_job(spark, odd_dir)

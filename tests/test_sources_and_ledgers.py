@@ -83,16 +83,17 @@ def test_hr_export_refuses_empty_and_types_rows(spark, tmp_path):
     staged = hr.load_hr_export(spark, path)
     assert staged.columns[0] == "Employee_Id"
     domestic = spark.createDataFrame(
-        [(1, "P", "A", dt.date(2020, 1, 1), None, "REG", "j1", "l1", "o1", "o2", "o3", "o4", "s", False),
-         (1, "P", "L", dt.date(2024, 1, 1), None, "REG", "j2", "l1", "o1", "o2", "o3", "o4", "s", False),
-         (2, "Q", "A", dt.date(2021, 1, 1), None, "RET", "j3", "l2", "o1", "o2", "o3", "o4", "s", False),
-         (3, "R", "T", dt.date(2019, 1, 1), dt.date(2022, 1, 1), "REG", "j4", "l3", "o1", "o2", "o3", "o4", "s",
+        [(1, "P", "A", dt.date(2020, 1, 1), None, "REG", "c1", "j1", "l1", "o1", "o2", "o3", "o4", "s", False),
+         (1, "P", "L", dt.date(2024, 1, 1), None, "REG", "c1", "j2", "l1", "o1", "o2", "o3", "o4", "s", False),
+         (2, "Q", "A", dt.date(2021, 1, 1), None, "RET", "c1", "j3", "l2", "o1", "o2", "o3", "o4", "s", False),
+         (3, "R", "T", dt.date(2019, 1, 1), dt.date(2022, 1, 1), "REG", "c1", "j4", "l3", "o1", "o2", "o3", "o4", "s",
           True)],
         "employee_id int, employee_name string, employee_status_code string, date_in_job date, date_of_termination date, pay_group string,"
-        " job string, location string, org_level_1 string, org_level_2 string, org_level_3 string,"
+        " company string, job string, location string, org_level_1 string, org_level_2 string, org_level_3 string,"
         " org_level_4 string, supervisor string, deleted boolean")
     out = {(r["system"], r["employee_id"]): r for r in hr.employees(domestic, staged).collect()}
     assert set(out) == {("domestic", "1"), ("international", "E1")}
+    assert [r["company"] for r in (out[("domestic", "1")], out[("international", "E1")])] == ["c1", "Legal Co"]
     assert out[("domestic", "1")]["job"] == "j1" and out[("international", "E1")]["active"] is True
 
 
