@@ -219,12 +219,13 @@ def backlog_drilldown(rows: DataFrame, customers: DataFrame) -> DataFrame:
                      F.col("d.sales_agent").alias("sales_agent")))
     r = (rows.join(by_id, ["customer_id"], "left")
          .withColumn("group_name", F.coalesce(F.col("group_name"), F.lit("Unassigned"))))
+    # Every level and sort key below reads these two; without the checkpoints each would build the backlog again.
     prod = (r.groupBy("group_name", "customer_id", "product_id")
             .agg(F.sum("actual_cy").alias("actual_cy"), F.sum("budget_cy").alias("budget_cy"),
-                 F.max("sales_agent").alias("sales_agent")))
+                 F.max("sales_agent").alias("sales_agent"))).checkpoint()
     cust = (prod.groupBy("group_name", "customer_id")
             .agg(F.sum("actual_cy").alias("actual_cy"), F.sum("budget_cy").alias("budget_cy"),
-                 F.max("sales_agent").alias("sales_agent")))
+                 F.max("sales_agent").alias("sales_agent"))).checkpoint()
     grp = (cust.groupBy("group_name")
            .agg(F.sum("actual_cy").alias("actual_cy"), F.sum("budget_cy").alias("budget_cy"),
                 F.min_by(F.col("sales_agent"),

@@ -2,7 +2,8 @@
 
 Each step publishes a new version of its table, so a failed or repeated run never harms
 the tables of an earlier one, and a run restarted from any step (or from the start) ends in
-the same state.  Invoice and order lines are valued once, by two steps of their own; the
+the same state.  Steps that do not need each other's tables run side by side, so their tasks
+share the cluster.  Invoice and order lines are valued once, by two steps of their own; the
 steps after them read what they wrote.  The result lists each table with its row count.
 """
 
@@ -10,7 +11,9 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Sequence
+from concurrent.futures import FIRST_EXCEPTION, Future, ThreadPoolExecutor, wait
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.functions.periods import DEFAULT_AS_OF, DEFAULT_AS_OF_TS, as_date
@@ -29,6 +32,9 @@ Step = tuple[str, Callable[[SparkSession, str, Callable[[str], DataFrame]], Data
 # Tables for later steps alone; the result doesn't list them.
 INTERNAL = ("valued_invoice_lines", "valued_order_lines")
 
+# Steps that run at once.  One step alone seldom fills a cluster: it plans, waits for its last tasks and commits files.
+PARALLEL_STEPS = 4
+
 
 def refreshed_table(spark: SparkSession, target: str, name: str) -> DataFrame:
     """The current version of a table that a refresh wrote below ``target``."""
@@ -37,21 +43,40 @@ def refreshed_table(spark: SparkSession, target: str, name: str) -> DataFrame:
 
 def run_steps(spark: SparkSession, root: str, target: str, steps: Sequence[Step],
               start_at: str | None = None) -> DataFrame:
-    """Publish each step's table below ``target``; ``start_at`` resumes at a step."""
+    """Publish each step's table below ``target``; ``start_at`` resumes at a step.
+
+    Steps start in their order, a few at a time, and wait for the tables they read.  A load that may be refused
+    ends before any other step starts.  When a step fails, those that run end and no more start, so all
+    steps before it are complete.
+    """
     names = [n for n, _ in steps]
     if start_at is not None and start_at not in names:
         raise ValueError(f"unknown step {start_at!r}")
-    begin, catalogue, results = names.index(start_at) if start_at else 0, Catalogue(spark, target), []
+    kept, catalogue = names[:names.index(start_at)] if start_at else [], Catalogue(spark, target)
     # What a load must bring to replace the table before.
     loads = {"load_receivable_snapshot": full_load(5), "load_cube_facts": {"accept": cube.some_facts}}
-    for i, (name, build) in enumerate(steps):
-        if i < begin:
-            rows = catalogue.read(name).count()
-        else:
-            rows = catalogue.publish(name, build(spark, root, catalogue.read), **loads.get(name, {}))["rows"]
-        if name not in INTERNAL:
-            results.append((name, rows))
-    return spark.createDataFrame(results, "table_name string, rows bigint")
+    started: dict[str, Future] = {}
+
+    def written(name: str) -> DataFrame:
+        started[name].result()
+        return catalogue.read(name)
+
+    def run(name: str, build) -> int:
+        if name in kept:
+            return catalogue.read(name).count()
+        return catalogue.publish(name, build(spark, root, written), **loads.get(name, {}))["rows"]
+
+    pool = ThreadPoolExecutor(PARALLEL_STEPS)
+    try:
+        for name, build in steps:
+            started[name] = pool.submit(inheritable_thread_target(spark)(run), name, build)
+            if name in loads:
+                started[name].result()
+        wait(started.values(), return_when=FIRST_EXCEPTION)
+    finally:
+        pool.shutdown(cancel_futures=True)
+    results = [(name, step.result()) for name, step in started.items()]
+    return spark.createDataFrame([r for r in results if r[0] not in INTERNAL], "table_name string, rows bigint")
 
 
 def _raw(fn, **kw):
